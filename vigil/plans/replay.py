@@ -122,3 +122,16 @@ SELECT seq, id, user_id, card_type, window_type, agg_value, rule_amount,
        CAST(epoch(current_timestamp) AS BIGINT) AS alerted_at
 FROM val WHERE agg_value >= rule_amount
 """
+
+
+# Reference SQL for detect_alerts with evict retention: a window row b is
+# dropped for transaction a when some admitted c of the key arriving in
+# [b, a) has a cutoff (created_at - duration) above b's event time.
+DETECT_ALERTS_EVICT_SQL = DETECT_ALERTS_SQL.replace(
+    "   AND b.created_at BETWEEN a.created_at - a.duration AND a.created_at\n",
+    "   AND b.created_at BETWEEN a.created_at - a.duration AND a.created_at\n"
+    "   AND NOT EXISTS (SELECT 1 FROM scored c\n"
+    "                   WHERE c.user_id = a.user_id AND c.card_type = a.card_type\n"
+    "                     AND c.seq >= b.seq AND c.seq < a.seq\n"
+    "                     AND b.created_at < c.created_at - c.duration)\n",
+)
