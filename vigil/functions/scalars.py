@@ -88,6 +88,11 @@ def alert_timestamp(now_s: int | None = None) -> Column:
     return F.unix_seconds(F.current_timestamp())
 
 
+def processing_clock() -> Column:
+    """Whole-second processing clock, one value per query run or micro-batch."""
+    return F.unix_seconds(F.current_timestamp())
+
+
 def arrival_second(seq: Column) -> Column:
     """Whole epoch second of an arrival time given in microseconds."""
     return F.floor(seq / F.lit(MICROS_PER_SECOND)).cast("long")

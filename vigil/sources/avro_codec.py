@@ -228,12 +228,15 @@ def _encode_alert_udf(user_id: pd.Series, card_type: pd.Series, window_type: pd.
     )
 
 
-def read_txn_avro(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_txn_avro(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed transactions and rejected records from Avro transaction records."""
-    decoded = dedupe_records(records).withColumn("_rec", _decode_txn_udf(F.col("value")))
+    source = dedupe_records(records) if dedupe else records
+    decoded = source.withColumn("_rec", _decode_txn_udf(F.col("value")))
+    position = [] if dedupe else ["topic_partition", "topic_offset"]
     accepted = decoded.where(F.col("_rec.reason").isNull()).select(
         F.col("msg_seq").alias("seq"),
         *[F.col(f"_rec.{c}").alias(c) for c in ["id", "user_id", "receiver", "amount", "created_at", "card_type"]],
+        *position,
     )
     rejected = decoded.where(F.col("_rec.reason").isNotNull()).select(
         F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", F.col("_rec.reason").alias("reason")
@@ -241,11 +244,15 @@ def read_txn_avro(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def read_rule_avro(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_rule_avro(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed rule changes and rejected records from versioned Avro rule records."""
-    decoded = dedupe_records(records).withColumn("_rec", _decode_rule_udf(F.col("value"), F.col("writer_version")))
+    source = dedupe_records(records) if dedupe else records
+    decoded = source.withColumn("_rec", _decode_rule_udf(F.col("value"), F.col("writer_version")))
+    position = [] if dedupe else ["topic_partition", "topic_offset"]
     accepted = decoded.where(F.col("_rec.reason").isNull()).select(
-        F.col("msg_seq").alias("seq"), *[F.col(f"_rec.{c}").alias(c) for c in ["type", "amount", "duration", "card_type"]]
+        F.col("msg_seq").alias("seq"),
+        *[F.col(f"_rec.{c}").alias(c) for c in ["type", "amount", "duration", "card_type"]],
+        *position,
     )
     rejected = decoded.where(F.col("_rec.reason").isNotNull()).select(
         F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", F.col("_rec.reason").alias("reason")

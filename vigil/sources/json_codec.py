@@ -75,14 +75,16 @@ def _parse(records: DataFrame, schema: StructType, text_fields: list[str]) -> Da
     return parsed.withColumn("_malformed", malformed)
 
 
-def decode_txn_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_txn_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed transactions and rejected records from JSON transaction records.
 
     ``records`` has the topic record columns.  Accepted rows: seq (the record's
     msg_seq), id, user_id, receiver, amount, created_at, card_type.  Rejects:
-    seq, topic_partition, topic_offset, value (raw) and reason.
+    seq, topic_partition, topic_offset, value (raw) and reason.  Accepted rows
+    keep topic_partition and topic_offset when ``dedupe`` is off (streams,
+    where copies are dropped downstream without unbounded state).
     """
-    parsed = _parse(dedupe_records(records), TXN_PAYLOAD_SCHEMA, ["card_type"])
+    parsed = _parse(dedupe_records(records) if dedupe else records, TXN_PAYLOAD_SCHEMA, ["card_type"])
     missing = _payload_field("user_id").isNull() | _payload_field("card_type").isNull() | _payload_field("amount").isNull() | _payload_field("created_at").isNull()
     reason = (
         F.when(F.col("_malformed"), "malformed")
@@ -90,9 +92,11 @@ def decode_txn_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(~is_finite(_payload_field("amount")), "nonfinite_amount")
     )
     judged = parsed.withColumn("reason", reason)
+    position = [] if dedupe else ["topic_partition", "topic_offset"]
     accepted = judged.where(F.col("reason").isNull()).select(
         F.col("msg_seq").alias("seq"),
         *[_payload_field(c).alias(c) for c in ["id", "user_id", "receiver", "amount", "created_at", "card_type"]],
+        *position,
     )
     rejected = judged.where(F.col("reason").isNotNull()).select(
         F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", "reason"
@@ -100,12 +104,12 @@ def decode_txn_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def decode_rule_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_rule_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed rule changes and rejected records from JSON rule records.
 
     A missing or null ``type`` is kept as null (it later means the mean).
     """
-    parsed = _parse(dedupe_records(records), RULE_PAYLOAD_SCHEMA, ["type", "card_type"])
+    parsed = _parse(dedupe_records(records) if dedupe else records, RULE_PAYLOAD_SCHEMA, ["type", "card_type"])
     missing = _payload_field("amount").isNull() | _payload_field("duration").isNull() | _payload_field("card_type").isNull()
     reason = (
         F.when(F.col("_malformed"), "malformed")
@@ -114,8 +118,11 @@ def decode_rule_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(_payload_field("duration") < 0, "negative_duration")
     )
     judged = parsed.withColumn("reason", reason)
+    position = [] if dedupe else ["topic_partition", "topic_offset"]
     accepted = judged.where(F.col("reason").isNull()).select(
-        F.col("msg_seq").alias("seq"), *[_payload_field(c).alias(c) for c in ["type", "amount", "duration", "card_type"]]
+        F.col("msg_seq").alias("seq"),
+        *[_payload_field(c).alias(c) for c in ["type", "amount", "duration", "card_type"]],
+        *position,
     )
     rejected = judged.where(F.col("reason").isNotNull()).select(
         F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", "reason"
