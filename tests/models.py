@@ -1,4 +1,4 @@
-"""Brute-force model of the streaming job's results, for checking it on small inputs."""
+"""Brute-force models of the jobs' results, for checking them on small inputs."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import math
 from collections import defaultdict
 
 
-def stream_alerts_model(txns: list[dict], rules: list[dict], fixed: dict | None = None, hold_back: bool = True) -> dict[int, float]:
-    """seq -> agg_value for every scored transaction (alert or not), straight from the definition.
+def stream_alerts_model(
+    txns: list[dict], rules: list[dict], fixed: dict | None = None, hold_back: bool = True, evict: bool = True
+) -> dict[int, tuple]:
+    """seq -> (agg_value, alerts) for every scored transaction, straight from the definition.
 
     ``txns`` and ``rules`` are decoded rows; ``fixed`` maps card_type to one
     rule applied to all.  Window of a: admitted rows b of the key with b.seq
@@ -48,7 +50,7 @@ def stream_alerts_model(txns: list[dict], rules: list[dict], fixed: dict | None
                 if not (a["created_at"] - a["d"] <= b["created_at"] <= a["created_at"]):
                     continue
                 evicted = False
-                for k in range(j, i):
+                for k in range(j, i if evict else j):
                     c = rows[k]
                     if b["created_at"] < c["created_at"] - c["d"]:
                         future = c["created_at"] > c["seq"] // 1_000_000
@@ -68,3 +70,41 @@ def stream_alerts_model(txns: list[dict], rules: list[dict], fixed: dict | None
                 v = total / len(window)
             out[a["seq"]] = (v, v >= a["limit"])
     return out
+
+
+def window_rows_model(rows: list[dict], length: int) -> dict[int, tuple[int, float]]:
+    """seq -> (count, exact sum) of rows of the same key with seq <= and created_at within ``length``."""
+    keys = defaultdict(list)
+    for r in rows:
+        keys[(r["user_id"], r["card_type"])].append(r)
+    out = {}
+    for group in keys.values():
+        for a in group:
+            inside = [float(b["amount"]) for b in group
+                      if b["seq"] <= a["seq"] and a["created_at"] - length <= b["created_at"] <= a["created_at"]]
+            whole = sum(math.floor(x) for x in inside)
+            out[a["seq"]] = (len(inside), whole + math.fsum(x - math.floor(x) for x in inside))
+    return out
+
+
+def retained_model(rows: list[dict], rules: list[dict]) -> set[int]:
+    """seqs of admitted rows no later admitted row of the key has evicted."""
+    scored = stream_alerts_model(rows, rules, evict=False)
+    by_card = defaultdict(list)
+    for r in sorted(rules, key=lambda r: r["seq"]):
+        by_card[r["card_type"]].append(r)
+
+    def duration(t):
+        d = None
+        for r in by_card.get(t["card_type"], []):
+            if r["seq"] <= t["seq"]:
+                d = r["duration"]
+        return d
+
+    admitted = [t for t in rows if t["seq"] in scored]
+    keep = set()
+    for b in admitted:
+        if not any(c["user_id"] == b["user_id"] and c["card_type"] == b["card_type"] and c["seq"] >= b["seq"]
+                   and b["created_at"] < c["created_at"] - duration(c) for c in admitted):
+            keep.add(b["seq"])
+    return keep

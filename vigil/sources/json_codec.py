@@ -49,7 +49,7 @@ def _is_json_text(text: Column, field: str) -> Column:
     # such payloads; fall back to looking at the first character of the value.
     token = F.regexp_extract(text, rf'"{field}"\s*:\s*(.)', 1)
     by_token = (token == F.lit("")) | (token == F.lit('"')) | (token == F.lit("n"))
-    return F.when(variant.isNotNull(), kind.isNull() | kind.isin("STRING", "NULL")).otherwise(by_token)
+    return F.when(variant.isNotNull(), kind.isNull() | kind.isin("STRING", "VOID")).otherwise(by_token)
 
 
 def _payload_field(field: str) -> Column:
