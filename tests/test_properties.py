@@ -84,10 +84,12 @@ def _median_free(rules):
     return [r for r in rules if r["type"] != "MEDIAN"] + [{**r, "type": "AVG"} for r in rules if r["type"] == "MEDIAN"]
 
 
+@pytest.mark.parametrize("method", ["pairs", "ranges", "auto"])
 @pytest.mark.parametrize("retention", ["full", "evict"])
-def test_window_values_equal_brute_force(spark, inputs, retention):
+def test_window_values_equal_brute_force(spark, inputs, retention, method):
     txns, rules, txn_df, rule_df = inputs
-    got = {r.seq: r.agg_value for r in scored_window_values(txn_df, rule_df, retention=retention).collect()}
+    values = scored_window_values(txn_df, rule_df, retention=retention, method=method, hot_bucket_rows=3)
+    got = {r.seq: r.agg_value for r in values.collect()}
     # MEDIAN is not registered by default, so it means the mean.
     want = stream_alerts_model(txns, _median_free(rules), hold_back=False, evict=retention == "evict")
     assert set(got) == set(want)

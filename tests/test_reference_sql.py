@@ -72,3 +72,40 @@ def test_job_matches_reference_sql(spark, folder, con, name, sql, columns):
     want = rows_of_sql(con, sql, columns)
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
+
+
+# The same jobs through the linear range plan for every key (the default plan
+# only routes dense keys there).
+RANGE_CASES = [
+    ("detect_alerts", "full", replay.DETECT_ALERTS_SQL),
+    ("detect_alerts", "evict", replay.DETECT_ALERTS_EVICT_SQL),
+]
+
+
+@pytest.mark.parametrize("name,retention,sql", RANGE_CASES, ids=[f"{c[0]}-{c[1]}" for c in RANGE_CASES])
+def test_range_plan_matches_reference_sql(spark, folder, con, name, retention, sql):
+    from vigil.sources.tables import logs_from_dir
+
+    txns, rules = logs_from_dir(spark, folder)
+    columns = ["seq", "id", "user_id", "card_type", "window_type", "agg_value", "rule_amount", "message"]
+    values = replay.scored_window_values(txns, rules, retention=retention, method="ranges")
+    from vigil.operators.alerts import alert_rows, threshold_violations
+
+    got = rows_of_spark(alert_rows(threshold_violations(values), now_s=0), columns)
+    want = rows_of_sql(con, sql, columns)
+    only_spark, only_sql = diff(got, want)
+    assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
+
+
+def test_range_plan_features_match_reference_sql(spark, folder, con):
+    from vigil.sources.tables import logs_from_dir
+
+    txns, rules = logs_from_dir(spark, folder)
+    columns = ["seq", "window_rows", "window_sum", "window_min", "window_max", "window_avg"]
+    values = replay.scored_window_values(txns, rules, method="ranges", all_stats=True)
+    got = rows_of_spark(values, columns)
+    want = rows_of_sql(con, jobs_sql.TRAILING_WINDOW_FEATURES_SQL, columns)
+    only_spark, only_sql = diff(got, want)
+    assert not only_spark and not only_sql, f"spark-only {only_spark} sql-only {only_sql}"
+    first = rows_of_spark(values, ["seq", "window_first"])
+    assert not diff(first, rows_of_sql(con, jobs_sql.TRAILING_RANGE_WINDOW_SQL, ["seq", "window_first"]))[0]

@@ -36,6 +36,7 @@ class WindowAggregate:
     name: str
     from_stats: StatsFn | None = None
     over_rows: RowsFn | None = None
+    uses_extremes: bool = False
 
     def column_name(self) -> str:
         return "_agg_" + self.name.encode("utf-8").hex()
@@ -51,12 +52,27 @@ class AggregateRegistry:
 
     aggregates: dict[str, WindowAggregate] = field(default_factory=dict)
 
-    def register(self, name: str, from_stats: StatsFn | None = None, over_rows: RowsFn | None = None) -> "AggregateRegistry":
+    def register(
+        self,
+        name: str,
+        from_stats: StatsFn | None = None,
+        over_rows: RowsFn | None = None,
+        uses_extremes: bool = False,
+    ) -> "AggregateRegistry":
+        """Add an aggregate; ``uses_extremes`` marks one that reads window_max, window_min or window_first."""
         if (from_stats is None) == (over_rows is None):
             raise ValueError("give exactly one of from_stats and over_rows")
-        self.aggregates[name] = WindowAggregate(name, from_stats, over_rows)
+        self.aggregates[name] = WindowAggregate(name, from_stats, over_rows, uses_extremes)
         return self
 
+    def extreme_types(self) -> list[str]:
+        """Rule types whose aggregate reads window extremes."""
+        return [a.name for a in self.aggregates.values() if a.uses_extremes]
+
+    def row_aggregate_items(self) -> list[WindowAggregate]:
+        """Aggregates computed over the window's amounts themselves."""
+        return [a for a in self.aggregates.values() if a.over_rows is not None]
+
     def copy(self) -> "AggregateRegistry":
         return AggregateRegistry(dict(self.aggregates))
 
@@ -88,7 +104,7 @@ def default_registry() -> AggregateRegistry:
     return (
         AggregateRegistry()
         .register("SUM", from_stats=lambda: F.col("window_sum"))
-        .register("MAX", from_stats=lambda: F.greatest(F.col("window_max"), F.lit(0.0)))
+        .register("MAX", from_stats=lambda: F.greatest(F.col("window_max"), F.lit(0.0)), uses_extremes=True)
     )
 
 

@@ -91,7 +91,7 @@ def trailing_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _values(spark, data_dir).select(
+    return _values(spark, data_dir, all_stats=True).select(
         "seq", F.greatest(F.col("window_max"), F.lit(0.0)).alias("trailing_max")
     )
 
@@ -101,11 +101,11 @@ def rule_selected_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_range_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _values(spark, data_dir).select("seq", "window_rows", "window_first")
+    return _values(spark, data_dir, all_stats=True).select("seq", "window_rows", "window_first")
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _values(spark, data_dir).select(
+    return _values(spark, data_dir, all_stats=True).select(
         "seq", "window_rows", "window_sum", "window_min", "window_max", "window_avg"
     )
 

@@ -9,16 +9,29 @@ streaming job's event-time timers do.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.functions.aggregates import AggregateRegistry, default_registry
 from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_value
 from vigil.operators.eviction import eviction_marks, retained_in_window
-from vigil.operators.windows import window_pairs, window_stats
+from vigil.functions.scalars import amount_fraction, amount_whole, widen
+from vigil.operators.ranges import band_pairs, count_sum_in_ranges, extremes_in_ranges, mark_out_of_order
+from vigil.operators.windows import KEY, window_pairs, window_stats, with_band
+from vigil.session import materialize
 from vigil.sources.tables import read_card_rules, read_card_txns
 
 RETENTION_MODES = ("full", "evict")
 
+# A key takes the linear range plan when one of its event-time buckets (one
+# longest-window length) holds more than this many admitted rows.  Below it a
+# transaction pairs with at most about twice as many window rows, which costs
+# less than the range plan's ~60 shuffled lookups per row plus its extra
+# stages; above it the pair count grows with the square of the density.
+HOT_BUCKET_ROWS = 1_024
+# Largest hot-key table sent whole to every task.
+HOT_KEY_BROADCAST_LIMIT = 200_000
+
 
 def scored_window_values(
     txns: DataFrame,
@@ -26,12 +39,60 @@ def scored_window_values(
     retention: str = "full",
     rule_mode: str = "log",
     registry: AggregateRegistry | None = None,
+    all_stats: bool = False,
+    method: str = "auto",
+    hot_bucket_rows: int = HOT_BUCKET_ROWS,
 ) -> DataFrame:
-    """Every scored transaction with its window statistics and ``agg_value``."""
+    """Every scored transaction with its window statistics and ``agg_value``.
+
+    Window statistics: window_rows, window_sum, window_avg, and window_max,
+    window_min, window_first (for every row with ``all_stats``, else at least
+    for rows whose rule reads them).
+
+    ``method="ranges"`` is the linear plan of ``vigil.operators.ranges``;
+    ``"pairs"`` pairs every transaction with its window rows (band join),
+    whose cost grows with the rows per window.  ``"auto"`` splits keys by
+    density: keys with more than ``hot_bucket_rows`` rows in one window-length
+    bucket take the range plan, the others the pair plan.  Windows never span
+    keys, so the two halves are independent and the result is exact either
+    way.
+    """
     if retention not in RETENTION_MODES:
         raise ValueError(f"retention must be one of {RETENTION_MODES}")
     registry = registry or default_registry()
-    scored = scored_transactions(txns, rules, rule_mode=rule_mode)
+    scored = materialize(scored_transactions(txns, rules, rule_mode=rule_mode))
+    if method == "pairs":
+        return with_agg_value(_pair_window_stats(scored, retention, registry), registry)
+    if method == "ranges":
+        return with_agg_value(range_window_stats(scored, retention, registry, all_stats), registry)
+    if method != "auto":
+        raise ValueError(f"unknown method {method!r}")
+    hot = hot_keys_of(scored, hot_bucket_rows)
+    hot_rows = scored.join(hot, KEY, "left_semi")
+    cold_rows = scored.join(hot, KEY, "left_anti")
+    stats = _pair_window_stats(cold_rows, retention, registry).unionByName(
+        range_window_stats(hot_rows, retention, registry, all_stats), allowMissingColumns=True
+    )
+    return with_agg_value(stats, registry)
+
+
+def hot_keys_of(scored: DataFrame, max_bucket_rows: int) -> DataFrame:
+    """(user_id, card_type) keys with more than ``max_bucket_rows`` rows in one band bucket.
+
+    At most ``rows / max_bucket_rows`` keys qualify; the table is broadcast
+    only after a count proves it small, otherwise it is joined by shuffle.
+    """
+    per_bucket = (
+        with_band(scored)
+        .groupBy(*KEY, F.floor(F.col("created_at") / F.col("band")).alias("_bucket"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    hot = per_bucket.where(F.col("_rows") > max_bucket_rows).select(*KEY).distinct()
+    small = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count() <= HOT_KEY_BROADCAST_LIMIT
+    return F.broadcast(hot) if small else hot
+
+
+def _pair_window_stats(scored: DataFrame, retention: str, registry: AggregateRegistry) -> DataFrame:
     if retention == "evict":
         marked = eviction_marks(scored)
         pairs = window_pairs(
@@ -42,8 +103,101 @@ def scored_window_values(
     else:
         pairs = window_pairs(scored, probe_cols=["rule_type"])
     extra = registry.row_aggregates(pairs["t_rule_type"], pairs["h_amount"])
-    stats = window_stats(scored, pairs=pairs, extra_aggs=extra)
-    return with_agg_value(stats, registry)
+    return window_stats(scored, pairs=pairs, extra_aggs=extra)
+
+
+def range_window_stats(
+    scored: DataFrame, retention: str, registry: AggregateRegistry, all_stats: bool = False
+) -> DataFrame:
+    """Window statistics of every scored transaction through the linear range plan.
+
+    Full retention: one range ``[created_at - duration, created_at]`` per
+    transaction over all admitted rows.  Evict retention: rows that are not
+    late use the range narrowed to start at the largest cutoff of earlier
+    arrivals; the rare late rows are paired explicitly and kept while the
+    probe arrives no later than their expiry.
+    """
+    banded = mark_out_of_order(with_band(scored))
+    start = F.col("created_at") - F.col("duration").cast("long")
+    if retention == "evict":
+        banded = eviction_marks(banded)
+    banded = materialize(banded)
+    if retention == "evict":
+        rows = banded.where(~F.col("late"))
+        lo = F.greatest(start, F.coalesce(F.col("cut_before"), start))
+    else:
+        rows = banded
+        lo = start
+    probes = banded.select(
+        *KEY,
+        F.col("seq").alias("probe_id"),
+        F.col("seq").alias("t_seq"),
+        lo.alias("lo"),
+        F.col("created_at").alias("hi"),
+        "band",
+        "rule_type",
+        start.alias("_full_lo"),
+    )
+    nonempty = probes.withColumn("hi", F.greatest(F.col("hi"), F.col("lo") - F.lit(1)))
+    counts = count_sum_in_ranges(rows, nonempty)
+    wanted = probes if all_stats else probes.where(F.col("rule_type").isin(registry.extreme_types()))
+    extremes = extremes_in_ranges(rows, wanted)
+    stats = counts.join(extremes, "probe_id", "left")
+    if retention == "evict":
+        full_range = probes.withColumn("lo", F.col("_full_lo"))
+        stats = _add_late_rows(stats, full_range, banded.where(F.col("late")))
+    out = scored.join(
+        stats.select(
+            F.col("probe_id").alias("seq"),
+            F.col("n").cast("long").alias("window_rows"),
+            (F.col("whole") + F.col("fraction")).alias("window_sum"),
+            F.col("max").alias("window_max"),
+            F.col("min").alias("window_min"),
+            F.col("first").alias("window_first"),
+        ),
+        "seq",
+    ).withColumn("window_avg", F.col("window_sum") / F.col("window_rows"))
+    for agg in registry.row_aggregate_items():
+        out = out.join(_row_aggregate(banded, rows, probes, retention, agg), "seq", "left")
+    return out
+
+
+def _add_late_rows(stats: DataFrame, probes: DataFrame, late_rows: DataFrame) -> DataFrame:
+    pairs = band_pairs(probes, late_rows, row_cols=["expiry_seq"]).where(
+        F.col("h_expiry_seq").isNull() | (F.col("t_seq") <= F.col("h_expiry_seq"))
+    )
+    late = pairs.groupBy("probe_id").agg(
+        F.count(F.lit(1)).alias("_ln"),
+        F.sum(amount_whole(F.col("h_amount"))).alias("_lw"),
+        F.sum(amount_fraction(F.col("h_amount"))).alias("_lf"),
+        F.max(widen(F.col("h_amount"))).alias("_lmax"),
+        F.min(widen(F.col("h_amount"))).alias("_lmin"),
+        F.min("h_created_at").alias("_lfirst"),
+    )
+    return stats.join(late, "probe_id", "left").select(
+        "probe_id",
+        (F.col("n") + F.coalesce("_ln", F.lit(0))).alias("n"),
+        (F.col("whole") + F.coalesce("_lw", F.lit(0.0))).alias("whole"),
+        (F.col("fraction") + F.coalesce("_lf", F.lit(0.0))).alias("fraction"),
+        F.greatest("max", "_lmax").alias("max"),
+        F.least("min", "_lmin").alias("min"),
+        F.least("first", "_lfirst").alias("first"),
+    )
+
+
+def _row_aggregate(banded: DataFrame, rows: DataFrame, probes: DataFrame, retention: str, agg) -> DataFrame:
+    """An aggregate over the window's amounts, for probes whose rule selects it (pairs needed)."""
+    chosen = probes.where(F.col("rule_type") == F.lit(agg.name))
+    pairs = band_pairs(chosen, rows).select("probe_id", "h_amount")
+    if retention == "evict":
+        full = chosen.withColumn("lo", F.col("_full_lo"))
+        late = band_pairs(full, banded.where(F.col("late")), row_cols=["expiry_seq"]).where(
+            F.col("h_expiry_seq").isNull() | (F.col("t_seq") <= F.col("h_expiry_seq"))
+        )
+        pairs = pairs.unionByName(late.select("probe_id", "h_amount"))
+    return pairs.groupBy(F.col("probe_id").alias("seq")).agg(
+        agg.over_rows(widen(F.col("h_amount"))).alias(agg.column_name())
+    )
 
 
 def detect_alerts(

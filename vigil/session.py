@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for epoch conversions, AQE to re-plan
 # shuffles at runtime and split skewed join partitions.
@@ -60,3 +61,17 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/vigil/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for the several branches of a plan that read it.
+
+    With a checkpoint folder configured, the rows are written there
+    (``checkpoint``): lineage is cut and the data survives the loss of an
+    executor.  Without one, the rows are persisted in memory and on disk;
+    a lost block is recomputed from lineage.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
