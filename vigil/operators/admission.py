@@ -17,12 +17,12 @@ TXN_REJECT_REASONS = [
     "nonfinite_amount",
 ]
 
-# Columns the window operators need from a scored transaction.
+# Columns the window operators need from a scored transaction (the payee is
+# carried, never scored, so it is not read).
 SCORED_COLUMNS = [
     "seq",
     "id",
     "user_id",
-    "receiver",
     "amount",
     "created_at",
     "card_type",
@@ -63,7 +63,9 @@ def rejected_transactions(txns: DataFrame) -> DataFrame:
     return txns.select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def scored_transactions(txns: DataFrame, rules: DataFrame, rule_mode: str = "log") -> DataFrame:
+def scored_transactions(
+    txns: DataFrame, rules: DataFrame, rule_mode: str = "log", extra_columns: list[str] | None = None
+) -> DataFrame:
     """Admitted transactions with their rule attached.
 
     ``rule_mode="log"`` looks up the rule in force at arrival (as-of on seq);
@@ -78,9 +80,9 @@ def scored_transactions(txns: DataFrame, rules: DataFrame, rule_mode: str = "log
         scored = attach_fixed_rule(valid, rules)
     else:
         raise ValueError(f"unknown rule_mode {rule_mode!r}")
-    return scored.select(*SCORED_COLUMNS)
+    return scored.select(*SCORED_COLUMNS, *(extra_columns or []))
 
 
 def ruled_transactions(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Admitted transactions with their original columns only."""
-    return scored_transactions(txns, rules).select(*txns.columns)
+    return scored_transactions(txns, rules, extra_columns=["receiver"]).select(*txns.columns)

@@ -67,7 +67,9 @@ def scored_window_values(
         return with_agg_value(range_window_stats(scored, retention, registry, all_stats), registry)
     if method != "auto":
         raise ValueError(f"unknown method {method!r}")
-    hot = hot_keys_of(scored, hot_bucket_rows)
+    hot, count = hot_keys_of(scored, hot_bucket_rows)
+    if count == 0:
+        return with_agg_value(_pair_window_stats(scored, retention, registry), registry)
     hot_rows = scored.join(hot, KEY, "left_semi")
     cold_rows = scored.join(hot, KEY, "left_anti")
     stats = _pair_window_stats(cold_rows, retention, registry).unionByName(
@@ -76,20 +78,22 @@ def scored_window_values(
     return with_agg_value(stats, registry)
 
 
-def hot_keys_of(scored: DataFrame, max_bucket_rows: int) -> DataFrame:
+def hot_keys_of(scored: DataFrame, max_bucket_rows: int) -> tuple[DataFrame, int]:
     """(user_id, card_type) keys with more than ``max_bucket_rows`` rows in one band bucket.
 
     At most ``rows / max_bucket_rows`` keys qualify; the table is broadcast
     only after a count proves it small, otherwise it is joined by shuffle.
+    Returns the table and its row count (capped just above the broadcast
+    limit).
     """
     per_bucket = (
         with_band(scored)
         .groupBy(*KEY, F.floor(F.col("created_at") / F.col("band")).alias("_bucket"))
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    hot = per_bucket.where(F.col("_rows") > max_bucket_rows).select(*KEY).distinct()
-    small = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count() <= HOT_KEY_BROADCAST_LIMIT
-    return F.broadcast(hot) if small else hot
+    hot = materialize(per_bucket.where(F.col("_rows") > max_bucket_rows).select(*KEY).distinct())
+    count = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count()
+    return (F.broadcast(hot) if count <= HOT_KEY_BROADCAST_LIMIT else hot), count
 
 
 def _pair_window_stats(scored: DataFrame, retention: str, registry: AggregateRegistry) -> DataFrame:
@@ -207,9 +211,12 @@ def detect_alerts(
     now_s: int | None = None,
     rule_mode: str = "log",
     registry: AggregateRegistry | None = None,
+    method: str = "auto",
 ) -> DataFrame:
     """Alerts of a replay: one row per scored transaction whose aggregate reaches its limit."""
-    values = scored_window_values(txns, rules, retention=retention, rule_mode=rule_mode, registry=registry)
+    values = scored_window_values(
+        txns, rules, retention=retention, rule_mode=rule_mode, registry=registry, method=method
+    )
     return alert_rows(threshold_violations(values), now_s=now_s)
 
 

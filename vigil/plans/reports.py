@@ -18,6 +18,7 @@ from vigil.operators.profiles import exact_sum, ranked_top
 from vigil.operators.rules import latest_rules, valid_rules
 from vigil.operators.windows import running_max, window_pairs
 from vigil.plans.replay import detect_alerts, scored_window_values
+from vigil.session import materialize
 
 SWEEP_MULTIPLIERS = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
 
@@ -95,8 +96,8 @@ def limit_calibration(txns: DataFrame, rules: DataFrame, target_share: float = 0
     first bounds the candidates from below; card types whose bound keeps fewer
     than k rows fall back to all their rows, so the answer stays exact.
     """
-    values = scored_window_values(txns, rules, rule_mode="current").select(
-        "seq", "card_type", "agg_value", "rule_amount"
+    values = materialize(
+        scored_window_values(txns, rules, rule_mode="current").select("seq", "card_type", "agg_value", "rule_amount")
     )
     per_card = values.groupBy("card_type").agg(
         F.count(F.lit(1)).alias("scored"),
