@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, on two data folders."""
+"""Every job with check SQL returns exactly what the SQL states, on two data folders."""
 
 import os
 
@@ -7,7 +7,7 @@ import pytest
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from vigil.plans import jobs, jobs_sql, replay
 
-# (job, reference SQL, columns compared).  alerted_at is a clock and is
+# (job, check SQL, columns compared).  alerted_at is a clock and is
 # compared separately.
 CASES = [
     ("detect_alerts", replay.DETECT_ALERTS_SQL, ["seq", "id", "user_id", "card_type", "window_type", "agg_value", "rule_amount", "message"]),
@@ -67,7 +67,7 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name,sql,columns", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, con, name, sql, columns):
+def test_job_matches_check_sql(spark, folder, con, name, sql, columns):
     got = rows_of_spark(getattr(jobs, name)(spark, folder), columns)
     want = rows_of_sql(con, sql, columns)
     only_spark, only_sql = diff(got, want)
@@ -83,7 +83,7 @@ RANGE_CASES = [
 
 
 @pytest.mark.parametrize("name,retention,sql", RANGE_CASES, ids=[f"{c[0]}-{c[1]}" for c in RANGE_CASES])
-def test_range_plan_matches_reference_sql(spark, folder, con, name, retention, sql):
+def test_range_plan_matches_check_sql(spark, folder, con, name, retention, sql):
     from vigil.sources.tables import logs_from_dir
 
     txns, rules = logs_from_dir(spark, folder)
@@ -97,7 +97,7 @@ def test_range_plan_matches_reference_sql(spark, folder, con, name, retention, s
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
 
 
-def test_range_plan_features_match_reference_sql(spark, folder, con):
+def test_range_plan_features_match_check_sql(spark, folder, con):
     from vigil.sources.tables import logs_from_dir
 
     txns, rules = logs_from_dir(spark, folder)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the jobs in ``jobs`` return.
+"""Check SQL (DuckDB) stating what the jobs in ``jobs`` return.
 
 The tables are views named after the stored logs (card_txns, card_rules,
 txn_messages, ...).  These statements spell each result out directly, with

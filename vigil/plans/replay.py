@@ -248,7 +248,7 @@ def run_detect_alerts(
     return spark.read.parquet(output_path)
 
 
-# Reference SQL (DuckDB, tables as views named card_txns and card_rules) stating
+# Check SQL (DuckDB, tables as views named card_txns and card_rules) stating
 # what detect_alerts returns with full retention: as-of rule lookup, the band
 # self-join for the window, the exact sum (whole plus fractional parts), and the
 # limit test.  The clock is the engine's current time.
@@ -285,7 +285,7 @@ FROM val WHERE agg_value >= rule_amount
 """
 
 
-# Reference SQL for detect_alerts with evict retention: a window row b is
+# Check SQL for detect_alerts with evict retention: a window row b is
 # dropped for transaction a when some admitted c of the key arriving in
 # [b, a) has a cutoff (created_at - duration) above b's event time.
 DETECT_ALERTS_EVICT_SQL = DETECT_ALERTS_SQL.replace(

@@ -10,7 +10,7 @@ copies in a folder sink; a broker sink gets at-least-once delivery.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -38,7 +38,6 @@ from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
