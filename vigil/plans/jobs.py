@@ -36,15 +36,24 @@ def _values(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 
 def detect_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts of the rule log replayed over the whole transaction log."""
-    txns, rules = _logs(spark, data_dir)
-    return replay.detect_alerts(txns, rules)
+    """Alerts of the rule log replayed over the whole transaction log, written as a table."""
+    return replay.run_detect_alerts(
+        spark,
+        table_path(data_dir, "card_txns"),
+        table_path(data_dir, "card_rules"),
+        output_path=fresh_work_dir(spark, "alerts"),
+    )
 
 
 def detect_alerts_evict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts of the replay with the streaming job's history eviction."""
-    txns, rules = _logs(spark, data_dir)
-    return replay.detect_alerts(txns, rules, retention="evict")
+    """Alerts of the replay with the streaming job's history eviction, written as a table."""
+    return replay.run_detect_alerts(
+        spark,
+        table_path(data_dir, "card_txns"),
+        table_path(data_dir, "card_rules"),
+        output_path=fresh_work_dir(spark, "alerts_evict"),
+        retention="evict",
+    )
 
 
 def detect_alerts_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
