@@ -14,8 +14,9 @@ Let ``cut_before(x)`` be the largest cut of the rows arriving before ``x``.
   b.created_at``: one comparison per pair.
 * Otherwise ``b`` is late: older than some earlier row's window.  For these
   rare rows the expiry ``E(b)``, the first later arrival whose cut exceeds
-  ``b.created_at``, is found explicitly, and ``b`` stays in ``a``'s window iff
-  ``a.seq <= E(b)``.
+  ``b.created_at``, is found explicitly (within the row's arrival minute,
+  else in the first later minute whose largest cut exceeds it), and ``b``
+  stays in ``a``'s window iff ``a.seq <= E(b)``.
 
 Running maxima are split by arrival hour, so no step holds a hot key in one
 task.
@@ -28,12 +29,18 @@ from pyspark.sql import functions as F
 
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY, running_max
 
+# Arrival chunk (one minute) searched first for a late row's expiry; the
+# first evicting arrival is nearly always within it.
+EXPIRY_SEARCH_CHUNK_US = 60 * 1_000_000
+
 
 def _cut() -> F.Column:
     return F.col("created_at") - F.col("duration").cast("long")
 
 
-def eviction_marks(scored: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US) -> DataFrame:
+def eviction_marks(
+    scored: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US, search_chunk_us: int = EXPIRY_SEARCH_CHUNK_US
+) -> DataFrame:
     """Add cut_before, late and expiry_seq to each scored row.
 
     ``expiry_seq`` is only set for late rows; null means never evicted.
@@ -42,7 +49,7 @@ def eviction_marks(scored: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US) -> DataF
     marked = marked.withColumn(
         "late", F.coalesce(F.col("cut_before") > F.col("created_at"), F.lit(False))
     )
-    chunk = F.floor(F.col("seq") / F.lit(chunk_us))
+    chunk = F.floor(F.col("seq") / F.lit(search_chunk_us))
     late = marked.where("late").select(
         *KEY,
         F.col("seq").alias("b_seq"),
@@ -50,14 +57,14 @@ def eviction_marks(scored: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US) -> DataF
         chunk.alias("_chunk"),
     )
     candidates = scored.select(*KEY, F.col("seq").alias("c_seq"), _cut().alias("c_cut"), chunk.alias("_chunk"))
-    # First evicting arrival within the late row's own arrival hour.
+    # First evicting arrival within the late row's own arrival chunk.
     same_hour = (
         late.join(candidates, on=[*KEY, "_chunk"])
         .where((F.col("c_seq") > F.col("b_seq")) & (F.col("c_cut") > F.col("b_created_at")))
         .groupBy("b_seq")
         .agg(F.min("c_seq").alias("expiry_same"))
     )
-    # Otherwise, the first later hour whose largest cut exceeds the row's
+    # Otherwise, the first later chunk whose largest cut exceeds the row's
     # event time, and the first evicting arrival inside it.
     hours = candidates.groupBy(*KEY, "_chunk").agg(F.max("c_cut").alias("hour_cut"))
     unresolved = late.join(same_hour, "b_seq", "left_anti")
