@@ -88,13 +88,40 @@ def limit_sweep(txns: DataFrame, rules: DataFrame, multipliers: list[float] | No
     )
 
 
+def descending_positions(df: DataFrame, group: str, value: str, partitions: int = 64) -> DataFrame:
+    """Add ``_pos``: 1-based position of each row in its group by descending ``value``.
+
+    Ties are broken by seq.  The rows are range-partitioned by (group, value
+    descending), so one large group spreads over many partitions; each
+    partition ranks its own rows and adds the counts of the partitions holding
+    the group's larger values, taken from a table with one row per
+    (partition, group).
+    """
+    ordered = df.repartitionByRange(partitions, F.col(group), F.col(value).desc(), F.col("seq")).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    from pyspark.sql import Window
+
+    counts = ordered.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(group, "_part").orderBy(F.col(value).desc(), F.col("seq"))
+    return (
+        ordered.withColumn("_local", F.row_number().over(local))
+        .join(offsets, [group, "_part"])
+        .withColumn("_pos", F.col("_local") + F.col("_offset"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def limit_calibration(txns: DataFrame, rules: DataFrame, target_share: float = 0.01) -> DataFrame:
     """Per card type, the limit that would alert on about ``target_share`` of scored rows.
 
-    The k-th largest aggregate (k = max(1, floor(share * scored))) is exact.
-    To avoid sorting a whole card type in one task, an approximate quantile
-    first bounds the candidates from below; card types whose bound keeps fewer
-    than k rows fall back to all their rows, so the answer stays exact.
+    The k-th largest aggregate (k = max(1, floor(share * scored))), counting
+    repeats, is exact.  An approximate quantile first bounds the candidates
+    from below (card types whose bound keeps fewer than k rows fall back to all
+    their rows), and the candidates are ranked by a range-partitioned sort, so
+    no card type is sorted in one task.
     """
     values = materialize(
         scored_window_values(txns, rules, rule_mode="current").select("seq", "card_type", "agg_value", "rule_amount")
@@ -108,19 +135,17 @@ def limit_calibration(txns: DataFrame, rules: DataFrame, target_share: float = 0
         F.col("agg_value") >= F.col("_bound")
     )
     kept = bounded.groupBy("card_type").agg(F.count(F.lit(1)).alias("_kept"))
-    per_card = per_card.join(kept, "card_type", "left").withColumn(
-        "_bound", F.when(F.coalesce(F.col("_kept"), F.lit(0)) >= F.col("k"), F.col("_bound"))
+    per_card = materialize(
+        per_card.join(kept, "card_type", "left").withColumn(
+            "_bound", F.when(F.coalesce(F.col("_kept"), F.lit(0)) >= F.col("k"), F.col("_bound"))
+        )
     )
     candidates = values.join(F.broadcast(per_card.select("card_type", "_bound", "k")), "card_type").where(
         F.col("_bound").isNull() | (F.col("agg_value") >= F.col("_bound"))
     )
-    from pyspark.sql import Window
-
-    ranked = candidates.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("card_type").orderBy(F.col("agg_value").desc(), "seq"))
-    )
+    ranked = descending_positions(candidates, "card_type", "agg_value")
     limits = ranked.where(F.col("_pos") == F.col("k")).select("card_type", F.col("agg_value").alias("suggested_limit"))
-    hits = candidates.join(limits, "card_type").groupBy("card_type").agg(
+    hits = candidates.join(F.broadcast(limits), "card_type").groupBy("card_type").agg(
         F.count(F.when(F.col("agg_value") >= F.col("suggested_limit"), F.lit(1))).alias("alerts_at_limit")
     )
     return (
