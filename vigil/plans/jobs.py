@@ -16,10 +16,10 @@ from vigil.functions.scalars import evict_before_ms, timer_ms, window_start
 from vigil.operators import admission, approx, eviction, profiles, rules as rule_ops
 from vigil.operators.alerts import alert_records as shape_alert_records
 from vigil.operators.alerts import threshold_violations as violations_of
-from vigil.operators.windows import trailing_count_sum
+from vigil.operators.windows import trailing_count_sum, window_pairs
 from vigil.plans import ingest, incremental, replay, reports
 from vigil.session import fresh_work_dir
-from vigil.sources import avro_codec, json_codec
+from vigil.sources import avro_codec, json_codec, topics
 from vigil.sources.tables import logs_from_dir, read_card_rules, read_card_txns, read_topic_export, table_path
 
 
@@ -145,8 +145,6 @@ def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_band_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    from vigil.operators.windows import window_pairs
-
     txns, rules = _logs(spark, data_dir)
     pairs = window_pairs(admission.scored_transactions(txns, rules))
     return pairs.select("t_seq", "h_seq")
@@ -354,13 +352,7 @@ def write_alert_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles_redelivery(_export(spark, data_dir, "txn_messages"))
-
-
-def profiles_redelivery(records: DataFrame) -> DataFrame:
-    from vigil.sources.topics import message_redelivery_report as report
-
-    return report(records)
+    return topics.message_redelivery_report(_export(spark, data_dir, "txn_messages"))
 
 
 def ingest_txn_messages(spark: SparkSession, data_dir: str) -> DataFrame:
