@@ -107,3 +107,15 @@ def test_approx_alerted_users_per_day(spark, sf_small):
         alerts, users = exact[r.day]
         assert r.alerts == alerts
         assert abs(r.users - users) <= 0.05 * users
+
+
+def test_descending_positions_spread_over_partitions(spark):
+    # Made-up values: one large group with repeated values and two small groups.
+    rows = [(i, "big", float(i % 37)) for i in range(3000)] + [(5000 + i, f"g{i % 2}", float(i)) for i in range(9)]
+    df = spark.createDataFrame(rows, "seq long, card_type string, agg_value double")
+    got = {r.seq: r._pos for r in reports.descending_positions(df, "card_type", "agg_value", partitions=16).collect()}
+    expected = {}
+    for group in {"big", "g0", "g1"}:
+        members = sorted((r for r in rows if r[1] == group), key=lambda r: (-r[2], r[0]))
+        expected.update({r[0]: i + 1 for i, r in enumerate(members)})
+    assert got == expected
