@@ -52,6 +52,7 @@ CASES = [
     ("arrival_disorder_profile", jobs_sql.ARRIVAL_DISORDER_PROFILE_SQL, ["card_type", "rows", "out_of_order", "future", "max_lag"]),
     ("fixed_window_features", jobs_sql.FIXED_WINDOW_FEATURES_SQL, ["seq", "n_1h", "sum_1h", "n_1d", "sum_1d", "n_7d", "sum_7d"]),
     ("message_redelivery_report", jobs_sql.MESSAGE_REDELIVERY_REPORT_SQL, ["topic_partition", "export_rows", "records", "doubled_rows", "redelivered", "empty"]),
+    ("alert_cooldown_impact", jobs_sql.ALERT_COOLDOWN_IMPACT_SQL, ["card_type", "cooldown_s", "alerts", "suppressed"]),
     ("detect_alerts_incremental", replay.DETECT_ALERTS_SQL, ["seq", "id", "user_id", "card_type", "window_type", "agg_value", "rule_amount", "message"]),
 ]
 

@@ -259,6 +259,12 @@ def retention_mode_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.retention_mode_diff(txns, rules)
 
 
+def alert_cooldown_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per card type a cool-down of 1 minute, 10 minutes, 1 hour or 1 day would suppress."""
+    txns, rules = _logs(spark, data_dir)
+    return reports.alert_cooldown_impact(txns, rules)
+
+
 def sampled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     txns, rules = _logs(spark, data_dir)
     return reports.sampled_alerts(txns, rules)

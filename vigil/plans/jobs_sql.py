@@ -325,3 +325,12 @@ RULE_CHANGE_IMPACT_SQL = (
     "       coalesce(a.card_type, b.card_type) AS card_type, a.seq IS NOT NULL AS in_log, b.seq IS NOT NULL AS in_current\n"
     "FROM a FULL OUTER JOIN b ON a.seq = b.seq WHERE a.seq IS NULL OR b.seq IS NULL"
 )
+ALERT_COOLDOWN_IMPACT_SQL = WINDOW_VALUES + """, gaps AS (
+  SELECT card_type, seq - lag(seq) OVER (PARTITION BY user_id, card_type ORDER BY seq) AS gap
+  FROM vals WHERE agg_value >= rule_amount
+)
+SELECT card_type, c.cooldown_s, count(*) AS alerts,
+       count(*) FILTER (WHERE gap <= c.cooldown_s::BIGINT * 1000000) AS suppressed
+FROM gaps CROSS JOIN (SELECT unnest([60, 600, 3600, 86400])::BIGINT AS cooldown_s) c
+GROUP BY card_type, c.cooldown_s
+"""

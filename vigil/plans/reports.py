@@ -21,6 +21,8 @@ from vigil.plans.replay import detect_alerts, scored_window_values
 from vigil.session import materialize
 
 SWEEP_MULTIPLIERS = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
+# Cool-down periods (seconds of arrival time) weighed by alert_cooldown_impact.
+COOLDOWNS_S = [60, 600, 3600, 86400]
 
 
 def alert_counts_by_card_day(txns: DataFrame, rules: DataFrame) -> DataFrame:
@@ -230,3 +232,27 @@ def custom_window_aggregate(txns: DataFrame, rules: DataFrame, registry=None) ->
 def alert_facts(txns: DataFrame, rules: DataFrame, now_s: int | None = None) -> DataFrame:
     """Alerts of the replay (full retention, rule log)."""
     return alert_rows(threshold_violations(scored_window_values(txns, rules)), now_s=now_s)
+
+
+def alert_cooldown_impact(txns: DataFrame, rules: DataFrame, cooldowns_s: list[int] | None = None) -> DataFrame:
+    """Per card type and cool-down: alerts, and how many arrive within the cool-down of the key's previous alert.
+
+    The job alerts on every violating transaction.  An alert counts as
+    suppressible under cool-down C when the previous alert of the same
+    (user_id, card_type) arrived at most C seconds earlier.  The previous
+    alert comes from a running maximum of alert arrivals split by arrival hour,
+    so a hot key is not gathered into one task.
+    """
+    cooldowns_s = cooldowns_s or COOLDOWNS_S
+    alerts = threshold_violations(scored_window_values(txns, rules)).select("seq", "user_id", "card_type")
+    marked = running_max(alerts, F.col("seq"), "_previous")
+    gap = F.col("seq") - F.col("_previous")
+    grid = F.array(*[F.lit(int(c)).cast("long") for c in cooldowns_s])
+    return (
+        marked.select("card_type", gap.alias("_gap"), F.explode(grid).alias("cooldown_s"))
+        .groupBy("card_type", "cooldown_s")
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.count(F.when(F.col("_gap") <= F.col("cooldown_s") * F.lit(1_000_000), F.lit(1))).alias("suppressed"),
+        )
+    )
