@@ -221,7 +221,8 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     state.update(
         (has_rule, rule_seq, rule_type, rule_amount, duration, flat_u, flat_s, flat_c, flat_a, pend_u, pend_f, pend_c, pend_s)
     )
-    yield pd.DataFrame(out_rows, columns=[f.name for f in SCORED_SCHEMA.fields])
+    if out_rows:
+        yield pd.DataFrame(out_rows, columns=[f.name for f in SCORED_SCHEMA.fields])
 
 
 def step_input(txns: DataFrame, rules: DataFrame | None, shards: int = DEFAULT_SHARDS, fixed_rules: DataFrame | None = None) -> DataFrame:
