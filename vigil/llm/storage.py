@@ -1,0 +1,18 @@
+"""Written intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from vigil.session import fresh_work_dir
+
+
+def save_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of its own and read it back.
+
+    Cuts lineage, so that later steps survive lost executors without repeating
+    the work before them, and gives the optimizer the table's true size.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
