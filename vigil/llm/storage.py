@@ -14,5 +14,5 @@ def save_table(df: DataFrame, purpose: str) -> DataFrame:
     the work before them, and gives the optimizer the table's true size.
     """
     path = fresh_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

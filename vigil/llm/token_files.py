@@ -8,9 +8,12 @@ instead of a loop over numbers. Blocks are rows of a Parquet table, in document
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ _SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
 # Bytes per number for each control byte, and their sum.
 _LENGTHS = ((np.arange(256, dtype=np.uint8)[:, None] >> _SHIFTS) & 3) + 1
 _BLANK_RUN = re.compile(r" \s")
+# How byte-level vocabularies write bytes: printable ones as themselves, the others as characters from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SHOWN = {byte: chr(0x100 + k) for k, byte in enumerate(_HIDDEN)}
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -47,67 +53,116 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
+class _Codes(dict):
+    """Numbers pieces in the order of their first use and remembers which are new."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        code = self[piece] = len(self)
+        self.new.append(piece)
+        return code
+
+
 class ChunkEncoder:
     """Encode texts with a byte-level BPE tokenizer, each distinct piece only once.
 
     Such a tokenizer never merges across a blank that a visible character
-    follows, so a text's ids are those of its pieces cut before such blanks.
-    Texts with a blank before more white space are encoded whole.
+    follows, nor between letters and punctuation, so a text's ids are those of its
+    pieces. Texts with a blank before more white space are encoded whole. At
+    most ``limit`` pieces are remembered; then those used once are forgotten.
     """
 
+    MARKS = ".,;:!?"
+
     def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.normalizer is not None or "ByteLevel" not in repr(self.tokenizer.pre_tokenizer):
+            raise ValueError("a byte-level tokenizer without normalization is needed")
         self.limit = limit
-        self._forget()
+        self.marks = {mark: self.tokenizer.token_to_id(mark) for mark in self.MARKS}
+        self.codes = _Codes()
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, letters: str) -> list[int]:
+        """The ids of a blank and a word of letters, straight from the tokenizer's model."""
+        shown = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_SHOWN)
+        return [token.id for token in self.tokenizer.model.tokenize(_SHOWN[0x20] + shown)]
+
+    def _learn(self) -> None:
+        """Encode the pieces that are new."""
+        new, self.codes.new = self.codes.new, []
+        if not new:
+            return
+        found, others = [], []
+        for at, piece in enumerate(new):
+            if piece.isalpha():
+                found.append(self._word(piece))
+            elif piece[-1] in self.marks and piece[:-1].isalpha():
+                found.append([*self._word(piece[:-1]), self.marks[piece[-1]]])
+            else:
+                others.append(at)
+                found.append([])
+        for at, ids in zip(others, self._ids([" " + new[at] for at in others]), strict=True):
+            found[at] = ids
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.starts = np.concatenate([self.starts, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+
+    def _pick(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a row of pieces, and how many each piece has."""
+        low = self.starts[codes]
+        lengths = self.starts[codes + 1] - low
+        ends = np.cumsum(lengths)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(low - (ends - lengths), lengths)], lengths
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.starts = np.zeros(1 << 18, np.int64)
-        self.used = 0
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        lists = [e.ids for e in found]
-        lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-        known, total = len(self.codes), int(lengths.sum())
-        while len(self.starts) < known + len(pieces) + 1:
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        while len(self.ids) < self.used + total:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.used : self.used + total] = np.fromiter((i for ids in lists for i in ids), np.uint32, total)
-        self.starts[known + 1 : known + len(pieces) + 1] = self.used + np.cumsum(lengths)
-        self.codes.update(zip(pieces, range(known, known + len(pieces)), strict=True))
-        self.used += total
+        """Keep the pieces used more than once, and of those the more frequent if they are many."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > self.limit // 2:
+            kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[: self.limit // 2]])
+        pieces = list(self.codes)
+        codes = _Codes()
+        codes.update(zip([pieces[k] for k in kept], range(len(kept)), strict=True))
+        ids, lengths = self._pick(kept)
+        self.codes, self.ids, self.uses = codes, ids, self.uses[kept]
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.codes) > self.limit:
             self._forget()
-        cut: list[list[str] | None] = []
+        find, cut, heads = self.codes.__getitem__, [], []
         for text in texts:
-            if _BLANK_RUN.search(text) or text.endswith(" "):
-                cut.append(None)
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + piece for piece in rest]] if text else [])
-        new = dict.fromkeys(piece for pieces in cut if pieces for piece in pieces if piece not in self.codes)
-        if new:
-            self._learn(list(new))
-        out = []
-        for text, pieces in zip(texts, cut, strict=True):
-            if pieces is None:
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
-                continue
-            codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
-            low = self.starts[codes]
-            lengths = self.starts[codes + 1] - low
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.arange(total) + np.repeat(low - (ends - lengths), lengths)])
-        return out
+            head, *pieces = [text] if _BLANK_RUN.search(text) or text.endswith(" ") else text.split(" ")
+            heads.append(head)
+            cut.append(np.fromiter(map(find, pieces), np.int64, len(pieces)))
+        self._learn()
+        codes = np.concatenate(cut) if cut else np.zeros(0, np.int64)
+        self.uses += np.bincount(codes, minlength=len(self.uses))
+        ids, lengths = self._pick(codes)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *map(len, cut)])]
+        return [
+            np.concatenate([np.array(head, np.uint32), ids[low:high]])
+            for head, low, high in zip(self._ids(heads), ends, ends[1:], strict=False)
+        ]
+
+
+@cache
+def _encoder(path: str) -> ChunkEncoder:
+    """One encoder for all tasks of a worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
+    return ChunkEncoder(path)
 
 
 def _slices(texts: list[str], chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
@@ -122,32 +177,31 @@ def _slices(texts: list[str], chars: int = 4_000_000) -> Iterator[tuple[int, int
         yield low, len(texts)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, key: str, text: str, end_id: int) -> DataFrame:
-    """Rows (key, ids) with each text's ids and the end id, as little-endian 32-bit numbers."""
-    encoders: list[ChunkEncoder] = []
+def tokenize(docs: DataFrame, tokenizer_path: str, key: str, text: str, end_id: int, width: str) -> DataFrame:
+    """Rows (key, ids) with each text's ids and the end id, as numbers of the type ``width``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not encoders:
-            encoders.append(ChunkEncoder(tokenizer_path))
+        encoder = _encoder(tokenizer_path)
         end = np.array([end_id], np.uint32)
         for batch in batches:
             texts = [value or "" for value in batch.column(1).to_pylist()]
             for low, high in _slices(texts):
-                ids = [np.concatenate([x, end]).astype("<u4").tobytes() for x in encoders[0].encode(texts[low:high])]
+                ids = [np.concatenate([x, end]).astype(width).tobytes() for x in encoder.encode(texts[low:high])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(ids, pa.binary())], names=["key", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(encode, f"key {kind}, ids binary")
 
 
-def _frequency_ranks(tokens: DataFrame) -> np.ndarray:
+def _frequency_ranks(tokens: DataFrame, width: str) -> np.ndarray:
     """Rank of each id by its count in all documents; one row per id of the vocabulary reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                own = np.bincount(np.frombuffer(ids, "<u4"))
+            rows = batch.column(0).to_pylist()
+            for low in range(0, len(rows), 1000):
+                own = np.bincount(np.frombuffer(b"".join(rows[low : low + 1000]), width))
                 if len(own) > len(counts):
                     counts = np.concatenate([counts, np.zeros(len(own) - len(counts), np.int64)])
                 counts[: len(own)] += own
@@ -168,8 +222,11 @@ def write_token_files(
     ``lengths`` (ids per document, end id included), ``control`` and ``data``.
     Null texts count as empty. Rows with equal keys stay next to each other; null keys come first.
     """
-    tokens = save_table(tokenize(docs, tokenizer_path, key, text, end_id), "token-ids")
-    by_rank = _frequency_ranks(tokens)
+    from tokenizers import Tokenizer
+
+    width = "<u2" if max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    tokens = save_table(tokenize(docs, tokenizer_path, key, text, end_id, width), "token-ids")
+    by_rank = _frequency_ranks(tokens, width)
     ranks = np.zeros(int(by_rank.max()) + 1 if len(by_rank) else 1, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     kind = tokens.schema["key"].dataType.simpleString()
@@ -195,7 +252,7 @@ def write_token_files(
 
         for batch in batches:
             for at, ids in enumerate(batch.column(1).to_pylist()):
-                held.append(np.frombuffer(ids, "<u4"))
+                held.append(np.frombuffer(ids, width))
                 keys.append(batch.column(0).slice(at, 1))
                 size += len(held[-1])
                 if size >= BLOCK_TOKENS:
@@ -208,7 +265,7 @@ def write_token_files(
 
     path = path or fresh_work_dir(docs.sparkSession, "token-files")
     schema = f"part int, block int, keys array<{kind}>, lengths array<bigint>, control binary, data binary"
-    tokens.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, schema).write.parquet(path)
+    tokens.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, schema).write.option("compression", "zstd").parquet(path)
     return path, by_rank
 
 
