@@ -77,7 +77,7 @@ class ChunkEncoder:
 
     MARKS = ".,;:!?"
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_200_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -104,11 +104,15 @@ class ChunkEncoder:
         if not new:
             return
         found, others = [], []
+        known, starts = len(self.starts) - 1, self.starts
         for at, piece in enumerate(new):
             if piece.isalpha():
                 found.append(self._word(piece))
             elif piece[-1] in self.marks and piece[:-1].isalpha():
-                found.append([*self._word(piece[:-1]), self.marks[piece[-1]]])
+                stem = piece[:-1]
+                code = self.codes.get(stem, known)
+                ids = self.ids[starts[code] : starts[code + 1]].tolist() if code < known else self._word(stem)
+                found.append([*ids, self.marks[piece[-1]]])
             else:
                 others.append(at)
                 found.append([])
