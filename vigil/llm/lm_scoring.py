@@ -131,7 +131,7 @@ def _score(
     others: list[np.ndarray] = []
     for n in range(1, order + 1):
         own = _grams(words, document, n)
-        where = np.searchsorted(grams, own)
+        where = np.where(own > 0, np.searchsorted(grams, own), len(grams))
         pairs = document * np.int64(len(grams) + 1) + where
         _, codes, inside = np.unique(pairs, return_inverse=True, return_counts=True)
         rest = np.where(own > 0, totals[np.minimum(where, len(grams) - 1)] - inside[codes], 0)
