@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import duck
@@ -119,3 +120,13 @@ def test_descending_positions_spread_over_partitions(spark):
         members = sorted((r for r in rows if r[1] == group), key=lambda r: (-r[2], r[0]))
         expected.update({r[0]: i + 1 for i, r in enumerate(members)})
     assert got == expected
+
+
+def test_descending_positions_when_cuts_are_sampled(spark):
+    # Made-up values: enough rows for the cuts between partitions to come from a sample.
+    rows = spark.range(1_500_000).select(
+        F.col("id").alias("seq"), F.concat(F.lit("g"), F.col("id") % 3).alias("card_type"), (F.xxhash64("id") % 1_000_000).cast("double").alias("agg_value")
+    )
+    plain = Window.partitionBy("card_type").orderBy(F.col("agg_value").desc(), "seq")
+    found = reports.descending_positions(rows, "card_type", "agg_value", partitions=40).withColumn("plain", F.row_number().over(plain))
+    assert found.where("_pos <> plain").count() == 0 and found.count() == 1_500_000

@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 from vigil.functions.scalars import is_finite
 from vigil.operators.rules import attach_fixed_rule, attach_rule_asof
 
-# Reasons a stored transaction cannot be scored, checked in this order.
-TXN_REJECT_REASONS = [
-    "null_user_id",
-    "null_card_type",
-    "null_created_at",
-    "null_amount",
-    "nonfinite_amount",
-]
-
 # Columns the window operators need from a scored transaction (the payee is
 # carried, never scored, so it is not read).
 SCORED_COLUMNS = [

@@ -15,15 +15,6 @@ from vigil.functions.scalars import is_finite, widen
 # falls back to a shuffled range join on card_type.
 BROADCAST_RULE_LIMIT = 100_000
 
-# Reasons a rule change cannot apply, checked in this order.
-RULE_REJECT_REASONS = [
-    "null_card_type",
-    "null_amount",
-    "nonfinite_amount",
-    "null_duration",
-    "negative_duration",
-]
-
 
 def is_valid_rule() -> F.Column:
     """A rule applies only with a card type, a finite limit and a duration >= 0."""

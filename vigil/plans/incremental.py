@@ -51,22 +51,14 @@ def append_alerts_between(
 ) -> DataFrame:
     """Score one interval and append its alerts to the table keyed by seq.
 
-    The interval's alerts form their own partition (``interval=<from>_<to>``)
-    written with dynamic partition overwrite: running the same interval again
-    replaces them, and consecutive intervals add up to the full replay.
+    The interval's alerts are one folder of the table (``interval=<from>_<to>``), which a re-run
+    replaces even if it finds none; consecutive intervals add up to the full replay.
     """
     alerts = detect_alerts_between(txns, rules, from_seq, to_seq, now_s=now_s)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        alerts.withColumn("interval", F.lit(f"{from_seq}_{to_seq}")).write.mode("overwrite").partitionBy(
-            "interval"
-        ).parquet(table_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    alerts.write.mode("overwrite").parquet(f"{table_path}/interval={from_seq}_{to_seq}")
     return read_alert_table(spark, table_path)
 
 
 def read_alert_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The alerts appended so far, one row per alerting transaction."""
-    return spark.read.parquet(table_path).select(*ALERT_COLUMNS)
+    return spark.read.schema(ALERT_SCHEMA).parquet(table_path).select(*ALERT_COLUMNS)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vigil.functions.scalars import arrival_day
 from vigil.operators.rules import merge_current_rules
 from vigil.plans.replay import detect_alerts
+from vigil.schemas import TXN_SCHEMA
 from vigil.sources.json_codec import decode_rule_json, decode_txn_json
 from vigil.sources.tables import read_card_rules, read_card_txns, read_topic_export
 
@@ -28,7 +29,7 @@ def ingest_txn_messages(spark: SparkSession, export_path: str, table_path: str,
         "arrival_day"
     ).parquet(table_path)
     rejected.write.mode("overwrite").parquet(rejects_path)
-    return read_card_txns(spark, table_path)
+    return read_card_txns(spark, table_path).select(*TXN_SCHEMA.fieldNames())
 
 
 def ingest_rule_messages(spark: SparkSession, export_path: str, table_path: str, rejects_path: str) -> DataFrame:

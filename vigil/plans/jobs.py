@@ -329,32 +329,42 @@ def _export(spark: SparkSession, data_dir: str, name: str, versioned: bool = Fal
     return read_topic_export(spark, table_path(data_dir, name), versioned=versioned)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return what was written."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _split_written(decoded: tuple[DataFrame, DataFrame], name: str) -> DataFrame:
+    """Write the rejected records of a decoder beside its accepted rows and return the latter."""
+    accepted, rejected = decoded
+    out = fresh_work_dir(accepted.sparkSession, name)
+    rejected.write.parquet(f"{out}/rejects")
+    return _written(accepted, f"{out}/accepted")
+
+
 def decode_txn_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = json_codec.decode_txn_json(_export(spark, data_dir, "txn_messages"))
-    return accepted
+    return _split_written(json_codec.decode_txn_json(_export(spark, data_dir, "txn_messages")), "decode_txn_json")
 
 
 def decode_rule_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = json_codec.decode_rule_json(_export(spark, data_dir, "rule_messages"))
-    return accepted
+    return _split_written(json_codec.decode_rule_json(_export(spark, data_dir, "rule_messages")), "decode_rule_json")
 
 
 def read_txn_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = avro_codec.read_txn_avro(_export(spark, data_dir, "txn_avro_messages"))
-    return accepted
+    return _split_written(avro_codec.read_txn_avro(_export(spark, data_dir, "txn_avro_messages")), "read_txn_avro")
 
 
 def read_rule_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, _ = avro_codec.read_rule_avro(_export(spark, data_dir, "rule_avro_messages", versioned=True))
-    return accepted
+    return _split_written(avro_codec.read_rule_avro(_export(spark, data_dir, "rule_avro_messages", versioned=True)), "read_rule_avro")
 
 
 def encode_alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_codec.encode_alert_json(detect_alerts(spark, data_dir))
+    return _written(json_codec.encode_alert_json(detect_alerts(spark, data_dir)), fresh_work_dir(spark, "encode_alert_json"))
 
 
 def write_alert_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    return avro_codec.write_alert_avro(detect_alerts(spark, data_dir))
+    return _written(avro_codec.write_alert_avro(detect_alerts(spark, data_dir)), fresh_work_dir(spark, "write_alert_avro"))
 
 
 def message_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

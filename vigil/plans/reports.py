@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vigil.functions.aggregates import extended_registry
 from vigil.functions.scalars import arrival_day, widen
 from vigil.operators.admission import scored_transactions
-from vigil.operators.alerts import alert_rows, threshold_violations
+from vigil.operators.alerts import threshold_violations
 from vigil.operators.profiles import exact_sum, ranked_top
 from vigil.operators.rules import latest_rules, valid_rules
 from vigil.operators.windows import running_max, window_pairs
@@ -90,18 +90,19 @@ def limit_sweep(txns: DataFrame, rules: DataFrame, multipliers: list[float] | No
     )
 
 
-def descending_positions(df: DataFrame, group: str, value: str, partitions: int = 64) -> DataFrame:
+def descending_positions(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
     """Add ``_pos``: 1-based position of each row in its group by descending ``value``.
 
     Ties are broken by seq.  The rows are range-partitioned by (group, value
     descending), so one large group spreads over many partitions; each
     partition ranks its own rows and adds the counts of the partitions holding
     the group's larger values, taken from a table with one row per
-    (partition, group).
+    (partition, group).  Spark samples the cuts between partitions, so the
+    dealt rows are written once with their partition's number and both steps read those.
     """
-    ordered = df.repartitionByRange(partitions, F.col(group), F.col(value).desc(), F.col("seq")).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    order = [F.col(group), F.col(value).desc(), F.col("seq")]
+    dealt = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = materialize(dealt.withColumn("_part", F.spark_partition_id()))
     counts = ordered.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -229,11 +230,6 @@ def custom_window_aggregate(txns: DataFrame, rules: DataFrame, registry=None) ->
     )
 
 
-def alert_facts(txns: DataFrame, rules: DataFrame, now_s: int | None = None) -> DataFrame:
-    """Alerts of the replay (full retention, rule log)."""
-    return alert_rows(threshold_violations(scored_window_values(txns, rules)), now_s=now_s)
-
-
 def alert_cooldown_impact(txns: DataFrame, rules: DataFrame, cooldowns_s: list[int] | None = None) -> DataFrame:
     """Per card type and cool-down: alerts, and how many arrive within the cool-down of the key's previous alert.
 

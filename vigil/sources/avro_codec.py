@@ -27,32 +27,6 @@ from pyspark.sql.types import (
 
 from vigil.sources.json_codec import dedupe_records
 
-# Writer schemas of the topics, as the producers declare them.
-TXN_AVRO_SCHEMA = (
-    '{"type": "record", "name": "Transaction", "namespace": "fraud.transaction", "fields": ['
-    '{"name": "id", "type": "long"}, {"name": "user_id", "type": "long"}, '
-    '{"name": "receiver", "type": "long"}, {"name": "amount", "type": "float"}, '
-    '{"name": "created_at", "type": "long"}, {"name": "card_type", "type": "string"}]}'
-)
-RULE_AVRO_SCHEMA_V2 = (
-    '{"type": "record", "name": "Rule", "namespace": "fraud.rule", "fields": ['
-    '{"name": "type", "type": "string", "default": "AVG"}, {"name": "amount", "type": "float"}, '
-    '{"name": "duration", "type": "int"}, {"name": "card_type", "type": "string"}]}'
-)
-RULE_AVRO_SCHEMA_V1 = (
-    '{"type": "record", "name": "Rule", "namespace": "fraud.rule", "fields": ['
-    '{"name": "amount", "type": "float"}, {"name": "duration", "type": "int"}, '
-    '{"name": "card_type", "type": "string"}]}'
-)
-# Alert schema with the field types the alerts actually carry: message is
-# text and window_type may be null.
-ALERT_AVRO_SCHEMA = (
-    '{"type": "record", "name": "Alert", "namespace": "fraud.alert", "fields": ['
-    '{"name": "user_id", "type": "long"}, {"name": "card_type", "type": "string"}, '
-    '{"name": "window_type", "type": ["null", "string"]}, {"name": "message", "type": "string"}, '
-    '{"name": "alerted_at", "type": "long"}]}'
-)
-
 # Rule type a version-1 record (written without a type) reads as.
 DEFAULT_RULE_TYPE = "AVG"
 
@@ -178,7 +152,7 @@ def _string(text: str) -> bytes:
 
 
 def encode_alert_record(user_id: int, card_type: str, window_type: str | None, message: str, alerted_at: int) -> bytes:
-    """One alert as an Avro binary record under ``ALERT_AVRO_SCHEMA``."""
+    """One alert as an Avro binary record with its five published fields; only window_type may be null."""
     window = b"\x00" if window_type is None else b"\x02" + _string(window_type)
     return _zigzag(int(user_id)) + _string(card_type) + window + _string(message) + _zigzag(int(alerted_at))
 

@@ -21,11 +21,9 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
 }
 
-# Reasons a payload is rejected, in the order they are checked.
-PAYLOAD_REJECT_REASONS = ["malformed", "missing_field", "nonfinite_amount", "negative_duration"]
-
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per topic record (partition, offset); export copies collapse."""
@@ -52,6 +50,28 @@ def _is_json_text(text: Column, field: str) -> Column:
     return F.when(variant.isNotNull(), kind.isNull() | kind.isin("STRING", "VOID")).otherwise(by_token)
 
 
+def _is_one_value(text: Column) -> Column:
+    """The text is exactly one JSON value: nothing follows it, not even another value."""
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", options)) == 1, F.lit(False))
+
+
+def _is_quoted_nonfinite(text: Column) -> Column:
+    """The amount is a text such as "NaN", which Spark would read as the number."""
+    return ~is_finite(F.col("_json.amount")) & text.rlike(r'"amount"\s*:\s*"')
+
+
+def accepted_only(judged: DataFrame) -> DataFrame:
+    """Rows without a reject reason.
+
+    The one condition also reads the record's time: Spark then leaves it above a
+    stream's watermark, which has to see rejected records too.
+    """
+    untimed = F.when(F.col("record_ts").isNull(), F.lit("accepted without a time"))
+    return judged.where(F.coalesce("reason", untimed, F.lit("accepted")).startswith("accepted"))
+
+
 def _payload_field(field: str) -> Column:
     """A decoded payload field."""
     return F.col(f"_json.{field}")
@@ -71,6 +91,8 @@ def _parse(records: DataFrame, schema: StructType, text_fields: list[str]) -> Da
         | F.col("_json").isNull()
         | F.col(f"_json.{CORRUPT}").isNotNull()
         | ~types_ok
+        | ~_is_one_value(F.col("_text"))
+        | F.coalesce(_is_quoted_nonfinite(F.col("_text")), F.lit(False))
     )
     return parsed.withColumn("_malformed", malformed)
 
@@ -93,7 +115,7 @@ def decode_txn_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
     )
     judged = parsed.withColumn("reason", reason)
     position = [] if dedupe else ["topic_partition", "topic_offset"]
-    accepted = judged.where(F.col("reason").isNull()).select(
+    accepted = accepted_only(judged).select(
         F.col("msg_seq").alias("seq"),
         *[_payload_field(c).alias(c) for c in ["id", "user_id", "receiver", "amount", "created_at", "card_type"]],
         *position,
@@ -119,7 +141,7 @@ def decode_rule_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame
     )
     judged = parsed.withColumn("reason", reason)
     position = [] if dedupe else ["topic_partition", "topic_offset"]
-    accepted = judged.where(F.col("reason").isNull()).select(
+    accepted = accepted_only(judged).select(
         F.col("msg_seq").alias("seq"),
         *[_payload_field(c).alias(c) for c in ["type", "amount", "duration", "card_type"]],
         *position,

@@ -300,7 +300,7 @@ def _batch_records(batch: DataFrame) -> DataFrame:
 
 def start_current_rules_stream(
     spark: SparkSession, rule_location: str, table_path: str, checkpoint: str,
-    codec: str = "json", fmt: str = "files", available_now: bool = False,
+    codec: str = "json", fmt: str = "files", available_now: bool = False, topic: str | None = None,
 ) -> StreamingQuery:
     """Keep the current rule table up to date from the rule topic.
 
@@ -308,7 +308,7 @@ def start_current_rules_stream(
     ``v=<batch id>``; replaying a batch rewrites that version from the one
     before it, so the table ends the same after restarts.
     """
-    records = topic_stream(spark, rule_location, fmt=fmt, starting_offsets=RULE_STARTING_OFFSETS, versioned=codec == "avro")
+    records = topic_stream(spark, rule_location, fmt=fmt, topic=topic, starting_offsets=RULE_STARTING_OFFSETS, versioned=codec == "avro")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rules, _ = decode_records(_batch_records(batch), "rule", codec)
@@ -319,14 +319,14 @@ def start_current_rules_stream(
 
 def start_reject_counts_stream(
     spark: SparkSession, txn_location: str, table_path: str, checkpoint: str,
-    fmt: str = "files", available_now: bool = False, max_files_per_trigger: int | None = 1,
+    fmt: str = "files", available_now: bool = False, max_files_per_trigger: int | None = 1, topic: str | None = None,
 ) -> StreamingQuery:
     """Count rejected transaction payloads by reason as the topic streams in.
 
     Each micro-batch's counts are written under ``batch=<id>``; the running
     totals are their sum (``read_batches`` + ``groupBy``).
     """
-    records = topic_stream(spark, txn_location, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    records = topic_stream(spark, txn_location, fmt=fmt, topic=topic, max_files_per_trigger=max_files_per_trigger)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         _, rejects = decode_records(_batch_records(batch), "txn", "json")
@@ -339,7 +339,7 @@ def start_reject_counts_stream(
 
 def start_txn_ingest_stream(
     spark: SparkSession, txn_location: str, table_path: str, rejects_path: str, checkpoint: str,
-    fmt: str = "files", available_now: bool = False, max_files_per_trigger: int | None = 1,
+    fmt: str = "files", available_now: bool = False, max_files_per_trigger: int | None = 1, topic: str | None = None,
 ) -> StreamingQuery:
     """Continuously decode the transaction topic into the typed transaction table.
 
@@ -348,7 +348,7 @@ def start_txn_ingest_stream(
     micro-batch replayed after a restart overwrites its own partition, so each
     record appears exactly once.
     """
-    records = topic_stream(spark, txn_location, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    records = topic_stream(spark, txn_location, fmt=fmt, topic=topic, max_files_per_trigger=max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         accepted, rejects = decode_records(_batch_records(batch), "txn", "json")
@@ -363,10 +363,10 @@ def start_txn_ingest_stream(
 def start_record_capture_stream(
     spark: SparkSession, location: str, table_path: str, checkpoint: str,
     fmt: str = "files", starting_offsets: str = TXN_STARTING_OFFSETS, available_now: bool = False,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = 1, topic: str | None = None,
 ) -> StreamingQuery:
     """Land the raw records of a topic unchanged (one row per record) in a table."""
-    records = topic_stream(spark, location, fmt=fmt, starting_offsets=starting_offsets, max_files_per_trigger=max_files_per_trigger)
+    records = topic_stream(spark, location, fmt=fmt, topic=topic, starting_offsets=starting_offsets, max_files_per_trigger=max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         _batch_records(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")

@@ -4,15 +4,15 @@ Rules must reach every key of their card type the moment they arrive, while
 history is kept per (user_id, card_type).  Spark has no broadcast state, so
 transactions are grouped by ``(card_type, shard)`` with ``shard =
 pmod(xxhash64(user_id), shards)``, and each rule change is copied to all
-shards of its card type.  A group's state holds the current rule, the
+shards of its card type.  A group's state holds the rule's versions, the
 retained history of its accounts and the evictions that future-dated rows
 still hold back.  Inside a micro-batch a group's input is sorted by seq with
-a rule first at equal seq, so results do not depend on how the input is cut
-into micro-batches as long as each micro-batch covers a later seq range.
+a rule first at equal seq, and a row or rule that is delivered late never lets
+a transaction use anything that arrived after it.
 
 Semantics per transaction ``t`` (seq order):
 
-* no current rule: dropped, never stored;
+* no rule that arrived before it: dropped, never stored;
 * stored in its account's history, then scored over rows of the account with
   ``created_at`` in ``[t.created_at - duration, t.created_at]``;
 * afterwards rows older than ``cut = t.created_at - duration`` are evicted;
@@ -26,6 +26,7 @@ History only holds (seq, created_at, amount): the columns scoring reads.
 
 from __future__ import annotations
 
+from bisect import bisect_right, insort
 from collections import defaultdict
 from typing import Iterator
 
@@ -71,11 +72,10 @@ STEP_INPUT_COLUMNS = [
 
 STATE_SCHEMA = StructType(
     [
-        StructField("has_rule", BooleanType()),
-        StructField("rule_seq", LongType()),
-        StructField("rule_type", StringType()),
-        StructField("rule_amount", DoubleType()),
-        StructField("duration", LongType()),
+        StructField("rule_seq", ArrayType(LongType())),
+        StructField("rule_type", ArrayType(StringType())),
+        StructField("rule_amount", ArrayType(DoubleType())),
+        StructField("rule_duration", ArrayType(LongType())),
         StructField("hist_user", ArrayType(LongType())),
         StructField("hist_seq", ArrayType(LongType())),
         StructField("hist_created", ArrayType(LongType())),
@@ -114,46 +114,52 @@ def selected_value(rule_type: str | None, amounts: np.ndarray) -> float:
 
 
 class _History:
-    """Retained rows of one account: parallel arrays in arrival order."""
+    """Retained rows of one account: growing arrays in the order of delivery."""
 
-    __slots__ = ("seq", "created", "amount")
+    __slots__ = ("seq", "created", "amount", "rows", "oldest")
 
     def __init__(self, seq=(), created=(), amount=()):
-        self.seq = list(seq)
-        self.created = list(created)
-        self.amount = list(amount)
+        self.seq = np.array(seq, np.int64)
+        self.created = np.array(created, np.int64)
+        self.amount = np.array(amount, np.float64)
+        self.rows = len(self.seq)
+        self.oldest = int(self.created.min()) if self.rows else None
 
     def add(self, seq: int, created: int, amount: float) -> None:
-        self.seq.append(seq)
-        self.created.append(created)
-        self.amount.append(amount)
-
-    def window(self, start: int, end: int) -> np.ndarray:
-        created = np.asarray(self.created, dtype=np.int64)
-        amount = np.asarray(self.amount, dtype=np.float64)
-        return amount[(created >= start) & (created <= end)]
-
-    def evict(self, cut: int, up_to_seq: int | None = None) -> None:
-        created = np.asarray(self.created, dtype=np.int64)
-        drop = created < cut
-        if up_to_seq is not None:
-            drop &= np.asarray(self.seq, dtype=np.int64) <= up_to_seq
-        if drop.any():
-            keep = ~drop
-            self.seq = list(np.asarray(self.seq, dtype=np.int64)[keep])
-            self.created = list(created[keep])
-            self.amount = list(np.asarray(self.amount, dtype=np.float64)[keep])
+        if self.rows == len(self.seq):
+            room = max(16, self.rows)
+            self.seq, self.created, self.amount = (
+                np.concatenate([x, np.zeros(room, x.dtype)]) for x in (self.seq, self.created, self.amount)
+            )
+        self.seq[self.rows], self.created[self.rows], self.amount[self.rows] = seq, created, amount
+        self.rows += 1
+        self.oldest = created if self.oldest is None else min(self.oldest, created)
+
+    def window(self, start: int, end: int, up_to_seq: int) -> np.ndarray:
+        """Amounts of the window's rows that arrived no later than ``up_to_seq``."""
+        created = self.created[: self.rows]
+        return self.amount[: self.rows][(created >= start) & (created <= end) & (self.seq[: self.rows] <= up_to_seq)]
+
+    def evict(self, cut: int, up_to_seq: int) -> None:
+        """Drop rows dated before ``cut`` that arrived no later than ``up_to_seq``."""
+        if self.oldest is None or self.oldest >= cut:
+            return
+        keep = (self.created[: self.rows] >= cut) | (self.seq[: self.rows] > up_to_seq)
+        self.__init__(self.seq[: self.rows][keep], self.created[: self.rows][keep], self.amount[: self.rows][keep])
 
 
 def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Score one (card_type, shard) group's micro-batch input against its state."""
     card_type = key[0]
     if state.exists:
-        (has_rule, rule_seq, rule_type, rule_amount, duration, hu, hs, hc, ha, pu, pf, pc, ps) = state.get
+        (rs, rt, ra, rd, hu, hs, hc, ha, pu, pf, pc, ps) = state.get
     else:
-        has_rule, rule_seq, rule_type, rule_amount, duration = False, None, None, None, None
-        hu, hs, hc, ha, pu, pf, pc, ps = [], [], [], [], [], [], [], []
+        rs, rt, ra, rd, hu, hs, hc, ha, pu, pf, pc, ps = [], [], [], [], [], [], [], [], [], [], [], []
 
+    # All versions of the card type's rule: a change that is delivered late
+    # never replaces a newer one, and each transaction takes the newest before it.
+    versions = {int(q): (int(q), t, float(a), int(d)) for q, t, a, d in zip(rs or [], rt or [], ra or [], rd or [])}
+    version_seqs = sorted(versions)
     history: dict[int, _History] = defaultdict(_History)
     for u, s_, c, a in zip(hu or [], hs or [], hc or [], ha or []):
         history[int(u)].add(int(s_), int(c), float(a))
@@ -170,17 +176,19 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         batch = batch.sort_values(["seq", "kind", "topic_partition", "topic_offset"], kind="stable")
         for row in batch.itertuples(index=False):
             if row.kind == RULE_KIND:
-                has_rule = True
-                rule_seq, rule_type = int(row.r_seq), row.r_type
-                rule_amount, duration = float(row.r_amount), int(row.r_duration)
+                changed = int(row.r_seq)
+                if changed not in versions:
+                    insort(version_seqs, changed)
+                versions[changed] = (changed, row.r_type, float(row.r_amount), int(row.r_duration))
                 continue
             if not pd.isna(row.r_seq):
                 # A rule attached upstream (a fixed rule set) overrides the state.
                 t_rule = (int(row.r_seq), row.r_type, float(row.r_amount), int(row.r_duration))
-            elif has_rule:
-                t_rule = (rule_seq, rule_type, rule_amount, duration)
             else:
-                continue
+                before = bisect_right(version_seqs, int(row.seq))
+                if not before:
+                    continue
+                t_rule = versions[version_seqs[before - 1]]
             t_rule_seq, t_type, t_limit, t_duration = t_rule
             user, seq, created = int(row.user_id), int(row.seq), int(row.created_at)
             arrival = seq // MICROS_PER_SECOND
@@ -195,7 +203,7 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                         still.append((fire, cut, by_seq))
                 pending[user] = still
             hist.add(seq, created, float(row.amount))
-            value = selected_value(t_type, hist.window(created - t_duration, created))
+            value = selected_value(t_type, hist.window(created - t_duration, created, seq))
             out_rows.append(
                 (seq, row.id, user, card_type, t_type, value, t_limit, t_rule_seq, value >= t_limit)
             )
@@ -203,14 +211,14 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             if created > arrival:
                 pending[user].append((created, cut, seq))
             else:
-                hist.evict(cut)
+                hist.evict(cut, up_to_seq=seq)
 
     flat_u, flat_s, flat_c, flat_a = [], [], [], []
     for user, hist in history.items():
-        flat_u += [user] * len(hist.seq)
-        flat_s += [int(x) for x in hist.seq]
-        flat_c += [int(x) for x in hist.created]
-        flat_a += [float(x) for x in hist.amount]
+        flat_u += [user] * hist.rows
+        flat_s += hist.seq[: hist.rows].tolist()
+        flat_c += hist.created[: hist.rows].tolist()
+        flat_a += hist.amount[: hist.rows].tolist()
     pend_u, pend_f, pend_c, pend_s = [], [], [], []
     for user, items in pending.items():
         for fire, cut, by_seq in items:
@@ -218,9 +226,8 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             pend_f.append(fire)
             pend_c.append(cut)
             pend_s.append(by_seq)
-    state.update(
-        (has_rule, rule_seq, rule_type, rule_amount, duration, flat_u, flat_s, flat_c, flat_a, pend_u, pend_f, pend_c, pend_s)
-    )
+    rules = [versions[q] for q in version_seqs]
+    state.update((*([v[k] for v in rules] for k in range(4)), flat_u, flat_s, flat_c, flat_a, pend_u, pend_f, pend_c, pend_s))
     if out_rows:
         yield pd.DataFrame(out_rows, columns=[f.name for f in SCORED_SCHEMA.fields])
 
@@ -254,7 +261,8 @@ def step_input(txns: DataFrame, rules: DataFrame | None, shards: int = DEFAULT_S
             F.col("amount").cast("double").alias("r_amount"),
             F.col("duration").cast("long").alias("r_duration"),
         )
-        t = t.join(F.broadcast(fixed), t["card_type"] == fixed["_card"], "inner").drop("_card")
+        # Null-safe, so that Spark adds no filter on the card type below the watermark.
+        t = t.join(F.broadcast(fixed), t["card_type"].eqNullSafe(fixed["_card"]), "inner").drop("_card")
     else:
         t = (
             t.withColumn("r_seq", F.lit(None).cast("long"))
