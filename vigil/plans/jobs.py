@@ -270,6 +270,21 @@ def sampled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sampled_alerts(txns, rules)
 
 
+def hot_key_window_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, rules = _logs(spark, data_dir)
+    return reports.hot_key_window_cost(txns, rules)
+
+
+def redelivery_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, rules = _logs(spark, data_dir)
+    return reports.redelivery_alert_impact(txns, rules)
+
+
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, rules = _logs(spark, data_dir)
+    return reports.alert_cases(txns, rules)
+
+
 # Profiles of the transaction log ------------------------------------------
 
 

@@ -252,3 +252,57 @@ def alert_cooldown_impact(txns: DataFrame, rules: DataFrame, cooldowns_s: list[i
             F.count(F.when(F.col("_gap") <= F.col("cooldown_s") * F.lit(1_000_000), F.lit(1))).alias("suppressed"),
         )
     )
+
+
+def hot_key_window_cost(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per (user_id, card_type): scored transactions and the rows in their windows, the work that scoring by pairs would take."""
+    values = scored_window_values(txns, rules)
+    pairs = F.sum("window_rows").cast("long")
+    return values.groupBy("user_id", "card_type").agg(
+        F.count(F.lit(1)).alias("scored"),
+        pairs.alias("window_pairs"),
+        (pairs / F.count(F.lit(1))).alias("pairs_per_txn"),
+        F.max("window_rows").cast("long").alias("max_window_rows"),
+    )
+
+
+def without_redeliveries(txns: DataFrame) -> DataFrame:
+    """The log without rows that repeat an earlier row's id and content; rows without an id are never copies."""
+    content = ["id", "user_id", "receiver", "amount", "created_at", "card_type"]
+    first = F.min("seq").over(Window.partitionBy(*content))
+    with_id = txns.where(F.col("id").isNotNull()).withColumn("_first", first).where(F.col("seq") == F.col("_first")).drop("_first")
+    return with_id.unionByName(txns.where(F.col("id").isNull()))
+
+
+def redelivery_alert_impact(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alerts that exist, or are missing, only because re-delivered transactions count again."""
+    hit = F.col("agg_value") >= F.col("rule_amount")
+    every = scored_window_values(txns, rules).select("seq", "user_id", "card_type", F.col("agg_value").alias("agg_all"), hit.alias("in_all"))
+    once = scored_window_values(without_redeliveries(txns), rules).select(
+        "seq", F.col("agg_value").alias("agg_once"), hit.alias("in_once"), F.lit(False).alias("is_copy")
+    )
+    compared = every.join(once, "seq", "left").withColumns(
+        {"is_copy": F.coalesce("is_copy", F.lit(True)), "in_once": F.coalesce("in_once", F.lit(False))}
+    )
+    return compared.where(F.col("in_all") != F.col("in_once")).select(
+        "seq", "user_id", "card_type", "is_copy", "in_all", "in_once", "agg_all", "agg_once"
+    )
+
+
+def alert_cases(txns: DataFrame, rules: DataFrame, gap_us: int = 3_600_000_000) -> DataFrame:
+    """Gather each account's alerts into cases that end when no alert follows within ``gap_us`` microseconds.
+
+    The previous alert and the alert that opened the case come from running
+    maxima split by arrival hour, so a busy account is not gathered into one task.
+    """
+    alerts = materialize(threshold_violations(scored_window_values(txns, rules)).select("seq", "user_id", "card_type", "amount"))
+    marked = running_max(alerts, F.col("seq"), "_previous", keys=["user_id"])
+    opens = F.col("_previous").isNull() | (F.col("seq") - F.col("_previous") > F.lit(gap_us))
+    opened = materialize(marked.withColumn("_opening", F.when(opens, F.col("seq"))))
+    cases = running_max(opened, F.col("_opening"), "_case", keys=["user_id"])
+    return cases.groupBy("user_id", F.coalesce("_opening", "_case").alias("first_seq")).agg(
+        F.max("seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.count_distinct("card_type").alias("card_types"),
+        exact_sum(F.col("amount")).alias("total_amount"),
+    )
