@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tests.models import retained_model, stream_alerts_model, window_rows_model
 from vigil.operators.admission import scored_transactions, valid_transactions
 from vigil.operators.eviction import history_eviction
-from vigil.operators.windows import running_max, trailing_count_sum
+from vigil.operators.ranges import trailing_count_sum
+from vigil.operators.windows import running_max
 from vigil.plans.replay import scored_window_values
 from vigil.schemas import RULE_SCHEMA, TXN_SCHEMA
 
@@ -97,10 +98,11 @@ def test_window_values_equal_brute_force(spark, inputs, retention, method):
     assert not bad, bad[:5]
 
 
-def test_fixed_windows_equal_brute_force(spark, inputs):
+@pytest.mark.parametrize("hot_bucket_rows", [3, 10**9])
+def test_fixed_windows_equal_brute_force(spark, inputs, hot_bucket_rows):
     txns, _, txn_df, _ = inputs
     lengths = {"a": 10, "b": 60, "c": 5000}
-    got = {r.seq: r for r in trailing_count_sum(valid_transactions(txn_df), {k: F.lit(v) for k, v in lengths.items()}).collect()}
+    got = {r.seq: r for r in trailing_count_sum(valid_transactions(txn_df), lengths, hot_bucket_rows=hot_bucket_rows).collect()}
     for tag, length in lengths.items():
         want = window_rows_model(txns, length)
         assert set(got) == set(want)
@@ -124,3 +126,22 @@ def test_running_max_split_by_hour_equals_plain(spark, inputs):
     back = {r.seq: r.m for r in running_max(valid, F.col("created_at"), "m", forward=False, inclusive=True, chunk_us=2_000_000).collect()}
     back_plain = {r.seq: r.m for r in running_max(valid, F.col("created_at"), "m", forward=False, inclusive=True, chunk_us=10**15).collect()}
     assert back == back_plain
+
+
+def test_busy_key_after_a_future_dated_row_equals_brute_force(spark):
+    """One future-dated row puts every later row of the key out of order."""
+    rng = random.Random(5)
+    rows = [
+        (1_700_000_000_000_000 + i * 100_000, i, 1, 0, _f32(rng.randint(1, 9999) / 100), 1_700_000_000 + i // 10, "GOLD")
+        for i in range(4000)
+    ]
+    rows[3] = (*rows[3][:5], rows[3][5] + 5_000, "GOLD")
+    rules = spark.createDataFrame([(1, "MAX", 10.0, 200, "GOLD")], RULE_SCHEMA)
+    values = scored_window_values(spark.createDataFrame(rows, TXN_SCHEMA), rules)
+    got = {r.seq: r for r in values.collect()}
+    for seq, _, _, _, _, at, _ in rows:
+        window = [(r[4], r[5]) for r in rows if r[0] <= seq and at - 200 <= r[5] <= at]
+        found = got[seq]
+        assert (found.window_rows, found.window_max, found.window_min, found.window_first) == (
+            len(window), max(window)[0], min(window)[0], min(w[1] for w in window)
+        )

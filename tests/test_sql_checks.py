@@ -103,7 +103,7 @@ def test_range_plan_features_match_check_sql(spark, folder, con):
 
     txns, rules = logs_from_dir(spark, folder)
     columns = ["seq", "window_rows", "window_sum", "window_min", "window_max", "window_avg"]
-    values = replay.scored_window_values(txns, rules, method="ranges", all_stats=True)
+    values = replay.scored_window_values(txns, rules, method="ranges")
     got = rows_of_spark(values, columns)
     want = rows_of_sql(con, jobs_sql.TRAILING_WINDOW_FEATURES_SQL, columns)
     only_spark, only_sql = diff(got, want)

@@ -36,7 +36,6 @@ class WindowAggregate:
     name: str
     from_stats: StatsFn | None = None
     over_rows: RowsFn | None = None
-    uses_extremes: bool = True
 
     def column_name(self) -> str:
         return "_agg_" + self.name.encode("utf-8").hex()
@@ -57,18 +56,13 @@ class AggregateRegistry:
         name: str,
         from_stats: StatsFn | None = None,
         over_rows: RowsFn | None = None,
-        uses_extremes: bool = True,
     ) -> "AggregateRegistry":
-        """Add an aggregate; turn ``uses_extremes`` off for one that reads neither window_max, window_min nor window_first."""
+        """Add an aggregate, built from window statistics or over the window's amounts."""
         if (from_stats is None) == (over_rows is None):
             raise ValueError("give exactly one of from_stats and over_rows")
-        self.aggregates[name] = WindowAggregate(name, from_stats, over_rows, uses_extremes)
+        self.aggregates[name] = WindowAggregate(name, from_stats, over_rows)
         return self
 
-    def extreme_types(self) -> list[str]:
-        """Rule types whose aggregate reads window extremes."""
-        return [a.name for a in self.aggregates.values() if a.uses_extremes and a.from_stats is not None]
-
     def row_aggregate_items(self) -> list[WindowAggregate]:
         """Aggregates computed over the window's amounts themselves."""
         return [a for a in self.aggregates.values() if a.over_rows is not None]
@@ -103,7 +97,7 @@ def default_registry() -> AggregateRegistry:
     """SUM and MAX (never below zero); everything else is the mean."""
     return (
         AggregateRegistry()
-        .register("SUM", from_stats=lambda: F.col("window_sum"), uses_extremes=False)
+        .register("SUM", from_stats=lambda: F.col("window_sum"))
         .register("MAX", from_stats=lambda: F.greatest(F.col("window_max"), F.lit(0.0)))
     )
 
@@ -115,6 +109,6 @@ def extended_registry() -> AggregateRegistry:
     """
     return (
         default_registry()
-        .register("COUNT", from_stats=lambda: F.col("window_rows").cast("double"), uses_extremes=False)
+        .register("COUNT", from_stats=lambda: F.col("window_rows").cast("double"))
         .register("MEDIAN", over_rows=lambda amount: F.percentile(amount, F.lit(0.5)))
     )

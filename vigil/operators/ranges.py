@@ -4,106 +4,151 @@ Every window question here has the same shape: for a probe ``t`` with a range
 ``[lo, hi]`` of event seconds, aggregate the rows ``h`` of the same key with
 ``lo <= h.created_at <= hi`` and ``h.seq <= t.seq``.  Pairing each probe with
 its rows costs the sum of all window sizes, which grows with the square of
-the rows per window of a busy key.  These operators avoid that:
-
-* Counts and sums take two cumulative totals (rows at or before ``hi`` and at
-  or before ``lo - 1``, whatever their arrival) and then subtract the rows of
-  the range that arrived after ``t``.  Such a row arrived after ``t`` with an
-  event time at or below ``t``'s, so it is out of order: its event time is at
-  or below the latest event time seen on the key before it.  Only those rows,
-  a few percent, take part in the correction join.
-* Maxima and minima split the rows the same way.  In-order rows form a chain
-  whose event time grows with arrival, so every in-order row in ``t``'s range
-  arrived no later than ``t``, and no arrival check is needed.  Their extremes
-  come from dyadic event-time blocks (1, 2, 4, ... seconds): a range is the
-  union of at most two blocks per level.  Out-of-order rows use blocks too,
-  each recording the earliest arrival among the rows that attain its
-  extreme.  When that row arrived after ``t`` the block answer may be wrong,
-  and only such probes are paired with the out-of-order rows of their range.
-
-Rows and probes are shuffled by (key, block) or (key, event hour) only, so a
-hot key spreads over many tasks and no step holds one key in one task.
-
-``rows`` need the key columns, seq, created_at, amount, in_order and band;
-``probes`` need the key columns, probe_id, t_seq, lo, hi and band, where band
-is at least every ``hi - lo`` of the probes of that key's card type.
+the rows per window of a busy key.  ``arrived_in_ranges`` avoids that:
+
+* Event time is cut into blocks of 1, 2, 4, ... seconds.  Each row enters one
+  block per size, and any range is the union of at most two blocks per size.
+* Inside each block, running totals in arrival order hold the count, sum,
+  extremes and first event time of the rows so far.  A probe reads the total
+  as of its own arrival, so rows that arrived later never enter it and
+  disorder costs nothing extra.
+
+The work per row and probe depends on the logarithm of the longest window
+only.  Blocks are split by arrival hour, so no task holds one key, nor one
+large block of it.
+
+``rows`` need the key columns, seq, created_at, amount and band; ``probes``
+need the key columns, probe_id, t_seq, lo, hi and band, where band is at least
+every ``hi - lo`` of the probes of that key's card type.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.scalars import amount_fraction, amount_whole, widen
-from vigil.operators.windows import KEY, cumulative_lookup, running_max
-
-
-def mark_out_of_order(scored: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Add ``in_order``: the row's event time exceeds that of every earlier arrival on its key."""
+from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY
+from vigil.session import materialize
+
+# A key takes the block plan when one of its event-time buckets (one
+# longest-window length) holds more than this many rows.  Below it a
+# transaction pairs with at most about twice as many window rows, which costs
+# less than entering and reading the blocks; above it the pair count grows
+# with the square of the density.
+HOT_BUCKET_ROWS = 1_024
+# Largest hot-key table sent whole to every task.
+HOT_KEY_BROADCAST_LIMIT = 200_000
+
+
+def hot_keys(rows: DataFrame, max_bucket_rows: int, keys: list[str] | None = None) -> tuple[DataFrame, int]:
+    """Keys with more than ``max_bucket_rows`` rows in one event-time bucket of width ``band``.
+
+    At most ``rows / max_bucket_rows`` keys qualify; the table is broadcast
+    only after a count proves it small, otherwise it is joined by shuffle.
+    Returns the table and its row count (capped just above the broadcast
+    limit).
+    """
     keys = keys or KEY
-    seen = running_max(scored, F.col("created_at"), "_seen_before", keys=keys)
-    return seen.withColumn(
-        "in_order", F.col("_seen_before").isNull() | (F.col("created_at") > F.col("_seen_before"))
-    ).drop("_seen_before")
-
-
-def _levels(band: Column) -> Column:
-    """Dyadic levels that cover any range of at most ``band`` seconds."""
-    return F.ceil(F.log2(F.greatest(band.cast("double"), F.lit(1.0)) + F.lit(2.0))).cast("int")
-
-
-def _blocks_at(level: Column, lo: Column, hi: Column) -> Column:
-    """Blocks taken at one level when covering ``[lo, hi]`` from both ends."""
-    size = F.pow(F.lit(2.0), level).cast("long")
-    left = -F.floor(-lo / size)
-    right = F.floor((hi + F.lit(1)) / size)
-    open_ = left < right
-    take_left = open_ & (F.pmod(left, F.lit(2)) == F.lit(1))
-    take_right = open_ & (F.pmod(right, F.lit(2)) == F.lit(1))
-    return F.array(
-        F.when(take_left, F.struct(level.alias("level"), left.cast("long").alias("block"))),
-        F.when(take_right, F.struct(level.alias("level"), (right - F.lit(1)).cast("long").alias("block"))),
+    per_bucket = rows.groupBy(*keys, F.floor(F.col("created_at") / F.col("band")).alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_rows")
     )
+    hot = materialize(per_bucket.where(F.col("_rows") > max_bucket_rows).select(*keys).distinct())
+    count = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count()
+    return (F.broadcast(hot) if count <= HOT_KEY_BROADCAST_LIMIT else hot), count
 
 
-def range_blocks(lo: Column, hi: Column, band: Column) -> Column:
-    """Dyadic blocks (level, block) whose union is exactly ``[lo, hi]``."""
-    per_level = F.transform(F.sequence(F.lit(0), _levels(band) - F.lit(1)), lambda lvl: _blocks_at(lvl, lo, hi))
-    return F.filter(F.flatten(per_level), lambda b: b.isNotNull())
+def _shifted(value: Column, level: Column) -> Column:
+    """``value / 2^level``, rounded down."""
+    return F.call_function("shiftright", value.cast("long"), level)
 
 
-def _block_table(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (key, level, block, in_order): extremes with the earliest arrival attaining each."""
-    level = F.explode(F.sequence(F.lit(0), _levels(F.col("band")) - F.lit(1))).alias("level")
-    exploded = rows.select(*keys, "seq", "created_at", "in_order", widen(F.col("amount")).alias("_v"), level)
-    exploded = exploded.withColumn(
-        "block", F.floor(F.col("created_at") / F.pow(F.lit(2.0), F.col("level")).cast("long"))
-    )
-    return exploded.groupBy(*keys, "level", "block", "in_order").agg(
-        F.max(F.struct(F.col("_v").alias("v"), (-F.col("seq")).alias("s"))).alias("_mx"),
-        F.min(F.struct(F.col("_v").alias("v"), F.col("seq").alias("s"))).alias("_mn"),
-        F.min(F.struct(F.col("created_at").alias("v"), F.col("seq").alias("s"))).alias("_first"),
-    )
+def _each_level(band: Column) -> Column:
+    """One row per block size; together the sizes cover any range of at most ``band`` seconds."""
+    count = F.ceil(F.log2(F.greatest(band.cast("double"), F.lit(1.0)) + F.lit(2.0))).cast("int")
+    return F.explode(F.sequence(F.lit(0), count - F.lit(1)))
 
 
-def _block_extremes(rows: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (probe, in_order): extremes over the blocks covering the probe's range."""
-    asks = probes.select(
-        *keys, "probe_id", "t_seq", F.explode(range_blocks(F.col("lo"), F.col("hi"), F.col("band"))).alias("_b")
-    ).select(*keys, "probe_id", "t_seq", F.col("_b.level").alias("level"), F.col("_b.block").alias("block"))
+def _block_asks(probes: DataFrame, keys: list[str]) -> DataFrame:
+    """The blocks whose union is exactly each probe's ``[lo, hi]``, at most two per size; none for an empty range."""
+    left = -_shifted(-F.col("lo"), F.col("_level"))
+    right = _shifted(F.col("hi") + F.lit(1), F.col("_level"))
+    one = F.lit(1).cast("long")
+    ends = F.array(
+        F.when(F.col("_left").bitwiseAND(one) == one, F.col("_left")),
+        F.when(F.col("_right").bitwiseAND(one) == one, F.col("_right") - one),
+    )
     return (
-        asks.join(_block_table(rows, keys), on=[*keys, "level", "block"])
-        .groupBy("probe_id", "t_seq", "in_order")
-        .agg(F.max("_mx").alias("_mx"), F.min("_mn").alias("_mn"), F.min("_first").alias("_first"))
+        probes.select(*keys, "probe_id", F.col("t_seq").alias("_at"), "lo", "hi", _each_level(F.col("band")).alias("_level"))
+        .withColumns({"_left": left, "_right": right})
+        .where(F.col("_left") < F.col("_right"))
+        .select(*keys, "probe_id", "_at", "_level", F.explode(ends).alias("_block"))
+        .where(F.col("_block").isNotNull())
     )
 
 
+def arrived_in_ranges(
+    rows: DataFrame, probes: DataFrame, keys: list[str] | None = None, chunk_us: int = ARRIVAL_CHUNK_US
+) -> DataFrame:
+    """Per probe: n, whole and fraction (the split sum), max, min and first event time of the arrived rows in its range.
+
+    Probes with an empty range are missing; a range without arrived rows gives
+    n = 0 and nulls.
+    """
+    keys = keys or KEY
+    entered = rows.select(
+        *keys, F.col("seq").alias("_at"), "created_at", "amount", _each_level(F.col("band")).alias("_level")
+    ).withColumn("_block", _shifted(F.col("created_at"), F.col("_level")))
+    # Asks carry no amount, so they add nothing to any total.
+    both = (
+        entered.unionByName(_block_asks(probes, keys), allowMissingColumns=True)
+        .withColumn("_chunk", F.floor(F.col("_at") / F.lit(chunk_us)))
+    )
+    block = [*keys, "_level", "_block"]
+    totals = {
+        "n": F.count("amount"),
+        "whole": F.sum(amount_whole(F.col("amount"))),
+        "fraction": F.sum(amount_fraction(F.col("amount"))),
+        "max": F.max(widen(F.col("amount"))),
+        "min": F.min(widen(F.col("amount"))),
+        "first": F.min("created_at"),
+    }
+    merge = {"n": F.sum, "whole": F.sum, "fraction": F.sum, "max": F.max, "min": F.min, "first": F.min}
+
+    # A probe counts rows of its own arrival time, so rows sort before asks.
+    so_far = (
+        Window.partitionBy(*block, "_chunk")
+        .orderBy("_at", F.col("probe_id").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    within = both.select(*block, "_chunk", "probe_id", *[t.over(so_far).alias(c) for c, t in totals.items()]).where(
+        F.col("probe_id").isNotNull()
+    )
+    earlier = Window.partitionBy(*block).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        both.groupBy(*block, "_chunk")
+        .agg(*[t.alias(c) for c, t in totals.items()])
+        .select(*block, "_chunk", *[merge[c](c).over(earlier).alias(f"_{c}") for c in totals])
+        .where(F.col("_n") > 0)
+    )
+    joined = within.join(carried, [*block, "_chunk"], "left")
+    combined = {
+        "n": F.col("n") + F.coalesce("_n", F.lit(0)),
+        "whole": F.coalesce("whole", F.lit(0.0)) + F.coalesce("_whole", F.lit(0.0)),
+        "fraction": F.coalesce("fraction", F.lit(0.0)) + F.coalesce("_fraction", F.lit(0.0)),
+        "max": F.greatest("max", "_max"),
+        "min": F.least("min", "_min"),
+        "first": F.least("first", "_first"),
+    }
+    return joined.groupBy("probe_id").agg(*[merge[c](value).alias(c) for c, value in combined.items()])
+
+
 def band_pairs(probes: DataFrame, rows: DataFrame, keys: list[str] | None = None, row_cols: list[str] | None = None) -> DataFrame:
     """Every (probe, row) with the row in ``[lo, hi]`` and arrived no later than the probe.
 
     An equi-join on (key, event-time bucket of width ``band``); each probe
-    looks at the buckets its range touches.  Output: probe_id, t_seq, h_seq,
-    h_created_at, h_amount and ``h_<c>`` for ``row_cols``.
+    looks at the buckets its range touches.  Output: probe_id, t_seq, lo, hi,
+    h_seq, h_created_at, h_amount and ``h_<c>`` for ``row_cols``.
     """
     keys = keys or KEY
     row_cols = row_cols or []
@@ -127,87 +172,61 @@ def band_pairs(probes: DataFrame, rows: DataFrame, keys: list[str] | None = None
             & (F.col("h_created_at") >= F.col("lo"))
             & (F.col("h_created_at") <= F.col("hi"))
         )
-        .drop("_bucket", "lo", "hi")
+        .drop("_bucket")
     )
 
 
-def count_sum_in_ranges(rows: DataFrame, probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """probe_id, n, whole, fraction: count and split sum of arrived rows in each probe's range."""
-    keys = keys or KEY
-    asks = probes.select(*keys, F.col("hi").alias("pos"), "probe_id", F.lit("hi").alias("tag")).unionByName(
-        probes.select(*keys, (F.col("lo") - F.lit(1)).alias("pos"), "probe_id", F.lit("lo").alias("tag"))
-    )
-    looked = cumulative_lookup(rows.select(*keys, F.col("created_at").alias("pos"), "amount"), asks, keys)
-    hi = F.col("tag") == F.lit("hi")
-    sign = F.when(hi, F.lit(1)).otherwise(F.lit(-1))
-    totals = looked.groupBy("probe_id").agg(
-        F.sum(sign * F.col("n")).alias("_n"),
-        F.sum(F.when(hi, F.col("whole")).otherwise(-F.col("whole"))).alias("_w"),
-        F.sum(F.when(hi, F.col("fraction")).otherwise(-F.col("fraction"))).alias("_f"),
-    )
-    late = _arrived_after(probes, rows, keys)
-    return (
-        totals.join(late, "probe_id", "left")
-        .select(
-            "probe_id",
-            (F.col("_n") - F.coalesce("_ln", F.lit(0))).alias("n"),
-            (F.col("_w") - F.coalesce("_lw", F.lit(0.0))).alias("whole"),
-            (F.col("_f") - F.coalesce("_lf", F.lit(0.0))).alias("fraction"),
-        )
-    )
-
-
-def _arrived_after(probes: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per probe: count and split sum of out-of-order rows in its range that arrived after it."""
-    width = F.greatest(F.col("band").cast("long"), F.lit(1).cast("long"))
-    asks = probes.select(
-        *keys, "probe_id", "t_seq", "lo", "hi",
-        F.explode(F.sequence(F.floor(F.col("lo") / width), F.floor(F.col("hi") / width))).alias("_bucket"),
-    )
-    found = rows.where(~F.col("in_order")).select(
-        *keys,
-        F.floor(F.col("created_at") / width).alias("_bucket"),
-        F.col("seq").alias("h_seq"),
-        F.col("created_at").alias("h_created_at"),
-        F.col("amount").alias("h_amount"),
-    )
-    return (
-        asks.join(found, on=[*keys, "_bucket"])
-        .where(
-            (F.col("h_seq") > F.col("t_seq"))
-            & (F.col("h_created_at") >= F.col("lo"))
-            & (F.col("h_created_at") <= F.col("hi"))
-        )
-        .groupBy("probe_id")
-        .agg(
-            F.count(F.lit(1)).alias("_ln"),
-            F.sum(amount_whole(F.col("h_amount"))).alias("_lw"),
-            F.sum(amount_fraction(F.col("h_amount"))).alias("_lf"),
-        )
-    )
-
+def trailing_count_sum(
+    rows: DataFrame,
+    windows: dict[str, int],
+    keys: list[str] | None = None,
+    hot_bucket_rows: int = HOT_BUCKET_ROWS,
+) -> DataFrame:
+    """Exact count and sum of each row's trailing windows, for several lengths at once.
 
-def extremes_in_ranges(rows: DataFrame, probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """probe_id, max, min and first event time of arrived rows in each probe's range.
+    ``rows`` has seq, the key columns, created_at and amount.  ``windows`` maps
+    a tag to the window length in seconds.  The window of row ``t`` holds rows
+    of its key with ``seq <= t.seq`` and ``created_at`` in
+    ``[t.created_at - length, t.created_at]``.
 
-    Null when the range holds no arrived row.
+    Result: seq plus ``n_<tag>`` and ``sum_<tag>`` per window.  Busy keys read
+    running totals of event-time blocks, the others pair rows within the longest window.
     """
     keys = keys or KEY
-    blocks = _block_extremes(rows, probes, keys)
-    trusted = F.col("in_order") | (
-        (-F.col("_mx.s") <= F.col("t_seq")) & (F.col("_mn.s") <= F.col("t_seq")) & (F.col("_first.s") <= F.col("t_seq"))
-    )
-    ok = blocks.where(trusted).select(
-        "probe_id", F.col("_mx.v").alias("max"), F.col("_mn.v").alias("min"), F.col("_first.v").alias("first")
-    )
-    doubtful = blocks.where(~trusted).select("probe_id")
-    recheck = band_pairs(
-        probes.join(doubtful, "probe_id", "left_semi"), rows.where(~F.col("in_order")), keys
-    ).groupBy("probe_id").agg(
-        F.max(widen(F.col("h_amount"))).alias("max"),
-        F.min(widen(F.col("h_amount"))).alias("min"),
-        F.min("h_created_at").alias("first"),
-    )
-    return ok.unionByName(recheck).groupBy("probe_id").agg(
-        F.max("max").alias("max"), F.min("min").alias("min"), F.min("first").alias("first")
-    )
+    longest = max(1, *windows.values())
+    base = materialize(rows.select("seq", *keys, "created_at", "amount")).withColumn("band", F.lit(longest))
+    hot, count = hot_keys(base, hot_bucket_rows, keys)
+
+    def probes(of: DataFrame, length: int, probe_id: Column) -> DataFrame:
+        return of.select(
+            *keys, probe_id.alias("probe_id"), F.col("seq").alias("t_seq"), "band",
+            (F.col("created_at") - F.lit(length)).alias("lo"), F.col("created_at").alias("hi"),
+        )
+
+    quiet = base.join(hot, keys, "left_anti") if count else base
+    sums = []
+    for tag, length in windows.items():
+        inside = F.col("h_created_at") >= F.col("hi") - F.lit(length)
+        sums += [
+            F.count(F.when(inside, F.lit(1))).alias(f"n_{tag}"),
+            (
+                F.sum(F.when(inside, amount_whole(F.col("h_amount")))) + F.sum(F.when(inside, amount_fraction(F.col("h_amount"))))
+            ).alias(f"sum_{tag}"),
+        ]
+    paired = band_pairs(probes(quiet, longest, F.col("seq")), quiet, keys).groupBy(F.col("probe_id").alias("seq")).agg(*sums)
+    if not count:
+        return paired
+    busy = base.join(hot, keys, "left_semi")
+    asked = None
+    for tag, length in windows.items():
+        part = probes(busy, length, F.struct("seq", F.lit(tag).alias("tag")))
+        asked = part if asked is None else asked.unionByName(part)
+    found = arrived_in_ranges(busy, asked, keys)
+    picks = []
+    for tag in windows:
+        mine = F.col("probe_id.tag") == F.lit(tag)
+        picks += [
+            F.max(F.when(mine, F.col("n"))).alias(f"n_{tag}"),
+            F.max(F.when(mine, F.col("whole") + F.col("fraction"))).alias(f"sum_{tag}"),
+        ]
+    return paired.unionByName(found.groupBy(F.col("probe_id.seq").alias("seq")).agg(*picks))

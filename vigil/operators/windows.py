@@ -49,10 +49,16 @@ def with_band(scored: DataFrame) -> DataFrame:
     return scored.join(F.broadcast(widths), "card_type")
 
 
-def window_pairs(scored: DataFrame, probe_cols: list[str] | None = None, row_cols: list[str] | None = None) -> DataFrame:
+def window_pairs(
+    scored: DataFrame,
+    probe_cols: list[str] | None = None,
+    row_cols: list[str] | None = None,
+    wanted: DataFrame | None = None,
+) -> DataFrame:
     """Every (probe, row) pair where the row lies in the probe's trailing window.
 
     ``scored`` needs seq, user_id, card_type, created_at, amount and duration.
+    ``wanted`` (a table of seq) limits the probes; every row is a probe without it.
     Output columns: user_id, card_type, t_seq, t_created_at, t_duration,
     h_seq, h_created_at, h_amount, plus ``t_<c>`` for ``probe_cols`` and
     ``h_<c>`` for ``row_cols``.
@@ -60,7 +66,8 @@ def window_pairs(scored: DataFrame, probe_cols: list[str] | None = None, row_col
     probe_cols = probe_cols or []
     row_cols = row_cols or []
     banded = with_band(scored)
-    probes = banded.select(
+    probing = banded if wanted is None else banded.join(wanted.select("seq"), "seq", "left_semi")
+    probes = probing.select(
         *KEY,
         F.col("seq").alias("t_seq"),
         F.col("created_at").alias("t_created_at"),
@@ -169,182 +176,3 @@ def running_max(
         .withColumn(out, F.greatest("_within", "_carry"))
         .drop("_value", "_chunk", "_within", "_carry")
     )
-
-
-# Event-time chunk (one hour) that splits running sums of a hot key.
-EVENT_CHUNK_S = 3_600
-
-
-def cumulative_lookup(
-    rows: DataFrame,
-    probes: DataFrame,
-    keys: list[str] | None = None,
-    chunk_s: int = EVENT_CHUNK_S,
-) -> DataFrame:
-    """Count and exact sum of the rows at or before each probe position, per key.
-
-    ``rows`` has the key columns, ``pos`` and ``amount``; ``probes`` has the
-    key columns, ``pos``, ``probe_id`` and ``tag``.  Returns probe_id, tag,
-    n, whole and fraction (the split sum) for every probe.
-
-    Rows and probes are sorted together by position inside (key, event hour);
-    a running total inside the hour plus the total of all earlier hours of the
-    key gives the cumulative value, so no task sees more than one hour of one
-    key.  Probes at a position sort after the rows there, so ties count.
-    """
-    keys = keys or KEY
-    chunk = F.floor(F.col("pos") / F.lit(chunk_s)).alias("_chunk")
-    data = rows.select(
-        *keys,
-        "pos",
-        chunk,
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("probe_id"),
-        F.lit(None).cast("string").alias("tag"),
-        F.lit(1).cast("long").alias("_n"),
-        amount_whole(F.col("amount")).alias("_whole"),
-        amount_fraction(F.col("amount")).alias("_fraction"),
-    )
-    asks = probes.select(
-        *keys,
-        "pos",
-        chunk,
-        F.lit(1).alias("_kind"),
-        F.col("probe_id").cast("long"),
-        F.col("tag").cast("string"),
-        F.lit(0).cast("long").alias("_n"),
-        F.lit(0.0).alias("_whole"),
-        F.lit(0.0).alias("_fraction"),
-    )
-    both = data.unionByName(asks)
-    upto = Window.partitionBy(*keys, "_chunk").orderBy("pos", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    totals = both.groupBy(*keys, "_chunk").agg(
-        F.sum("_n").alias("_cn"), F.sum("_whole").alias("_cw"), F.sum("_fraction").alias("_cf")
-    )
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(
-        *keys,
-        "_chunk",
-        F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_pn"),
-        F.coalesce(F.sum("_cw").over(before), F.lit(0.0)).alias("_pw"),
-        F.coalesce(F.sum("_cf").over(before), F.lit(0.0)).alias("_pf"),
-    )
-    running = both.select(
-        *keys,
-        "_chunk",
-        "_kind",
-        "probe_id",
-        "tag",
-        F.sum("_n").over(upto).alias("_rn"),
-        F.sum("_whole").over(upto).alias("_rw"),
-        F.sum("_fraction").over(upto).alias("_rf"),
-    ).where(F.col("_kind") == 1)
-    return running.join(carried, on=[*keys, "_chunk"]).select(
-        "probe_id",
-        "tag",
-        (F.col("_rn") + F.col("_pn")).alias("n"),
-        (F.col("_rw") + F.col("_pw")).alias("whole"),
-        (F.col("_rf") + F.col("_pf")).alias("fraction"),
-    )
-
-
-def trailing_count_sum(
-    rows: DataFrame,
-    windows: dict[str, F.Column],
-    keys: list[str] | None = None,
-) -> DataFrame:
-    """Exact count and sum of each row's trailing windows, for several lengths at once.
-
-    ``rows`` has seq, the key columns, created_at and amount.  ``windows`` maps
-    a tag to the window length column (seconds; a literal or per-row data).
-    The window of row ``t`` holds rows of its key with ``seq <= t.seq`` and
-    ``created_at`` in ``[t.created_at - length, t.created_at]``.
-
-    Result: seq plus ``n_<tag>`` and ``sum_<tag>`` per window.
-
-    Plan: cumulative lookups give every row in the event-time range, whatever
-    its arrival (``cumulative_lookup``); rows of the range that arrived after
-    ``t`` are then subtracted.  Such a row arrived after an earlier row with a
-    later event time, so only out-of-order rows can be subtracted, and the
-    correction band join pairs each probe with those rows only.
-    """
-    keys = keys or KEY
-    base = rows.select("seq", *keys, "created_at", "amount", *[w.alias(f"_len_{t}") for t, w in windows.items()])
-    probes_hi = base.select(*keys, F.col("created_at").alias("pos"), F.col("seq").alias("probe_id"), F.lit("_hi").alias("tag"))
-    probes_lo = [
-        base.select(
-            *keys,
-            (F.col("created_at") - F.col(f"_len_{t}").cast("long") - 1).alias("pos"),
-            F.col("seq").alias("probe_id"),
-            F.lit(t).alias("tag"),
-        )
-        for t in windows
-    ]
-    probes = probes_hi
-    for p in probes_lo:
-        probes = probes.unionByName(p)
-    looked = cumulative_lookup(base.select(*keys, F.col("created_at").alias("pos"), "amount"), probes, keys)
-    pivot_aggs = []
-    for t in ["_hi", *windows]:
-        pick = F.col("tag") == F.lit(t)
-        pivot_aggs += [
-            F.max(F.when(pick, F.col("n"))).alias(f"_n{t}"),
-            F.max(F.when(pick, F.col("whole"))).alias(f"_w{t}"),
-            F.max(F.when(pick, F.col("fraction"))).alias(f"_f{t}"),
-        ]
-    cumulative = looked.groupBy(F.col("probe_id").alias("seq")).agg(*pivot_aggs)
-
-    # Out-of-order rows: event time at or below the latest event time seen
-    # earlier on the key.
-    ordered = running_max(base, F.col("created_at"), "_seen_before", keys=keys)
-    late_rows = ordered.where(F.col("created_at") <= F.col("_seen_before"))
-    longest = F.greatest(*[F.col(f"_len_{t}").cast("long") for t in windows], F.lit(1).cast("long"))
-    band = base.groupBy(*keys[1:]).agg(F.max(longest).alias("_band")) if len(keys) > 1 else None
-    probes_t = base
-    late_t = late_rows
-    if band is not None:
-        probes_t = probes_t.join(F.broadcast(band), keys[1:])
-        late_t = late_t.join(F.broadcast(band), keys[1:])
-    else:
-        probes_t = probes_t.withColumn("_band", longest)
-        late_t = late_t.withColumn("_band", F.lit(1))
-    probe_side = probes_t.select(
-        *keys,
-        F.col("seq").alias("t_seq"),
-        F.col("created_at").alias("t_created_at"),
-        *[F.col(f"_len_{t}").cast("long").alias(f"t_len_{t}") for t in windows],
-        F.explode(
-            F.sequence(
-                F.floor((F.col("created_at") - longest) / F.col("_band")),
-                F.floor(F.col("created_at") / F.col("_band")),
-            )
-        ).alias("_bucket"),
-    )
-    late_side = late_t.select(
-        *keys,
-        F.floor(F.col("created_at") / F.col("_band")).alias("_bucket"),
-        F.col("seq").alias("h_seq"),
-        F.col("created_at").alias("h_created_at"),
-        F.col("amount").alias("h_amount"),
-    )
-    after = probe_side.join(late_side, on=[*keys, "_bucket"]).where(
-        (F.col("h_seq") > F.col("t_seq")) & (F.col("h_created_at") <= F.col("t_created_at"))
-    )
-    corr_aggs = []
-    for t in windows:
-        inside = F.col("h_created_at") >= F.col("t_created_at") - F.col(f"t_len_{t}")
-        corr_aggs += [
-            F.count(F.when(inside, F.lit(1))).alias(f"_cn_{t}"),
-            F.sum(F.when(inside, amount_whole(F.col("h_amount")))).alias(f"_cw_{t}"),
-            F.sum(F.when(inside, amount_fraction(F.col("h_amount")))).alias(f"_cf_{t}"),
-        ]
-    correction = after.groupBy(F.col("t_seq").alias("seq")).agg(*corr_aggs)
-
-    out = cumulative.join(correction, "seq", "left")
-    cols = [F.col("seq")]
-    for t in windows:
-        n = F.col("_n_hi") - F.col(f"_n{t}") - F.coalesce(F.col(f"_cn_{t}"), F.lit(0))
-        whole = F.col("_w_hi") - F.col(f"_w{t}") - F.coalesce(F.col(f"_cw_{t}"), F.lit(0.0))
-        fraction = F.col("_f_hi") - F.col(f"_f{t}") - F.coalesce(F.col(f"_cf_{t}"), F.lit(0.0))
-        cols += [n.cast("long").alias(f"n_{t}"), (whole + fraction).alias(f"sum_{t}")]
-    return out.select(*cols)

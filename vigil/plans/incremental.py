@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.aggregates import default_registry
 from vigil.operators.admission import scored_transactions
-from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_value
-from vigil.operators.windows import window_pairs, window_stats
+from vigil.operators.alerts import alert_rows, threshold_violations
+from vigil.plans.replay import scored_window_values
 from vigil.schemas import ALERT_COLUMNS, ALERT_SCHEMA
 
 
@@ -31,12 +30,7 @@ def detect_alerts_between(
     if reach is None:
         return probes.sparkSession.createDataFrame([], ALERT_SCHEMA)
     history = txns.where((F.col("seq") < F.lit(to_seq)) & (F.col("created_at") >= F.lit(int(reach))))
-    scored = scored_transactions(history, rules)
-    pairs = window_pairs(scored, probe_cols=["rule_type"]).where(
-        (F.col("t_seq") >= F.lit(from_seq)) & (F.col("t_seq") < F.lit(to_seq))
-    )
-    stats = window_stats(scored.where(in_range), pairs=pairs)
-    values = with_agg_value(stats, default_registry())
+    values = scored_window_values(history, rules, seq_range=(from_seq, to_seq))
     return alert_rows(threshold_violations(values), now_s=now_s).select(*ALERT_COLUMNS)
 
 

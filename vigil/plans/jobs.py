@@ -16,7 +16,8 @@ from vigil.functions.scalars import evict_before_ms, timer_ms, window_start
 from vigil.operators import admission, approx, eviction, profiles, rules as rule_ops
 from vigil.operators.alerts import alert_records as shape_alert_records
 from vigil.operators.alerts import threshold_violations as violations_of
-from vigil.operators.windows import trailing_count_sum, window_pairs
+from vigil.operators.ranges import trailing_count_sum
+from vigil.operators.windows import window_pairs
 from vigil.plans import ingest, incremental, replay, reports
 from vigil.session import fresh_work_dir
 from vigil.sources import avro_codec, json_codec, topics
@@ -100,7 +101,7 @@ def trailing_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _values(spark, data_dir, all_stats=True).select(
+    return _values(spark, data_dir).select(
         "seq", F.greatest(F.col("window_max"), F.lit(0.0)).alias("trailing_max")
     )
 
@@ -110,11 +111,11 @@ def rule_selected_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_range_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _values(spark, data_dir, all_stats=True).select("seq", "window_rows", "window_first")
+    return _values(spark, data_dir).select("seq", "window_rows", "window_first")
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _values(spark, data_dir, all_stats=True).select(
+    return _values(spark, data_dir).select(
         "seq", "window_rows", "window_sum", "window_min", "window_max", "window_avg"
     )
 
@@ -123,8 +124,7 @@ def fixed_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and sums over fixed trailing windows of one hour, one day and seven days."""
     txns, _ = _logs(spark, data_dir)
     valid = admission.valid_transactions(txns)
-    windows = {"1h": F.lit(3_600), "1d": F.lit(86_400), "7d": F.lit(604_800)}
-    return trailing_count_sum(valid, windows)
+    return trailing_count_sum(valid, {"1h": 3_600, "1d": 86_400, "7d": 604_800})
 
 
 def same_second_order(spark: SparkSession, data_dir: str) -> DataFrame:

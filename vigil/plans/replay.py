@@ -8,7 +8,7 @@ streaming job's event-time timers do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.aggregates import AggregateRegistry, default_registry
@@ -16,22 +16,13 @@ from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_value
 from vigil.operators.eviction import eviction_marks, retained_in_window
 from vigil.functions.scalars import amount_fraction, amount_whole, widen
-from vigil.operators.ranges import band_pairs, count_sum_in_ranges, extremes_in_ranges, mark_out_of_order
+from vigil.operators.ranges import HOT_BUCKET_ROWS, arrived_in_ranges, band_pairs, hot_keys
 from vigil.operators.windows import KEY, window_pairs, window_stats, with_band
 from vigil.session import materialize
 from vigil.sources.tables import read_card_rules, read_card_txns
 
 RETENTION_MODES = ("full", "evict")
 
-# A key takes the linear range plan when one of its event-time buckets (one
-# longest-window length) holds more than this many admitted rows.  Below it a
-# transaction pairs with at most about twice as many window rows, which costs
-# less than the range plan's ~60 shuffled lookups per row plus its extra
-# stages; above it the pair count grows with the square of the density.
-HOT_BUCKET_ROWS = 1_024
-# Largest hot-key table sent whole to every task.
-HOT_KEY_BROADCAST_LIMIT = 200_000
-
 
 def scored_window_values(
     txns: DataFrame,
@@ -39,15 +30,15 @@ def scored_window_values(
     retention: str = "full",
     rule_mode: str = "log",
     registry: AggregateRegistry | None = None,
-    all_stats: bool = False,
     method: str = "auto",
     hot_bucket_rows: int = HOT_BUCKET_ROWS,
+    seq_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Every scored transaction with its window statistics and ``agg_value``.
 
-    Window statistics: window_rows, window_sum, window_avg, and window_max,
-    window_min, window_first (for every row with ``all_stats``, else at least
-    for rows whose rule reads them).
+    Window statistics: window_rows, window_sum, window_avg, window_max,
+    window_min, window_first.  With ``seq_range`` (first arrival, end), only
+    transactions of those arrivals are returned; all rows stay in the windows.
 
     ``method="ranges"`` is the linear plan of ``vigil.operators.ranges``;
     ``"pairs"`` pairs every transaction with its window rows (band join),
@@ -62,41 +53,31 @@ def scored_window_values(
     registry = registry or default_registry()
     scored = materialize(scored_transactions(txns, rules, rule_mode=rule_mode))
     if method == "pairs":
-        return with_agg_value(_pair_window_stats(scored, retention, registry), registry)
+        return with_agg_value(_pair_window_stats(scored, retention, registry, seq_range), registry)
     if method == "ranges":
-        return with_agg_value(range_window_stats(scored, retention, registry, all_stats), registry)
+        return with_agg_value(range_window_stats(scored, retention, registry, seq_range), registry)
     if method != "auto":
         raise ValueError(f"unknown method {method!r}")
-    hot, count = hot_keys_of(scored, hot_bucket_rows)
+    hot, count = hot_keys(with_band(scored), hot_bucket_rows)
     if count == 0:
-        return with_agg_value(_pair_window_stats(scored, retention, registry), registry)
+        return with_agg_value(_pair_window_stats(scored, retention, registry, seq_range), registry)
     hot_rows = scored.join(hot, KEY, "left_semi")
     cold_rows = scored.join(hot, KEY, "left_anti")
-    stats = _pair_window_stats(cold_rows, retention, registry).unionByName(
-        range_window_stats(hot_rows, retention, registry, all_stats), allowMissingColumns=True
+    stats = _pair_window_stats(cold_rows, retention, registry, seq_range).unionByName(
+        range_window_stats(hot_rows, retention, registry, seq_range), allowMissingColumns=True
     )
     return with_agg_value(stats, registry)
 
 
-def hot_keys_of(scored: DataFrame, max_bucket_rows: int) -> tuple[DataFrame, int]:
-    """(user_id, card_type) keys with more than ``max_bucket_rows`` rows in one band bucket.
-
-    At most ``rows / max_bucket_rows`` keys qualify; the table is broadcast
-    only after a count proves it small, otherwise it is joined by shuffle.
-    Returns the table and its row count (capped just above the broadcast
-    limit).
-    """
-    per_bucket = (
-        with_band(scored)
-        .groupBy(*KEY, F.floor(F.col("created_at") / F.col("band")).alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    hot = materialize(per_bucket.where(F.col("_rows") > max_bucket_rows).select(*KEY).distinct())
-    count = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count()
-    return (F.broadcast(hot) if count <= HOT_KEY_BROADCAST_LIMIT else hot), count
+def _arrived_in(seq: str, seq_range: tuple[int, int] | None) -> Column:
+    if seq_range is None:
+        return F.lit(True)
+    return (F.col(seq) >= F.lit(seq_range[0])) & (F.col(seq) < F.lit(seq_range[1]))
 
 
-def _pair_window_stats(scored: DataFrame, retention: str, registry: AggregateRegistry) -> DataFrame:
+def _pair_window_stats(
+    scored: DataFrame, retention: str, registry: AggregateRegistry, seq_range: tuple[int, int] | None
+) -> DataFrame:
     if retention == "evict":
         marked = eviction_marks(scored)
         pairs = window_pairs(
@@ -106,12 +87,13 @@ def _pair_window_stats(scored: DataFrame, retention: str, registry: AggregateReg
         ).where(retained_in_window())
     else:
         pairs = window_pairs(scored, probe_cols=["rule_type"])
+    pairs = pairs.where(_arrived_in("t_seq", seq_range))
     extra = registry.row_aggregates(pairs["t_rule_type"], pairs["h_amount"])
-    return window_stats(scored, pairs=pairs, extra_aggs=extra)
+    return window_stats(scored.where(_arrived_in("seq", seq_range)), pairs=pairs, extra_aggs=extra)
 
 
 def range_window_stats(
-    scored: DataFrame, retention: str, registry: AggregateRegistry, all_stats: bool = False
+    scored: DataFrame, retention: str, registry: AggregateRegistry, seq_range: tuple[int, int] | None = None
 ) -> DataFrame:
     """Window statistics of every scored transaction through the linear range plan.
 
@@ -121,18 +103,16 @@ def range_window_stats(
     arrivals; the rare late rows are paired explicitly and kept while the
     probe arrives no later than their expiry.
     """
-    banded = mark_out_of_order(with_band(scored))
+    banded = with_band(scored)
     start = F.col("created_at") - F.col("duration").cast("long")
     if retention == "evict":
-        banded = eviction_marks(banded)
-    banded = materialize(banded)
-    if retention == "evict":
+        banded = materialize(eviction_marks(banded))
         rows = banded.where(~F.col("late"))
         lo = F.greatest(start, F.coalesce(F.col("cut_before"), start))
     else:
         rows = banded
         lo = start
-    probes = banded.select(
+    probes = banded.where(_arrived_in("seq", seq_range)).select(
         *KEY,
         F.col("seq").alias("probe_id"),
         F.col("seq").alias("t_seq"),
@@ -142,15 +122,11 @@ def range_window_stats(
         "rule_type",
         start.alias("_full_lo"),
     )
-    nonempty = probes.withColumn("hi", F.greatest(F.col("hi"), F.col("lo") - F.lit(1)))
-    counts = count_sum_in_ranges(rows, nonempty)
-    wanted = probes if all_stats else probes.where(F.col("rule_type").isin(registry.extreme_types()))
-    extremes = extremes_in_ranges(rows, wanted)
-    stats = counts.join(extremes, "probe_id", "left")
+    stats = arrived_in_ranges(rows, probes)
     if retention == "evict":
         full_range = probes.withColumn("lo", F.col("_full_lo"))
         stats = _add_late_rows(stats, full_range, banded.where(F.col("late")))
-    out = scored.join(
+    out = scored.where(_arrived_in("seq", seq_range)).join(
         stats.select(
             F.col("probe_id").alias("seq"),
             F.col("n").cast("long").alias("window_rows"),
@@ -178,11 +154,12 @@ def _add_late_rows(stats: DataFrame, probes: DataFrame, late_rows: DataFrame) ->
         F.min(widen(F.col("h_amount"))).alias("_lmin"),
         F.min("h_created_at").alias("_lfirst"),
     )
-    return stats.join(late, "probe_id", "left").select(
+    # A late transaction's own narrowed range is empty, so it may have late rows only.
+    return stats.join(late, "probe_id", "full_outer").select(
         "probe_id",
-        (F.col("n") + F.coalesce("_ln", F.lit(0))).alias("n"),
-        (F.col("whole") + F.coalesce("_lw", F.lit(0.0))).alias("whole"),
-        (F.col("fraction") + F.coalesce("_lf", F.lit(0.0))).alias("fraction"),
+        (F.coalesce("n", F.lit(0)) + F.coalesce("_ln", F.lit(0))).alias("n"),
+        (F.coalesce("whole", F.lit(0.0)) + F.coalesce("_lw", F.lit(0.0))).alias("whole"),
+        (F.coalesce("fraction", F.lit(0.0)) + F.coalesce("_lf", F.lit(0.0))).alias("fraction"),
         F.greatest("max", "_lmax").alias("max"),
         F.least("min", "_lmin").alias("min"),
         F.least("first", "_lfirst").alias("first"),

@@ -159,10 +159,9 @@ def limit_calibration(txns: DataFrame, rules: DataFrame, target_share: float = 0
 def alert_window_contents(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Each alert with every row of its window (its own row included)."""
     values = scored_window_values(txns, rules)
-    alerting = threshold_violations(values).select(F.col("seq").alias("t_seq"))
-    scored = scored_transactions(txns, rules)
-    pairs = window_pairs(scored, row_cols=["id"])
-    return pairs.join(alerting, "t_seq", "left_semi").select(
+    alerting = threshold_violations(values).select("seq")
+    pairs = window_pairs(scored_transactions(txns, rules), row_cols=["id"], wanted=alerting)
+    return pairs.select(
         F.col("t_seq").alias("alert_seq"),
         F.col("h_seq").alias("row_seq"),
         F.col("h_id").alias("id"),
