@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -360,12 +361,33 @@ def start_txn_ingest_stream(
     return _trigger(records.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint), available_now).start()
 
 
+def _has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    try:
+        spark.read.text(f"{checkpoint}/metadata")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def _skip_present_files(records: DataFrame, checkpoint: str) -> None:
+    """Mark the files that a folder topic already holds as read, in one micro-batch that reads none of them."""
+    _trigger(records.writeStream.foreachBatch(lambda batch, batch_id: None).option("checkpointLocation", checkpoint), True).start().awaitTermination()
+
+
 def start_record_capture_stream(
     spark: SparkSession, location: str, table_path: str, checkpoint: str,
     fmt: str = "files", starting_offsets: str = TXN_STARTING_OFFSETS, available_now: bool = False,
     max_files_per_trigger: int | None = 1, topic: str | None = None,
 ) -> StreamingQuery:
-    """Land the raw records of a topic unchanged (one row per record) in a table."""
+    """Land the raw records of a topic unchanged (one row per record) in a table.
+
+    Without a checkpoint, ``starting_offsets="latest"`` leaves out what the
+    topic already holds, on a broker and on a folder alike.
+    """
+    if fmt == "files" and starting_offsets == "latest" and not _has_checkpoint(spark, checkpoint):
+        _skip_present_files(topic_stream(spark, location), checkpoint)
     records = topic_stream(spark, location, fmt=fmt, topic=topic, starting_offsets=starting_offsets, max_files_per_trigger=max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:

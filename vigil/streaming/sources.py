@@ -34,8 +34,8 @@ def topic_stream(
     topic; msg_seq is the broker's record time in microseconds, and writer
     versions come from a ``writer_version`` header.  ``fmt="files"``:
     ``location`` is a folder receiving Parquet files of topic records; a file
-    is read once, in arrival order, and a query started on a folder reads the
-    files published after it.
+    is read once, in arrival order, beginning with those already there
+    (``starting_offsets`` is for brokers).
     """
     if fmt == "files":
         schema = VERSIONED_TOPIC_RECORD_SCHEMA if versioned else TOPIC_RECORD_SCHEMA
