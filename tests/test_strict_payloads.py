@@ -32,12 +32,14 @@ def test_only_single_strict_objects_are_decoded(spark):
     assert {r.reason for r in rejected.collect()} == {"malformed"}
 
 
-def test_watermark_sees_rejected_records(spark, tmp_path):
+@pytest.mark.parametrize("codec", ["json", "avro"])
+def test_watermark_sees_rejected_records(spark, tmp_path, codec):
+    # The Avro decoder accepts none of these texts.
     records(spark, [PAYLOAD, *BROKEN]).coalesce(1).write.parquet(str(tmp_path / "topic"))
     stream = spark.readStream.schema(TOPIC_RECORD_SCHEMA).parquet(str(tmp_path / "topic"))
     rules = spark.createDataFrame([(0, "SUM", 1.0, 100, "GOLD")], "seq long, type string, amount float, duration int, card_type string")
     query = (
-        scored_stream(stream, fixed_rules=rules).writeStream.format("memory").queryName("watermarked")
+        scored_stream(stream, codec=codec, fixed_rules=rules).writeStream.format("memory").queryName(f"watermarked_{codec}")
         .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.scalars import amount_fraction, amount_whole, arrival_second, widen
 from vigil.operators.admission import valid_transactions
-from vigil.operators.rules import attach_rule_asof
+from vigil.operators.rules import first_rules
 from vigil.operators.windows import KEY, running_max
 
 
@@ -103,10 +103,14 @@ def arrival_disorder_profile(txns: DataFrame) -> DataFrame:
 
 
 def unruled_card_activity(txns: DataFrame, rules: DataFrame) -> DataFrame:
-    """Valid traffic dropped because its exact card type text had no rule at arrival."""
-    valid = valid_transactions(txns)
-    ruled = attach_rule_asof(valid.select("seq", "card_type"), rules).select("seq")
-    dropped = valid.join(ruled, "seq", "left_anti")
+    """Valid traffic dropped because its exact card type text had no rule at arrival.
+
+    A rule, once valid, is only ever replaced, so traffic is dropped until the card type's first valid rule.
+    """
+    first = first_rules(rules)
+    dropped = valid_transactions(txns).join(first, "card_type", "left").where(
+        F.col("first_rule").isNull() | (F.col("seq") < F.col("first_rule"))
+    )
     return dropped.groupBy("card_type").agg(
         F.count(F.lit(1)).alias("dropped"),
         F.count_distinct("user_id").alias("users"),

@@ -93,6 +93,11 @@ def rule_broadcast_join(txns: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def first_rules(rules: DataFrame) -> DataFrame:
+    """card_type and the seq of its first valid rule."""
+    return _maybe_broadcast(valid_rules(rules).groupBy("card_type").agg(F.min("seq").alias("first_rule")))
+
+
 def attach_rule_asof(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Give each transaction the valid rule of its card type with greatest seq <= its seq.
 

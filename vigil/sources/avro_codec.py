@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from vigil.sources.json_codec import dedupe_records
+from vigil.sources.json_codec import accepted_only, dedupe_records
 
 # Rule type a version-1 record (written without a type) reads as.
 DEFAULT_RULE_TYPE = "AVG"
@@ -205,15 +205,15 @@ def _encode_alert_udf(user_id: pd.Series, card_type: pd.Series, window_type: pd.
 def read_txn_avro(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed transactions and rejected records from Avro transaction records."""
     source = dedupe_records(records) if dedupe else records
-    decoded = source.withColumn("_rec", _decode_txn_udf(F.col("value")))
+    decoded = source.withColumn("_rec", _decode_txn_udf(F.col("value"))).withColumn("reason", F.col("_rec.reason"))
     position = [] if dedupe else ["topic_partition", "topic_offset"]
-    accepted = decoded.where(F.col("_rec.reason").isNull()).select(
+    accepted = accepted_only(decoded).select(
         F.col("msg_seq").alias("seq"),
         *[F.col(f"_rec.{c}").alias(c) for c in ["id", "user_id", "receiver", "amount", "created_at", "card_type"]],
         *position,
     )
-    rejected = decoded.where(F.col("_rec.reason").isNotNull()).select(
-        F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", F.col("_rec.reason").alias("reason")
+    rejected = decoded.where(F.col("reason").isNotNull()).select(
+        F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", "reason"
     )
     return accepted, rejected
 
@@ -221,15 +221,15 @@ def read_txn_avro(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, D
 def read_rule_avro(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed rule changes and rejected records from versioned Avro rule records."""
     source = dedupe_records(records) if dedupe else records
-    decoded = source.withColumn("_rec", _decode_rule_udf(F.col("value"), F.col("writer_version")))
+    decoded = source.withColumn("_rec", _decode_rule_udf(F.col("value"), F.col("writer_version"))).withColumn("reason", F.col("_rec.reason"))
     position = [] if dedupe else ["topic_partition", "topic_offset"]
-    accepted = decoded.where(F.col("_rec.reason").isNull()).select(
+    accepted = accepted_only(decoded).select(
         F.col("msg_seq").alias("seq"),
         *[F.col(f"_rec.{c}").alias(c) for c in ["type", "amount", "duration", "card_type"]],
         *position,
     )
-    rejected = decoded.where(F.col("_rec.reason").isNotNull()).select(
-        F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", F.col("_rec.reason").alias("reason")
+    rejected = decoded.where(F.col("reason").isNotNull()).select(
+        F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", "reason"
     )
     return accepted, rejected
 
