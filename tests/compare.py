@@ -15,6 +15,7 @@ TABLES = [
     "rule_messages",
     "txn_avro_messages",
     "rule_avro_messages",
+    "rule_lifecycle",
 ]
 
 

@@ -60,6 +60,62 @@ def rule_versions(rules: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_versions(changes: DataFrame) -> DataFrame:
+    """Validity intervals under a log in which rules are also withdrawn (``REMOVE``) or expire.
+
+    A rule ends at the next valid change of its card type or when it expires,
+    whichever comes first, so no earlier rule comes back.  Rules that had expired
+    before they arrived get an empty interval.  Other actions change nothing.
+    """
+    removal = F.coalesce((F.col("action") == "REMOVE") & F.col("card_type").isNotNull(), F.lit(False))
+    setting = F.coalesce((F.col("action") == "SET") & is_valid_rule(), F.lit(False))
+    next_change = F.lead("seq").over(Window.partitionBy("card_type").orderBy("seq"))
+    latest_second = (1 << 63) // 1_000_000 - 1
+    expiry = F.least(F.greatest("expires_at", F.lit(0)), F.lit(latest_second)) * F.lit(1_000_000)
+    # least and greatest skip nulls, so a rule without an expiry needs its own case.
+    ends = F.least(next_change, F.when(F.col("expires_at").isNotNull(), expiry))
+    return (
+        changes.where(removal | setting)
+        .select("action", F.col("seq").alias("valid_from"), ends.alias("valid_to"), "card_type", "type", "amount", "duration")
+        .where(F.col("action") == "SET")
+        .drop("action")
+    )
+
+
+def broker_versions(rules: DataFrame) -> DataFrame:
+    """Validity intervals in broker time (``record_ts``) of decoded rule records.
+
+    At any time the record with the greatest seq so far applies.  Broker times
+    may tie or run backwards, so a record that an earlier time outranks never applies.
+    """
+    by_time = rules.groupBy("card_type", "record_ts").agg(F.max_by(F.struct("seq", "type", "amount", "duration"), "seq").alias("r"))
+    in_time = Window.partitionBy("card_type").orderBy("record_ts")
+    best = F.max("r.seq").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    ruling = by_time.withColumn("_best", best).where(F.col("_best").isNull() | (F.col("r.seq") > F.col("_best")))
+    return ruling.select(
+        F.col("record_ts").alias("valid_from"), F.lead("record_ts").over(in_time).alias("valid_to"),
+        "card_type", "r.type", "r.amount", "r.duration",
+    )
+
+
+def rule_changes(rules: DataFrame) -> DataFrame:
+    """Valid rules that differ from the previous one of their card type: card_type and seq."""
+    before = Window.partitionBy("card_type").orderBy("seq")
+    terms = F.struct("type", "amount", "duration")
+    return _maybe_broadcast(
+        valid_rules(rules)
+        .select("card_type", "seq", terms.alias("terms"), F.lag(terms).over(before).alias("previous"))
+        .where(F.col("previous").isNotNull() & ~F.col("terms").eqNullSafe(F.col("previous")))
+        .select("card_type", "seq")
+    )
+
+
+def first_equal_rules(rules: DataFrame) -> DataFrame:
+    """rule_seq of every valid rule and ``terms``, the seq of the first rule of its card type with the same terms."""
+    same = Window.partitionBy("card_type", "type", "amount", "duration")
+    return _maybe_broadcast(valid_rules(rules).select(F.col("seq").alias("rule_seq"), F.min("seq").over(same).alias("terms")))
+
+
 def latest_rules(rules: DataFrame) -> DataFrame:
     """The newest valid rule per card type, whatever its aggregate type."""
     newest = F.max_by(F.struct("seq", "type", "amount", "duration"), "seq")
@@ -101,11 +157,19 @@ def first_rules(rules: DataFrame) -> DataFrame:
 def attach_rule_asof(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Give each transaction the valid rule of its card type with greatest seq <= its seq.
 
-    An equi-join on card_type plus the version interval; transactions without
-    a rule are dropped.  Rule columns: rule_seq, rule_type, rule_amount
-    (double), duration.
+    Transactions without a rule are dropped.  Rule columns: rule_seq, rule_type,
+    rule_amount (double), duration.
+    """
+    return attach_versions(txns, rule_versions(rules))
+
+
+def attach_versions(txns: DataFrame, versions: DataFrame, at: str = "seq") -> DataFrame:
+    """Give each transaction the version of its card type whose ``[valid_from, valid_to)`` holds its ``at``.
+
+    An equi-join on card_type plus the interval; transactions outside all
+    versions are dropped.
     """
-    versions = rule_versions(rules).select(
+    versions = versions.select(
         F.col("card_type").alias("_rule_card"),
         F.col("valid_from").alias("rule_seq"),
         F.col("valid_to").alias("_rule_to"),
@@ -116,8 +180,8 @@ def attach_rule_asof(txns: DataFrame, rules: DataFrame) -> DataFrame:
     versions = _maybe_broadcast(versions)
     cond = (
         (F.col("card_type") == F.col("_rule_card"))
-        & (F.col("seq") >= F.col("rule_seq"))
-        & (F.col("_rule_to").isNull() | (F.col("seq") < F.col("_rule_to")))
+        & (F.col(at) >= F.col("rule_seq"))
+        & (F.col("_rule_to").isNull() | (F.col(at) < F.col("_rule_to")))
     )
     return txns.join(versions, cond, "inner").drop("_rule_card", "_rule_to")
 

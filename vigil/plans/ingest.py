@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.scalars import arrival_day
-from vigil.operators.rules import merge_current_rules
-from vigil.plans.replay import detect_alerts
+from vigil.operators.admission import SCORED_COLUMNS, valid_transactions
+from vigil.operators.alerts import threshold_violations
+from vigil.operators.arrival import POSITIONS_PER_CHUNK, with_arrival_positions
+from vigil.operators.rules import attach_versions, broker_versions, merge_current_rules
+from vigil.plans.replay import detect_alerts, window_values
 from vigil.schemas import TXN_SCHEMA
 from vigil.sources.json_codec import decode_rule_json, decode_txn_json
 from vigil.sources.tables import read_card_rules, read_card_txns, read_topic_export
@@ -91,3 +94,27 @@ def replay_topic_archive(
     ).write.mode("overwrite").parquet(rejects_path)
     detect_alerts(txns, rules, now_s=now_s).write.mode("overwrite").parquet(alerts_path)
     return spark.read.parquet(alerts_path)
+
+
+def replay_broker_export(
+    records: DataFrame, rule_records: DataFrame, alerts_path: str, rejects_path: str
+) -> DataFrame:
+    """Replay the rules over a transaction topic whose records have broker times only.
+
+    Transactions arrive by broker time, then partition, offset and record_id.
+    Each takes the newest rule whose broker time is not above its own. Rejected
+    payloads of both topics are quarantined with their reason (``seq`` is the record_id
+    for transactions); the alerts are written as a table keyed by record_id.
+    """
+    order = ["record_ts", "topic_partition", "topic_offset", "record_id"]
+    txns, txn_rejects = decode_txn_json(records.withColumn("msg_seq", F.col("record_id")), dedupe=False, keep=["record_ts", "record_id"])
+    rules, rule_rejects = decode_rule_json(rule_records, keep=["record_ts"])
+    txn_rejects.withColumn("topic", F.lit("transactions")).unionByName(
+        rule_rejects.withColumn("topic", F.lit("rules"))
+    ).write.mode("overwrite").parquet(rejects_path)
+    placed = with_arrival_positions(txns.drop("seq"), order)
+    scored = attach_versions(valid_transactions(placed), broker_versions(rules), at="record_ts").select("record_id", *SCORED_COLUMNS)
+    violations = threshold_violations(window_values(scored, chunk=POSITIONS_PER_CHUNK))
+    alerts = violations.select("record_id", "id", "user_id", "card_type", F.col("rule_type").alias("window_type"), "agg_value", "rule_amount")
+    alerts.write.mode("overwrite").parquet(alerts_path)
+    return records.sparkSession.read.schema(alerts.schema).parquet(alerts_path)

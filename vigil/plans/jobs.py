@@ -19,9 +19,17 @@ from vigil.operators.alerts import threshold_violations as violations_of
 from vigil.operators.ranges import trailing_count_sum
 from vigil.operators.windows import window_pairs
 from vigil.plans import ingest, incremental, replay, reports
-from vigil.session import fresh_work_dir
+from vigil.session import fresh_work_dir, save_table
 from vigil.sources import avro_codec, json_codec, topics
-from vigil.sources.tables import logs_from_dir, read_card_rules, read_card_txns, read_topic_export, table_path
+from vigil.sources.tables import (
+    logs_from_dir,
+    read_broker_export,
+    read_card_rules,
+    read_card_txns,
+    read_rule_lifecycle,
+    read_topic_export,
+    table_path,
+)
 
 
 def _logs(spark: SparkSession, data_dir: str):
@@ -285,6 +293,23 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.alert_cases(txns, rules)
 
 
+def rule_removal_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of the replay under the rule log with removals and expiries, written as a table."""
+    txns = read_card_txns(spark, table_path(data_dir, "card_txns"))
+    changes = read_rule_lifecycle(spark, table_path(data_dir, "rule_lifecycle"))
+    return save_table(reports.rule_removal_replay(txns, changes), "rule_removal_replay")
+
+
+def rule_change_window_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, rules = _logs(spark, data_dir)
+    return reports.rule_change_window_overlap(txns, rules)
+
+
+def alerted_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, rules = _logs(spark, data_dir)
+    return reports.alerted_account_rings(txns, rules)
+
+
 # Profiles of the transaction log ------------------------------------------
 
 
@@ -411,6 +436,14 @@ def replay_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_broker_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = fresh_work_dir(spark, "replay_broker_export")
+    return ingest.replay_broker_export(
+        read_broker_export(spark, table_path(data_dir, "txn_broker_export")), _export(spark, data_dir, "rule_messages"),
+        f"{out}/alerts", f"{out}/rejects",
+    )
+
+
 def detect_alerts_incremental(spark: SparkSession, data_dir: str, intervals: int = 3) -> DataFrame:
     """Score the log in consecutive arrival intervals appended to one table.
 

@@ -325,6 +325,51 @@ RULE_CHANGE_IMPACT_SQL = (
     "       coalesce(a.card_type, b.card_type) AS card_type, a.seq IS NOT NULL AS in_log, b.seq IS NOT NULL AS in_current\n"
     "FROM a FULL OUTER JOIN b ON a.seq = b.seq WHERE a.seq IS NULL OR b.seq IS NULL"
 )
+LIFECYCLE_RULES = """
+valid_changes AS (
+  SELECT * FROM rule_lifecycle
+  WHERE card_type IS NOT NULL AND (action = 'REMOVE' OR (action = 'SET' AND amount IS NOT NULL AND isfinite(amount) AND duration >= 0))
+)"""
+SCORED_LIFECYCLE = """
+scored AS (
+  SELECT t.*, r.seq AS rule_seq, r.type AS window_type, r.amount::DOUBLE AS rule_amount, r.duration
+  FROM valid_txns t ASOF JOIN valid_changes r ON t.card_type = r.card_type AND t.seq >= r.seq
+  WHERE r.action = 'SET' AND (r.expires_at IS NULL OR r.expires_at > t.seq // 1000000)
+)"""
+RULE_REMOVAL_REPLAY_SQL = _with(LIFECYCLE_RULES, VALID_TXNS, SCORED_LIFECYCLE, PAIRS, STATS) + """
+SELECT seq, id, user_id, card_type, window_type, agg_value, rule_amount FROM vals WHERE agg_value >= rule_amount
+"""
+RULE_CHANGE_WINDOW_OVERLAP_SQL = WINDOW_VALUES + """, numbered AS (
+  SELECT *, lag(seq) OVER w AS before, lag(type) OVER w AS type0, lag(amount) OVER w AS amount0, lag(duration) OVER w AS duration0
+  FROM valid_rules WINDOW w AS (PARTITION BY card_type ORDER BY seq)
+), changed AS (
+  SELECT card_type, seq FROM numbered
+  WHERE before IS NOT NULL AND (type IS DISTINCT FROM type0 OR amount <> amount0 OR duration <> duration0)
+), met AS (
+  SELECT s.seq, count(*) AS changes FROM scored s JOIN changed c
+    ON s.card_type = c.card_type AND c.seq <= s.seq AND c.seq // 1000000 BETWEEN s.created_at - s.duration AND s.created_at
+  GROUP BY s.seq
+)
+SELECT s.seq, s.user_id, s.card_type, s.rule_seq, m.changes, count(*) AS window_rows,
+       count(*) FILTER (WHERE h.window_type IS DISTINCT FROM s.window_type OR h.rule_amount <> s.rule_amount OR h.duration <> s.duration) AS other_rule_rows
+FROM met m JOIN scored s USING (seq) JOIN pairs p ON p.t_seq = s.seq JOIN scored h ON h.seq = p.h_seq
+GROUP BY ALL
+"""
+ALERTED_ACCOUNT_RINGS_SQL = WINDOW_VALUES.replace("WITH", "WITH RECURSIVE", 1) + """, paid AS (
+  SELECT user_id AS a, receiver AS b FROM vals WHERE agg_value >= rule_amount AND receiver IS NOT NULL
+), links AS (
+  SELECT a, b FROM paid UNION SELECT b, a FROM paid
+), reached AS (
+  SELECT a AS account, a AS other FROM links
+  UNION
+  SELECT r.account, l.b FROM reached r JOIN links l ON l.a = r.other
+), rings AS (
+  SELECT account, min(other) AS ring, count(*) AS ring_accounts FROM reached GROUP BY account
+)
+SELECT account, ring, ring_accounts,
+       (SELECT count(*) FROM paid WHERE a = account) AS alerts_paid, (SELECT count(*) FROM paid WHERE b = account) AS alerts_received
+FROM rings
+"""
 ALERT_COOLDOWN_IMPACT_SQL = WINDOW_VALUES + """, gaps AS (
   SELECT card_type, seq - lag(seq) OVER (PARTITION BY user_id, card_type ORDER BY seq) AS gap
   FROM vals WHERE agg_value >= rule_amount

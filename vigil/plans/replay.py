@@ -17,7 +17,7 @@ from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_va
 from vigil.operators.eviction import eviction_marks, retained_in_window
 from vigil.functions.scalars import amount_fraction, amount_whole, widen
 from vigil.operators.ranges import HOT_BUCKET_ROWS, arrived_in_ranges, band_pairs, hot_keys
-from vigil.operators.windows import KEY, window_pairs, window_stats, with_band
+from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY, window_pairs, window_stats, with_band
 from vigil.session import materialize
 from vigil.sources.tables import read_card_rules, read_card_txns
 
@@ -33,9 +33,27 @@ def scored_window_values(
     method: str = "auto",
     hot_bucket_rows: int = HOT_BUCKET_ROWS,
     seq_range: tuple[int, int] | None = None,
+) -> DataFrame:
+    """``window_values`` of the transactions that have a rule in the rule log."""
+    scored = scored_transactions(txns, rules, rule_mode=rule_mode)
+    return window_values(scored, retention, registry, method, hot_bucket_rows, seq_range)
+
+
+def window_values(
+    scored: DataFrame,
+    retention: str = "full",
+    registry: AggregateRegistry | None = None,
+    method: str = "auto",
+    hot_bucket_rows: int = HOT_BUCKET_ROWS,
+    seq_range: tuple[int, int] | None = None,
+    chunk: int = ARRIVAL_CHUNK_US,
 ) -> DataFrame:
     """Every scored transaction with its window statistics and ``agg_value``.
 
+    ``scored`` holds the transactions with their rule attached; columns beyond
+    those of ``scored_transactions`` pass through.  ``chunk`` is the length of
+    seq by which busy keys are split.
+
     Window statistics: window_rows, window_sum, window_avg, window_max,
     window_min, window_first.  With ``seq_range`` (first arrival, end), only
     transactions of those arrivals are returned; all rows stay in the windows.
@@ -51,11 +69,11 @@ def scored_window_values(
     if retention not in RETENTION_MODES:
         raise ValueError(f"retention must be one of {RETENTION_MODES}")
     registry = registry or default_registry()
-    scored = materialize(scored_transactions(txns, rules, rule_mode=rule_mode))
+    scored = materialize(scored)
     if method == "pairs":
         return with_agg_value(_pair_window_stats(scored, retention, registry, seq_range), registry)
     if method == "ranges":
-        return with_agg_value(range_window_stats(scored, retention, registry, seq_range), registry)
+        return with_agg_value(range_window_stats(scored, retention, registry, seq_range, chunk), registry)
     if method != "auto":
         raise ValueError(f"unknown method {method!r}")
     hot, count = hot_keys(with_band(scored), hot_bucket_rows)
@@ -64,7 +82,7 @@ def scored_window_values(
     hot_rows = scored.join(hot, KEY, "left_semi")
     cold_rows = scored.join(hot, KEY, "left_anti")
     stats = _pair_window_stats(cold_rows, retention, registry, seq_range).unionByName(
-        range_window_stats(hot_rows, retention, registry, seq_range), allowMissingColumns=True
+        range_window_stats(hot_rows, retention, registry, seq_range, chunk), allowMissingColumns=True
     )
     return with_agg_value(stats, registry)
 
@@ -93,7 +111,11 @@ def _pair_window_stats(
 
 
 def range_window_stats(
-    scored: DataFrame, retention: str, registry: AggregateRegistry, seq_range: tuple[int, int] | None = None
+    scored: DataFrame,
+    retention: str,
+    registry: AggregateRegistry,
+    seq_range: tuple[int, int] | None = None,
+    chunk: int = ARRIVAL_CHUNK_US,
 ) -> DataFrame:
     """Window statistics of every scored transaction through the linear range plan.
 
@@ -122,7 +144,7 @@ def range_window_stats(
         "rule_type",
         start.alias("_full_lo"),
     )
-    stats = arrived_in_ranges(rows, probes)
+    stats = arrived_in_ranges(rows, probes, chunk_us=chunk)
     if retention == "evict":
         full_range = probes.withColumn("lo", F.col("_full_lo"))
         stats = _add_late_rows(stats, full_range, banded.where(F.col("late")))

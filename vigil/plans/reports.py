@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from vigil.functions.aggregates import extended_registry
 from vigil.functions.scalars import arrival_day, widen
-from vigil.operators.admission import scored_transactions
+from vigil.operators.admission import SCORED_COLUMNS, scored_transactions, valid_transactions
 from vigil.operators.alerts import threshold_violations
+from vigil.operators.components import components
 from vigil.operators.profiles import exact_sum, ranked_top
-from vigil.operators.rules import latest_rules, valid_rules
+from vigil.operators.rules import attach_versions, first_equal_rules, latest_rules, lifecycle_versions, rule_changes, valid_rules
 from vigil.operators.windows import running_max, window_pairs
-from vigil.plans.replay import detect_alerts, scored_window_values
-from vigil.session import materialize
+from vigil.plans.replay import detect_alerts, scored_window_values, window_values
+from vigil.session import materialize, save_table
 
 SWEEP_MULTIPLIERS = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
 # Cool-down periods (seconds of arrival time) weighed by alert_cooldown_impact.
@@ -305,3 +306,62 @@ def alert_cases(txns: DataFrame, rules: DataFrame, gap_us: int = 3_600_000_000)
         F.count_distinct("card_type").alias("card_types"),
         exact_sum(F.col("amount")).alias("total_amount"),
     )
+
+
+def rule_removal_replay(txns: DataFrame, changes: DataFrame) -> DataFrame:
+    """Alerts of the transaction log under a rule log in which rules are also withdrawn or expire.
+
+    A transaction that arrives while its card type has no rule is neither scored nor
+    counted later; one admitted before a removal still counts under later rules.
+    """
+    scored = attach_versions(valid_transactions(txns), lifecycle_versions(changes)).select(*SCORED_COLUMNS)
+    return threshold_violations(window_values(scored)).select(
+        "seq", "id", "user_id", "card_type", F.col("rule_type").alias("window_type"), "agg_value", "rule_amount"
+    )
+
+
+def rule_change_window_overlap(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Transactions whose card type's rule changed inside their own window, with the window rows scored under other terms.
+
+    A window's rows under equal terms are counted like any window, with the
+    terms in place of the card type, so that a busy key costs no pairs here either.
+    """
+    scored = materialize(scored_transactions(txns, rules).join(first_equal_rules(rules), "rule_seq"))
+    changed = rule_changes(rules).select(F.col("card_type").alias("_card"), F.col("seq").alias("_changed"))
+    second = F.floor(F.col("_changed") / F.lit(1_000_000))
+    met = scored.join(
+        changed,
+        (F.col("card_type") == F.col("_card")) & (F.col("_changed") <= F.col("seq"))
+        & (second >= F.col("created_at") - F.col("duration")) & (second <= F.col("created_at")),
+    )
+    changes = materialize(met.groupBy("seq").agg(F.count(F.lit(1)).alias("changes")))
+    every = window_values(scored).select("seq", "user_id", "card_type", "rule_seq", "window_rows")
+    equal = window_values(scored.withColumn("card_type", F.col("terms"))).select("seq", F.col("window_rows").alias("_equal"))
+    return every.join(changes, "seq").join(equal, "seq").select(
+        "seq", "user_id", "card_type", "rule_seq", "changes", "window_rows", (F.col("window_rows") - F.col("_equal")).alias("other_rule_rows")
+    )
+
+
+def alerted_account_rings(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Accounts that alerting payments connect, directly or through others, with the size of their ring.
+
+    Alerts without a receiver are left out. Every account is named by the
+    smallest account of its ring.
+    """
+    values = window_values(scored_transactions(txns, rules, extra_columns=["receiver"]))
+    payments = threshold_violations(values).where(F.col("receiver").isNotNull()).groupBy("user_id", "receiver").agg(F.count(F.lit(1)).alias("alerts"))
+    payments = save_table(payments, "alerted-payments")
+    none = F.lit(0).cast("long")
+    sides = payments.select(F.col("user_id").alias("account"), F.col("alerts").alias("paid"), none.alias("received")).unionByName(
+        payments.select(F.col("receiver").alias("account"), none.alias("paid"), F.col("alerts").alias("received"))
+    )
+    accounts = sides.groupBy("account").agg(F.sum("paid").alias("alerts_paid"), F.sum("received").alias("alerts_received"))
+    roots = components(payments.select(F.col("user_id").alias("a"), F.col("receiver").alias("b")))
+    placed = save_table(
+        accounts.join(roots, accounts["account"] == roots["node"], "left").select(
+            "account", F.coalesce("root", "account").alias("ring"), "alerts_paid", "alerts_received"
+        ),
+        "alerted-accounts",
+    )
+    sizes = placed.groupBy("ring").agg(F.count(F.lit(1)).alias("ring_accounts"))
+    return placed.join(sizes, "ring").select("account", "ring", "ring_accounts", "alerts_paid", "alerts_received")

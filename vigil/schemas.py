@@ -41,6 +41,30 @@ RULE_SCHEMA = StructType(
     ]
 )
 
+# Rule log in which rules are also withdrawn or expire (expires_at in epoch seconds).
+RULE_LIFECYCLE_SCHEMA = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("action", StringType()),
+        StructField("type", StringType()),
+        StructField("amount", FloatType()),
+        StructField("duration", IntegerType()),
+        StructField("card_type", StringType()),
+        StructField("expires_at", LongType()),
+    ]
+)
+
+# Transaction topic as the brokers keep it: without keys and without a common arrival time.
+BROKER_RECORD_SCHEMA = StructType(
+    [
+        StructField("record_id", LongType()),
+        StructField("topic_partition", IntegerType()),
+        StructField("topic_offset", LongType()),
+        StructField("record_ts", TimestampType()),
+        StructField("value", BinaryType()),
+    ]
+)
+
 # JSON payload of a transaction record (values as the producer sends them).
 TXN_PAYLOAD_SCHEMA = StructType(
     [

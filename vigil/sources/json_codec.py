@@ -9,6 +9,8 @@ JSON strings, which ``from_json`` would otherwise coerce.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -97,14 +99,15 @@ def _parse(records: DataFrame, schema: StructType, text_fields: list[str]) -> Da
     return parsed.withColumn("_malformed", malformed)
 
 
-def decode_txn_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def decode_txn_json(records: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed transactions and rejected records from JSON transaction records.
 
     ``records`` has the topic record columns.  Accepted rows: seq (the record's
     msg_seq), id, user_id, receiver, amount, created_at, card_type.  Rejects:
     seq, topic_partition, topic_offset, value (raw) and reason.  Accepted rows
     keep topic_partition and topic_offset when ``dedupe`` is off (streams,
-    where copies are dropped downstream without unbounded state).
+    where copies are dropped downstream without unbounded state), and the record
+    columns named in ``keep``.
     """
     parsed = _parse(dedupe_records(records) if dedupe else records, TXN_PAYLOAD_SCHEMA, ["card_type"])
     missing = _payload_field("user_id").isNull() | _payload_field("card_type").isNull() | _payload_field("amount").isNull() | _payload_field("created_at").isNull()
@@ -119,6 +122,7 @@ def decode_txn_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
         F.col("msg_seq").alias("seq"),
         *[_payload_field(c).alias(c) for c in ["id", "user_id", "receiver", "amount", "created_at", "card_type"]],
         *position,
+        *keep,
     )
     rejected = judged.where(F.col("reason").isNotNull()).select(
         F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", "reason"
@@ -126,10 +130,11 @@ def decode_txn_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame,
     return accepted, rejected
 
 
-def decode_rule_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
+def decode_rule_json(records: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed rule changes and rejected records from JSON rule records.
 
     A missing or null ``type`` is kept as null (it later means the mean).
+    Accepted rows also have the record columns named in ``keep``.
     """
     parsed = _parse(dedupe_records(records) if dedupe else records, RULE_PAYLOAD_SCHEMA, ["type", "card_type"])
     missing = _payload_field("amount").isNull() | _payload_field("duration").isNull() | _payload_field("card_type").isNull()
@@ -145,6 +150,7 @@ def decode_rule_json(records: DataFrame, dedupe: bool = True) -> tuple[DataFrame
         F.col("msg_seq").alias("seq"),
         *[_payload_field(c).alias(c) for c in ["type", "amount", "duration", "card_type"]],
         *position,
+        *keep,
     )
     rejected = judged.where(F.col("reason").isNotNull()).select(
         F.col("msg_seq").alias("seq"), "topic_partition", "topic_offset", "value", "reason"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.schemas import (
+    BROKER_RECORD_SCHEMA,
+    RULE_LIFECYCLE_SCHEMA,
     RULE_SCHEMA,
     TOPIC_RECORD_SCHEMA,
     TXN_SCHEMA,
@@ -27,6 +29,16 @@ def read_card_rules(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RULE_SCHEMA).parquet(path)
 
 
+def read_rule_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rule log with removals and expiries."""
+    return spark.read.schema(RULE_LIFECYCLE_SCHEMA).parquet(path)
+
+
+def read_broker_export(spark: SparkSession, path: str) -> DataFrame:
+    """The transaction topic as brokers keep it."""
+    return spark.read.schema(BROKER_RECORD_SCHEMA).parquet(path)
+
+
 def read_topic_export(spark: SparkSession, path: str, versioned: bool = False) -> DataFrame:
     """An exported topic: one row per delivered record, raw bytes untouched."""
     schema = VERSIONED_TOPIC_RECORD_SCHEMA if versioned else TOPIC_RECORD_SCHEMA
