@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.scalars import alert_message, arrival_day, processing_clock
+from vigil.operators.admission import valid_transactions
+from vigil.operators.rules import valid_rules
 from vigil.plans.ingest import upsert_current_rules
 from vigil.schemas import ALERT_COLUMNS
 from vigil.sources import avro_codec, json_codec
@@ -30,6 +32,19 @@ CHECKPOINT_INTERVAL = "2 seconds"
 PREVIEW_ROWS = 20
 
 
+@dataclass
+class StoredLogs:
+    """Typed logs from which a job without a checkpoint fills its history and rules.
+
+    Rows that arrived before ``live_from`` (epoch microseconds) are taken from
+    here, all others from the topics.
+    """
+
+    txns: DataFrame
+    rules: DataFrame
+    live_from: int
+
+
 def decode_records(records: DataFrame, kind: str, codec: str) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of a transaction or rule record stream.
 
@@ -51,9 +66,15 @@ def scored_stream(
     codec: str = "json",
     shards: int = DEFAULT_SHARDS,
     fixed_rules: DataFrame | None = None,
+    stored: tuple[DataFrame, DataFrame] | None = None,
+    live_from: int = 0,
 ) -> DataFrame:
     """Every scored transaction of the stream with its rule, aggregate and alert flag.
 
+    ``stored`` transactions and rules enter the state like live ones. Only
+    records that arrived at ``live_from`` or later are taken from the topics, and
+    only those transactions are returned.
+
     The transaction stream carries a zero-delay watermark on record time; it
     only tracks progress (the rule stream has none, so a quiet rule topic never
     holds it back) and never drops late rows.
@@ -62,7 +83,31 @@ def scored_stream(
     rules = None
     if rule_records is not None:
         rules, _ = decode_records(rule_records, "rule", codec)
-    return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules))
+    if stored is None:
+        return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules))
+    live = F.col("seq") >= F.lit(live_from)
+    txns = txns.where(live).unionByName(stored[0])
+    rules = stored[1] if rules is None else rules.where(live).unionByName(stored[1])
+    return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules)).where(live)
+
+
+def _stored_streams(spark: SparkSession, stored: StoredLogs, folder: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows as streams that the first micro-batch reads whole.
+
+    They are written to the job's own folder before its first start. A
+    restarted job finds them there, and its checkpoint knows that they were read.
+    """
+    # Stored rows take positions that no topic has: copies of a position count once.
+    position = {"topic_partition": F.lit(-1), "topic_offset": F.col("seq")}
+    logs = {"txns": valid_transactions(stored.txns), "rules": valid_rules(stored.rules)}
+    streams = []
+    first_start = not _has_checkpoint(spark, checkpoint)
+    for name, log in logs.items():
+        rows = log.where(F.col("seq") < F.lit(stored.live_from)).withColumns(position)
+        if first_start:
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        streams.append(spark.readStream.schema(rows.schema).parquet(f"{folder}/{name}"))
+    return streams[0], streams[1]
 
 
 def alerts_of(scored: DataFrame) -> DataFrame:
@@ -189,6 +234,10 @@ class AlertJobPaths:
     def scored(self) -> str:
         return f"{self.root}/scored"
 
+    @property
+    def stored(self) -> str:
+        return f"{self.root}/stored"
+
     @property
     def daily(self) -> str:
         return f"{self.root}/alert_days"
@@ -211,9 +260,13 @@ def start_alert_job(
     rule_topic: str = "fraud.rule",
     rule_starting_offsets: str = RULE_STARTING_OFFSETS,
     keep_scored: bool = False,
+    stored: StoredLogs | None = None,
 ) -> list[StreamingQuery]:
     """Start the alert query and the reject quarantine query.
 
+    With ``stored``, history and rules from before the live records are loaded
+    on the first start, so that no window begins empty; restarts take the same argument.
+
     ``root`` holds checkpoints and folder outputs (see ``AlertJobPaths``).
     Returns both queries; with ``available_now`` they stop once the input
     present at start is processed, and a later call with the same ``root``
@@ -231,7 +284,11 @@ def start_alert_job(
             spark, rule_location, fmt=fmt, topic=rule_topic, starting_offsets=rule_starting_offsets,
             versioned=versioned, max_files_per_trigger=max_files_per_trigger,
         )
-    scored = scored_stream(txn_records, rule_records, codec=codec, shards=shards, fixed_rules=fixed_rules)
+    scored = scored_stream(
+        txn_records, rule_records, codec=codec, shards=shards, fixed_rules=fixed_rules,
+        stored=_stored_streams(spark, stored, paths.stored, paths.checkpoint) if stored else None,
+        live_from=stored.live_from if stored else 0,
+    )
     fanout = AlertFanout(
         paths.alerts,
         paths.sink,
