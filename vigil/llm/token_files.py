@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.storage import save_table
-from vigil.session import fresh_work_dir
+from vigil.session import fresh_work_dir, save_table
 
 BLOCK_TOKENS = 1 << 20
 _SHIFTS = np.arange(0, 8, 2, dtype=np.uint8)
@@ -269,7 +268,9 @@ def write_token_files(
 
     path = path or fresh_work_dir(docs.sparkSession, "token-files")
     schema = f"part int, block int, keys array<{kind}>, lengths array<bigint>, control binary, data binary"
-    tokens.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, schema).write.option("compression", "zstd").parquet(path)
+    # The ids' hash spreads rows that repeat one key over several partitions.
+    order = ["key", F.xxhash64("ids")]
+    tokens.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(blocks, schema).write.option("compression", "zstd").parquet(path)
     return path, by_rank
 
 
@@ -297,8 +298,14 @@ def read_token_files(spark: SparkSession, path: str, by_rank: np.ndarray) -> Dat
 
     schema = f"key {kind.simpleString()}, part int, block int, inside bigint, n_tokens bigint, ids_crc32 bigint"
     sizes = table.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    earlier = Window.orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("part", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        sizes.select("part", "block", F.coalesce(F.sum("n").over(earlier_blocks), F.lit(0)).alias("in_part"))
+        .join(parts.select("part", F.coalesce(F.sum("n").over(earlier_parts), F.lit(0)).alias("before_part")), "part")
+        .select("part", "block", (F.col("before_part") + F.col("in_part")).alias("before"))
+    )
     return (
         table.select("part", "block", "keys", "lengths", "control", "data").mapInArrow(decode, schema)
         .join(starts, ["part", "block"])
