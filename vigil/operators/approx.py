@@ -1,12 +1,14 @@
 """Bounded-memory sketches over the transaction log and the alerts.
 
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
-distinct counts HyperLogLog++ (``approx_count_distinct``).  Both merge
+distinct counts HyperLogLog++ (``approx_count_distinct``), heavy accounts frequent-items sketches.  All merge
 partial sketches, so memory per task stays fixed however large a group is.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +65,17 @@ def approx_alerted_users_per_day(alerts: DataFrame) -> DataFrame:
 
 
 def approx_heavy_users(txns: DataFrame, share: float = 0.0002) -> DataFrame:
-    """Accounts holding more than ``share`` of the rows, with their row counts.
+    """Accounts holding more than ``share`` of the rows, with their estimated row counts.
 
-    One grouped count per account: the partial step combines each task's
-    counts before the shuffle and the final step spills if needed, so a hot
-    account costs one counter, never a collected group.  The counts are exact,
-    which meets any tolerance asked of the estimate.
+    One pass with a frequent-items sketch per task.  It tracks enough accounts
+    to overestimate none by more than half of ``share``, so no account above
+    the share is missed and none below half of it is reported.
     """
-    rows = txns.where(F.col("user_id").isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    most = math.ceil(1 / share)
+    sketch = F.expr(f"approx_top_k(user_id, {most}, {7 * most})")
+    found = txns.where(F.col("user_id").isNotNull()).agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_top"))
     return (
-        counts.crossJoin(total)
-        .where(F.col("est_rows") > F.col("_n") * F.lit(share))
-        .select("user_id", "est_rows")
+        found.select("_n", F.explode("_top").alias("_heavy"))
+        .where(F.col("_heavy.count") > F.col("_n") * F.lit(share))
+        .select(F.col("_heavy.item").alias("user_id"), F.col("_heavy.count").alias("est_rows"))
     )
