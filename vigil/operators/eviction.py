@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.functions.scalars import MICROS_PER_SECOND
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY, running_max
 
 # Arrival chunk (one minute) searched first for a late row's expiry; the
@@ -108,3 +109,22 @@ def history_eviction(scored: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US) -> Dat
     return marked.where(
         F.col("cut_after").isNull() | (F.col("cut_after") <= F.col("created_at"))
     ).select("seq", "user_id", "card_type", "created_at")
+
+
+def open_history(scored: DataFrame, chunk_us: int = ARRIVAL_CHUNK_US) -> DataFrame:
+    """Rows each key still needs after all input when future-dated rows evict late.
+
+    The eviction of a row dated after its arrival waits until its key's arrivals
+    reach that date. ``waiting_duration`` is the duration of rows whose
+    eviction still waits, and null for all others. Such rows are never
+    evicted themselves: every cut that took effect lies before their date.
+    """
+    last = scored.groupBy(*KEY).agg(F.floor(F.max("seq") / F.lit(MICROS_PER_SECOND)).alias("_last_arrival"))
+    waits = F.col("created_at") > F.col("_last_arrival")
+    marked = running_max(
+        scored.join(last, on=KEY), F.when(~waits, _cut()), "cut_after", forward=False, inclusive=True, chunk_us=chunk_us
+    )
+    return marked.where(F.col("cut_after").isNull() | (F.col("cut_after") <= F.col("created_at"))).select(
+        "seq", "user_id", "card_type", "created_at", F.col("amount").cast("double").alias("amount"),
+        F.when(waits, F.col("duration").cast("long")).alias("waiting_duration"),
+    )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.scalars import alert_message, arrival_day, processing_clock
-from vigil.operators.admission import valid_transactions
+from vigil.operators.admission import scored_transactions
+from vigil.operators.eviction import open_history
 from vigil.operators.rules import valid_rules
 from vigil.plans.ingest import upsert_current_rules
 from vigil.schemas import ALERT_COLUMNS
@@ -71,9 +72,9 @@ def scored_stream(
 ) -> DataFrame:
     """Every scored transaction of the stream with its rule, aggregate and alert flag.
 
-    ``stored`` transactions and rules enter the state like live ones. Only
-    records that arrived at ``live_from`` or later are taken from the topics, and
-    only those transactions are returned.
+    ``stored`` is the history that accounts start with, and the rules before
+    the live ones. Only records that arrived at ``live_from`` or later are taken
+    from the topics, and only those transactions are returned.
 
     The transaction stream carries a zero-delay watermark on record time; it
     only tracks progress (the rule stream has none, so a quiet rule topic never
@@ -86,24 +87,28 @@ def scored_stream(
     if stored is None:
         return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules))
     live = F.col("seq") >= F.lit(live_from)
-    txns = txns.where(live).unionByName(stored[0])
     rules = stored[1] if rules is None else rules.where(live).unionByName(stored[1])
-    return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules)).where(live)
+    return score_stream(step_input(txns.where(live), rules, shards=shards, fixed_rules=fixed_rules, history=stored[0]))
 
 
-def _stored_streams(spark: SparkSession, stored: StoredLogs, folder: str, checkpoint: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rows as streams that the first micro-batch reads whole.
+def _stored_streams(
+    spark: SparkSession, stored: StoredLogs, folder: str, checkpoint: str, fixed_rules: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Open history and rules of the stored logs as streams that the first micro-batch reads whole.
 
-    They are written to the job's own folder before its first start. A
+    Of the transactions, only those that a later one can still count are
+    loaded, so a group receives no more rows than its state holds. They are written to the job's own folder before its first start. A
     restarted job finds them there, and its checkpoint knows that they were read.
     """
     # Stored rows take positions that no topic has: copies of a position count once.
     position = {"topic_partition": F.lit(-1), "topic_offset": F.col("seq")}
-    logs = {"txns": valid_transactions(stored.txns), "rules": valid_rules(stored.rules)}
+    before = F.col("seq") < F.lit(stored.live_from)
+    txns = stored.txns.where(before)
+    scored = scored_transactions(txns, stored.rules) if fixed_rules is None else scored_transactions(txns, fixed_rules, "current")
+    logs = {"txns": open_history(scored), "rules": valid_rules(stored.rules).where(before).withColumns(position)}
     streams = []
     first_start = not _has_checkpoint(spark, checkpoint)
-    for name, log in logs.items():
-        rows = log.where(F.col("seq") < F.lit(stored.live_from)).withColumns(position)
+    for name, rows in logs.items():
         if first_start:
             rows.write.mode("overwrite").parquet(f"{folder}/{name}")
         streams.append(spark.readStream.schema(rows.schema).parquet(f"{folder}/{name}"))
@@ -286,7 +291,7 @@ def start_alert_job(
         )
     scored = scored_stream(
         txn_records, rule_records, codec=codec, shards=shards, fixed_rules=fixed_rules,
-        stored=_stored_streams(spark, stored, paths.stored, paths.checkpoint) if stored else None,
+        stored=_stored_streams(spark, stored, paths.stored, paths.checkpoint, fixed_rules) if stored else None,
         live_from=stored.live_from if stored else 0,
     )
     fanout = AlertFanout(

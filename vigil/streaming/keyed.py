@@ -22,6 +22,9 @@ Semantics per transaction ``t`` (seq order):
   only touches rows that arrived no later than ``t``.
 
 History only holds (seq, created_at, amount): the columns scoring reads.
+
+A group can start with history worked out beforehand. These rows go straight into
+the state, batch by batch, and are never scored.
 """
 
 from __future__ import annotations
@@ -49,6 +52,7 @@ from vigil.functions.scalars import MICROS_PER_SECOND
 
 RULE_KIND = 0
 TXN_KIND = 1
+HISTORY_KIND = 2
 
 DEFAULT_SHARDS = 64
 
@@ -148,6 +152,25 @@ class _History:
         self.__init__(self.seq[: self.rows][keep], self.created[: self.rows][keep], self.amount[: self.rows][keep])
 
 
+def _history_columns(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Account, seq, created_at, amount and waiting duration (NaN without) of history rows."""
+    return (
+        rows["user_id"].astype(np.int64).to_numpy(), rows["seq"].to_numpy(np.int64), rows["created_at"].to_numpy(np.int64),
+        rows["amount"].to_numpy(np.float64), rows["r_duration"].to_numpy(np.float64, na_value=np.nan),
+    )
+
+
+def _load_history(chunks: list[tuple[np.ndarray, ...]], history: dict[int, _History], pending: dict[int, list]) -> None:
+    """Fill the accounts' history in arrival order, with the evictions that still wait."""
+    user, seq, created, amount, duration = (np.concatenate(column) for column in zip(*chunks, strict=True))
+    order = np.lexsort((seq, user))
+    for at in np.split(order, np.flatnonzero(np.diff(user[order])) + 1):
+        account = int(user[at[0]])
+        history[account] = _History(seq[at], created[at], amount[at])
+        for k in at[~np.isnan(duration[at])]:
+            pending[account].append((int(created[k]), int(created[k]) - int(duration[k]), int(seq[k])))
+
+
 def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Score one (card_type, shard) group's micro-batch input against its state."""
     card_type = key[0]
@@ -167,7 +190,16 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for u, fire, cut, s_ in zip(pu or [], pf or [], pc or [], ps or []):
         pending[int(u)].append((int(fire), int(cut), int(s_)))
 
-    frames = [b for b in batches if len(b)]
+    frames, chunks = [], []
+    for frame in batches:
+        stored = frame["kind"] == HISTORY_KIND
+        if stored.any():
+            chunks.append(_history_columns(frame[stored]))
+            frame = frame[~stored]
+        if len(frame):
+            frames.append(frame)
+    if chunks:
+        _load_history(chunks, history, pending)
     out_rows = []
     if frames:
         batch = pd.concat(frames, ignore_index=True)
@@ -232,12 +264,16 @@ def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         yield pd.DataFrame(out_rows, columns=[f.name for f in SCORED_SCHEMA.fields])
 
 
-def step_input(txns: DataFrame, rules: DataFrame | None, shards: int = DEFAULT_SHARDS, fixed_rules: DataFrame | None = None) -> DataFrame:
+def step_input(
+    txns: DataFrame, rules: DataFrame | None, shards: int = DEFAULT_SHARDS, fixed_rules: DataFrame | None = None,
+    history: DataFrame | None = None,
+) -> DataFrame:
     """Union decoded transactions and rule changes into the stateful step's input.
 
     ``rules`` (live rule changes, copied to every shard) or ``fixed_rules``
     (one rule per card type joined to each transaction; a small table whose
-    size is bounded by the rule log) must be given.
+    size is bounded by the rule log) must be given. ``history`` holds the rows
+    that accounts start with (``open_history``).
     """
     shard = F.pmod(F.xxhash64(F.col("user_id")), F.lit(shards)).cast("int")
     t = txns.select(
@@ -271,6 +307,24 @@ def step_input(txns: DataFrame, rules: DataFrame | None, shards: int = DEFAULT_S
             .withColumn("r_duration", F.lit(None).cast("long"))
         )
     parts = [t.select(*STEP_INPUT_COLUMNS)]
+    if history is not None:
+        h = history.select(
+            F.lit(HISTORY_KIND).alias("kind"),
+            "seq",
+            "card_type",
+            shard.alias("shard"),
+            F.col("user_id").cast("string").alias("user_id"),
+            F.lit(None).cast("string").alias("id"),
+            "created_at",
+            "amount",
+            F.lit(None).cast("long").alias("r_seq"),
+            F.lit(None).cast("string").alias("r_type"),
+            F.lit(None).cast("double").alias("r_amount"),
+            F.col("waiting_duration").alias("r_duration"),
+            F.lit(-1).alias("topic_partition"),
+            F.col("seq").alias("topic_offset"),
+        )
+        parts.append(h.select(*STEP_INPUT_COLUMNS))
     if rules is not None:
         r = rules.select(
             F.lit(RULE_KIND).alias("kind"),
