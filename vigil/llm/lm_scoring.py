@@ -24,7 +24,7 @@ from vigil.llm.token_files import pack, unpack
 from vigil.llm.words import WordHashes, alnum_words
 from vigil.session import save_table
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 2_000_000
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
