@@ -11,6 +11,7 @@ instead of pairs, so a group of copies costs rows in proportion to its size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,13 +27,13 @@ from vigil.operators.components import components
 from vigil.session import save_table
 
 SHINGLE_WORDS = 5
-TREES = 10  # a pair of similarity 0.85 parts in the first step of all of them once in 10**8
+MISSES = 1e-4  # share of pairs at the threshold that may part in all trees, even if every node is large
+MOST_TREES = 100  # low thresholds take fewer steps rather than more trees than this
 DEPTH = 3  # steps that a large node can branch before it is compared in blocks
 NODE_DOCS = 1024  # a node of at most so many documents is compared at once
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1_000_000
 _random = np.random.default_rng(5)
-_FACTORS = _random.integers(1, 1 << 63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 _POSITIONS = _random.integers(1, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -62,22 +63,37 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(_mix(total))
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shape(similarity: float) -> tuple[int, int]:
+    """How many trees, and how many steps in each, find a pair of this similarity but for ``MISSES``."""
+    for depth in range(DEPTH, 0, -1):
+        together = similarity**depth
+        trees = math.ceil(math.log(MISSES) / math.log1p(-together)) if together < 1 else 1
+        if trees <= MOST_TREES:
+            break
+    return trees, depth
+
+
+def _sketch(places: int):
     """Per document the size and fingerprint of its set, and the minwise tokens of all trees."""
-    for batch in batches:
-        sizes, prints, tokens = [], [], []
-        for text in batch.column(1).to_pylist():
-            members = shingle_set(text)
-            sizes.append(len(members))
-            prints.append(xxhash.xxh3_128_digest(members.tobytes()))
-            tokens.append([(members * factor).min() for factor in _FACTORS] if len(members) else [0] * len(_FACTORS))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-                pa.FixedSizeListArray.from_arrays(pa.array(_mix(np.array(tokens, np.uint64).reshape(-1)).view(np.int64)), len(_FACTORS)).cast(pa.list_(pa.int64())),
-            ],
-            names=["key", "n_shingles", "fingerprint", "tokens"],
-        )
+    factors = np.random.default_rng(6).integers(1, 1 << 63, places, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, prints, tokens = [], [], []
+            for text in batch.column(1).to_pylist():
+                members = shingle_set(text)
+                sizes.append(len(members))
+                prints.append(xxhash.xxh3_128_digest(members.tobytes()))
+                tokens.append([(members * factor).min() for factor in factors] if len(members) else [0] * places)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+                    pa.FixedSizeListArray.from_arrays(pa.array(_mix(np.array(tokens, np.uint64).reshape(-1)).view(np.int64)), places).cast(pa.list_(pa.int64())),
+                ],
+                names=["key", "n_shingles", "fingerprint", "tokens"],
+            )
+
+    return sketch
 
 
 def _forest(alike: np.ndarray) -> np.ndarray:
@@ -97,9 +113,9 @@ def _links(keys: pa.Array, roots: np.ndarray) -> pa.RecordBatch | None:
     return pa.RecordBatch.from_arrays([keys.take(pa.array(at)), keys.take(pa.array(roots[at]))], names=["a", "b"]) if len(at) else None
 
 
-def _look_alike(threshold: float):
+def _look_alike(threshold: float, places: int):
     """Link documents of a node whose sketches agree in at least half of the places that copies would share."""
-    least = round(0.6 * threshold * len(_FACTORS))
+    least = round(0.6 * threshold * places)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, 4):
@@ -107,7 +123,7 @@ def _look_alike(threshold: float):
                 continue
             sizes = group.column("n_shingles").to_numpy()
             sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(sizes), -1)
-            agree = np.zeros((len(sizes), len(sizes)), np.uint8)
+            agree = np.zeros((len(sizes), len(sizes)), np.uint8 if places < 256 else np.uint16)
             for place in sketch.T:
                 agree += place[:, None] == place[None, :]
             near = (agree >= least) & (np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes) - 1e-9)
@@ -163,18 +179,19 @@ def _in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
 
 def _candidate_links(documents: DataFrame, threshold: float, node_docs: int) -> DataFrame:
     """Branch documents down all trees and link those that look alike in a node."""
+    n_trees, depth = _shape(threshold)
     sketch = F.unhex(F.array_join(F.transform("tokens", lambda t: F.lpad(F.hex(F.pmod(t, F.lit(256))), 2, "0")), ""))
-    trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(t.alias("tree"), F.slice("tokens", t * DEPTH + 1, DEPTH).alias("steps")))
+    trees = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.struct(t.alias("tree"), F.slice("tokens", t * depth + 1, depth).alias("steps")))
     open_rows = (
         documents.select("key", "n_shingles", sketch.alias("sketch"), F.explode(trees).alias("t"))
         .select("key", "n_shingles", "sketch", "t.tree", "t.steps", F.col("t.steps")[0].alias("node"))
     )
     kind = documents.schema["key"].dataType.simpleString()
     links = None
-    for level in range(1, DEPTH + 1):
+    for level in range(1, depth + 1):
         sizes = open_rows.groupBy("tree", "node").agg(F.count("*").alias("docs")).where("docs > 1")
         nodes = open_rows.join(sizes, ["tree", "node"])
-        if level < DEPTH:
+        if level < depth:
             nodes = save_table(nodes, "near-nodes")
             ready = nodes.where(F.col("docs") <= node_docs)
         else:
@@ -185,9 +202,9 @@ def _candidate_links(documents: DataFrame, threshold: float, node_docs: int) ->
             .select("tree", "node", "pair", F.lit(level).alias("level"), "key", "n_shingles", "sketch")
             .repartition("tree", "node", "pair").sortWithinPartitions("tree", "node", "pair")
         )
-        found = groups.mapInArrow(_look_alike(threshold), f"a {kind}, b {kind}")
+        found = groups.mapInArrow(_look_alike(threshold, n_trees * depth), f"a {kind}, b {kind}")
         links = found if links is None else links.unionAll(found)
-        if level < DEPTH:
+        if level < depth:
             large = nodes.where(F.col("docs") > node_docs)
             if large.isEmpty():
                 break
@@ -209,7 +226,7 @@ def near_groups(
     kind = docs.schema[key].dataType.simpleString()
     sketches = save_table(
         docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .mapInArrow(_sketch, f"key {kind}, n_shingles bigint, fingerprint binary, tokens array<bigint>"),
+        .mapInArrow(_sketch(math.prod(_shape(percent / 100))), f"key {kind}, n_shingles bigint, fingerprint binary, tokens array<bigint>"),
         "near-sketches",
     )
     usable = sketches.where("n_shingles > 0 AND key IS NOT NULL")
