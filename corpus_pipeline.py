@@ -25,9 +25,16 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    gone = near_dedup.near_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Ids may be missing or repeated, so every row gets a key of its own in a written table.
+    """
+    rows = save_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "corpus-rows")
+    groups = near_dedup.near_groups(rows.select("row", F.col("document.text").alias("text")), key="row").select("row", "component_id")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,11 @@ def test_empty_documents(spark, sf_tiny):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf_tiny)
     assert docs.count() == 0
+
+
+def test_near_duplicates_are_dropped_by_row(spark):
+    one, two, other = (" ".join(f"{name}{k}" for k in range(30)) for name in ("a", "b", "c"))
+    rows = [(5, one), (5, one), (None, one), (3, two), (7, two), (7, other), (None, "d e f"), (None, "d e f"), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(5, one), (3, two), (7, other), (None, "d e f"), (9, None), (9, "")]))
