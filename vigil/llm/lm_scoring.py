@@ -104,6 +104,18 @@ def _distinct(words: np.ndarray, document: np.ndarray, order: int) -> tuple[np.n
     return grams[sort], counts[sort]
 
 
+def _pack_totals(totals: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Packed low halves of 64-bit totals, and the high halves if any is needed."""
+    totals = totals.astype(np.uint64)
+    high = (totals >> np.uint64(32)).astype("<u4")
+    return *pack(totals & np.uint64(0xFFFFFFFF)), high.tobytes() if high.any() else b""
+
+
+def _unpack_totals(control: bytes, data: bytes, high: bytes, count: int) -> np.ndarray:
+    totals = unpack(control, data, count).astype(np.int64)
+    return totals + (np.frombuffer(high, "<u4").astype(np.int64) << 32) if len(high) else totals
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of one partition's n-grams over all blocks and answer each block in its own order."""
     for group in sorted_groups(batches, 1):
@@ -114,13 +126,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ]
         _, codes = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(codes, np.concatenate(counts))[codes]
-        answers = [pack(np.minimum(x, 0xFFFFFFFF)) for x in np.split(totals, np.cumsum([len(g) for g in grams])[:-1])]
+        answers = [_pack_totals(x) for x in np.split(totals, np.cumsum([len(g) for g in grams])[:-1])]
         yield pa.RecordBatch.from_arrays(
             [
                 group.column("block").combine_chunks(), group.column("part").combine_chunks(), pa.array([len(g) for g in grams], pa.int64()),
-                pa.array([a[0] for a in answers], pa.binary()), pa.array([a[1] for a in answers], pa.binary()),
+                pa.array([a[0] for a in answers], pa.binary()), pa.array([a[1] for a in answers], pa.binary()), pa.array([a[2] for a in answers], pa.binary()),
             ],
-            names=["block", "part", "n", "control", "data"],
+            names=["block", "part", "n", "control", "data", "high"],
         )
 
 
@@ -186,8 +198,8 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", or
 
     asked = blocks.select("block", "lengths", "vocabulary", "control", "data").mapInArrow(ask, "part bigint, block bigint, grams binary, control binary, data binary")
     answers = (
-        asked.repartition("part").sortWithinPartitions("part").mapInArrow(_count, "block bigint, part bigint, n bigint, control binary, data binary")
-        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "control", "data"))).alias("answers"))
+        asked.repartition("part").sortWithinPartitions("part").mapInArrow(_count, "block bigint, part bigint, n bigint, control binary, data binary, high binary")
+        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "control", "data", "high"))).alias("answers"))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +213,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", or
                     sort, _ = _by_partition(grams, partitions)
                     totals = np.empty(len(grams), np.int64)
                     totals[sort] = np.concatenate(
-                        [unpack(a["control"].as_buffer(), a["data"].as_buffer(), a["n"].as_py()) for a in answered]
+                        [_unpack_totals(*(a[name].as_buffer() for name in ("control", "data", "high")), a["n"].as_py()) for a in answered]
                     )
                     sums = _score(counts, words, document, grams, totals, order, corpus_words)
                 yield pa.RecordBatch.from_arrays([keys.values, pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], names=["key", "n_words", "log10_score"])
