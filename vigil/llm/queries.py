@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, exact_dedup, license_scan, lm_scoring, mixing, near_dedup, quality, secret_scan, sharding, token_files
+from vigil.llm import byte_bpe, decontamination, exact_dedup, hard_negatives, license_scan, lm_scoring, mixing, near_dedup, quality, secret_scan, sharding, token_files, whitening
 from vigil.sources.tables import table_path
 
 SHARDS = 16
@@ -109,3 +109,29 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document."""
     return lm_scoring.score_documents(_documents(spark, data_dir))
+
+
+def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents with byte-level BPE, decode the ids, and give digests of both."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, data_dir), ranks), ranks)
+    return decoded.select(
+        F.col("key").alias("doc_id"), F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    white = whitening.whiten(spark.read.parquet(table_path(data_dir, "embeddings")))
+    return white.withColumnRenamed("key", "vec_id").withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def find_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    A seventh of the labels moves on by one first: labels that neighbours contradict, as in hand-labelled data.
+    """
+    rows = spark.read.parquet(table_path(data_dir, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_negatives(rows.select("vec_id", "embedding", moved.alias("label")), F.col("vec_id") % 100 == 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import xxhash
 
 _UPPER = bytes(range(0x41, 0x5B))
@@ -42,3 +44,15 @@ class WordHashes(dict):
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
+
+
+def text_slices(texts: list[str], chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+    """Cut a batch so that each part has about ``chars`` characters; a longer text is a part of its own."""
+    low, size = 0, 0
+    for at, text in enumerate(texts):
+        if size and size + len(text) > chars:
+            yield low, at
+            low, size = at, 0
+        size += len(text)
+    if texts:
+        yield low, len(texts)
