@@ -23,13 +23,14 @@ def library(ranks_path):
 
 
 def test_ids_equal_the_library(ranks_path, library):
-    coder, pick = byte_bpe.ByteBpe(byte_bpe.read_ranks(ranks_path), limit=500), random.Random(6)
+    ranks, pick = byte_bpe.read_ranks(ranks_path), random.Random(6)
+    coder, tokens = byte_bpe.ByteBpe(ranks, limit=500), {rank: token for token, rank in ranks.items()}
     texts = ["".join(pick.choice("  \n\t'aeésnthr1.,\x1c　日") for _ in range(pick.randint(0, 40))) for _ in range(5000)]
     for low in range(0, len(texts), 500):
         part = texts[low : low + 500]
         ids = coder.encode(part)
         assert [np.frombuffer(x, "<u4").tolist() for x in ids] == library.encode_ordinary_batch(part)
-        assert [coder.decode(x) for x in ids] == [text.encode() for text in part]
+        assert [byte_bpe.decode_bytes(x, tokens) for x in ids] == [text.encode() for text in part]
 
 
 def test_every_key_has_a_slot_of_its_own():

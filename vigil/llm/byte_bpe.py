@@ -134,9 +134,9 @@ class _Merged(dict):
 
 
 class ByteBpe:
-    """Encodes and decodes texts; remembers about ``limit`` short words and pieces with their ids."""
+    """Encodes texts; remembers about ``limit`` short words and pieces with their ids."""
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 250_000):
         self.limit = limit
         self.split = regex.compile(SPLIT).findall
         self.index = PerfectHash(tokens := list(ranks))
@@ -145,7 +145,6 @@ class ByteBpe:
             self.tokens[slot], self.ids[slot] = token, ranks[token].to_bytes(4, "little")
         self.words: dict[str, bytes] = {}
         self.merged = _Merged(ranks)
-        self.texts = {rank: token for token, rank in ranks.items()}
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word as little-endian 32-bit numbers."""
@@ -183,12 +182,13 @@ class ByteBpe:
                 del self.words[word]
         return ids
 
-    def decode(self, ids: bytes) -> bytes | None:
-        """The bytes that ids stand for; none if an id is not in the vocabulary."""
-        try:
-            return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        except KeyError:
-            return None
+
+def decode_bytes(ids: bytes, tokens: dict[int, bytes]) -> bytes | None:
+    """The bytes that ids stand for; none if an id is not in the vocabulary."""
+    try:
+        return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    except KeyError:
+        return None
 
 
 @cache
@@ -197,6 +197,11 @@ def _coder(path: str) -> ByteBpe:
     return ByteBpe(read_ranks(path))
 
 
+@cache
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, ids): each whole text's token ids as little-endian 32-bit numbers.
 
@@ -207,7 +212,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [value or "" for value in batch.column(1).to_pylist()]
-            for low, high in text_slices(texts):
+            for low, high in text_slices(texts, 1_000_000):
                 ids = _coder(ranks_path).encode(texts[low:high])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, high - low), pa.array(ids, pa.binary())], names=["key", "ids"])
 
@@ -225,7 +230,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                texts = [None if ids is None else _coder(ranks_path).decode(ids) for ids in part.column(1).to_pylist()]
+                texts = [None if ids is None else decode_bytes(ids, _tokens(ranks_path)) for ids in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["key", "ids", "decoded"])
 
     kind = tokens.schema["key"].dataType.simpleString()
