@@ -3,16 +3,14 @@
 import datetime as dt
 import json
 
-import numpy as np
-import pandas as pd
 import pytest
 
+from tests.test_stream_history import deliver, group, payment, rule
 from vigil.functions.aggregates import default_registry
 from vigil.plans.incremental import append_alerts_between
 from vigil.plans.replay import scored_window_values
 from vigil.schemas import RULE_SCHEMA, TOPIC_RECORD_SCHEMA, TXN_SCHEMA
 from vigil.sources import json_codec
-from vigil.streaming import keyed
 from vigil.streaming.job import scored_stream
 
 PAYLOAD = json.dumps({"id": 1, "user_id": 2, "receiver": 3, "amount": 1.5, "created_at": 10, "card_type": "GOLD"})
@@ -43,29 +41,18 @@ def test_watermark_sees_rejected_records(spark, tmp_path, codec):
         .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    assert query.lastProgress["eventTime"]["max"].startswith("2025-03-01T00:05:50")
-
-
-class _State:
-    exists = False
-
-    def update(self, value):
-        self.get, self.exists = value, True
-
-
-def _delivered(rows):
-    columns = ["kind", "seq", "user_id", "created_at", "amount", "r_seq", "r_type", "r_amount", "r_duration"]
-    return pd.DataFrame(rows, columns=columns).assign(card_type="GOLD", shard=0, id="1", topic_partition=0, topic_offset=range(len(rows)))
+    # A micro-batch without records may follow, once the watermark has moved.
+    latest = [progress["eventTime"]["max"] for progress in query.recentProgress if "max" in progress["eventTime"]]
+    assert latest and latest[-1].startswith("2025-03-01T00:05:50")
 
 
 def test_late_deliveries_use_nothing_that_arrived_after_them():
-    second, state, values = 1_000_000, _State(), {}
-    rule = lambda seq, limit: (keyed.RULE_KIND, seq * second, None, None, None, seq * second, "SUM", limit, 100)
-    payment = lambda seq, amount: (keyed.TXN_KIND, seq * second, "7", 50, amount, np.nan, None, np.nan, np.nan)
-    for batch in ([rule(10, 5.0), payment(60, 1.0), payment(70, 2.0)], [rule(5, 9.0), payment(65, 4.0), payment(7, 8.0), payment(80, 16.0)]):
-        for frame in keyed.score_group(("GOLD", 0), iter([_delivered(batch)]), state):
-            values |= {r.seq // second: (r.agg_value, r.rule_seq // second) for r in frame.itertuples()}
-    assert values == {60: (1.0, 10), 70: (3.0, 10), 7: (8.0, 5), 65: (13.0, 10), 80: (31.0, 10)}
+    scorer, values, second = group(), {}, 1_000_000
+    first = [rule(10 * second, "SUM", 5.0, 100), payment(60 * second, 7, 50, 1.0), payment(70 * second, 7, 50, 2.0)]
+    late = [rule(5 * second, "SUM", 9.0, 100), payment(65 * second, 7, 50, 4.0), payment(7 * second, 7, 50, 8.0), payment(80 * second, 7, 50, 16.0)]
+    for batch, expected in ((first, {60: (1.0, 10), 70: (3.0, 10)}), (late, {60: (9.0, 10), 70: (15.0, 10), 7: (8.0, 5), 65: (13.0, 10), 80: (31.0, 10)})):
+        values |= {r.seq // second: (r.agg_value, r.rule_seq // second) for r in deliver(scorer, batch)}
+        assert values == expected
 
 
 def _log(spark, amounts):

@@ -65,9 +65,10 @@ def test_g01_alert_record(spark):
 def _records(rows, payload_keys):
     """Topic records (made up for the test) carrying JSON payloads of ``rows``."""
     out = []
-    for offset, row in enumerate(rows):
+    for row in rows:
         body = {k: row[k] for k in payload_keys}
-        out.append((row["seq"], 0, offset, None, None, json.dumps(body).encode()))
+        # Offsets rise with arrival, also from one file to the next.
+        out.append((row["seq"], 0, row["seq"], None, None, json.dumps(body).encode()))
     return out
 
 
@@ -96,6 +97,6 @@ def test_worked_cases_stream_equals_evict(spark, tmp_path):
     for q in queries:
         q.awaitTermination()
     paths = job.AlertJobPaths(root)
-    values = {r.seq: r.agg_value for r in job.read_batches(spark, paths.scored).collect()}
-    alerts = {r.seq for r in job.read_batches(spark, paths.alerts).collect()}
+    values = {r.seq: r.agg_value for r in job.latest_results(spark, paths.scored).collect()}
+    alerts = {r.seq for r in job.latest_results(spark, paths.alerts).collect()}
     _check(values, alerts, all_txns, wants)

@@ -50,14 +50,14 @@ def upsert_current_rules(spark: SparkSession, changes: DataFrame, table_path: st
     one, so replaying the same version rewrites the same result and a reader
     always sees a complete table.
     """
-    previous = _latest_version(spark, table_path, below=version)
+    previous = latest_version(spark, table_path, below=version)
     current = spark.read.parquet(f"{table_path}/v={previous}") if previous is not None else None
     merged = merge_current_rules(current, changes)
     merged.write.mode("overwrite").parquet(f"{table_path}/v={version}")
     return spark.read.parquet(f"{table_path}/v={version}")
 
 
-def _latest_version(spark: SparkSession, table_path: str, below: int) -> int | None:
+def latest_version(spark: SparkSession, table_path: str, below: int) -> int | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_path)

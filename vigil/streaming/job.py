@@ -21,7 +21,7 @@ from vigil.functions.scalars import alert_message, arrival_day, processing_clock
 from vigil.operators.admission import scored_transactions
 from vigil.operators.eviction import open_history
 from vigil.operators.rules import valid_rules
-from vigil.plans.ingest import upsert_current_rules
+from vigil.plans.ingest import latest_version, upsert_current_rules
 from vigil.schemas import ALERT_COLUMNS
 from vigil.sources import avro_codec, json_codec
 from vigil.streaming.keyed import DEFAULT_SHARDS, score_stream, step_input
@@ -29,6 +29,8 @@ from vigil.streaming.sources import RULE_STARTING_OFFSETS, TXN_STARTING_OFFSETS,
 
 # Processing-time interval between micro-batches (and checkpoints).
 CHECKPOINT_INTERVAL = "2 seconds"
+# What names a record of a topic.
+RECORD = ["topic_partition", "topic_offset"]
 # Alerts the console preview shows per micro-batch.
 PREVIEW_ROWS = 20
 
@@ -49,8 +51,8 @@ class StoredLogs:
 def decode_records(records: DataFrame, kind: str, codec: str) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of a transaction or rule record stream.
 
-    Streams keep each record's position; copies are dropped per micro-batch
-    downstream rather than with unbounded deduplication state.
+    Streams keep each record's position, by which later steps know copies;
+    that needs one number for each partition instead of every record's key.
     """
     if codec == "json":
         decoder = json_codec.decode_txn_json if kind == "txn" else json_codec.decode_rule_json
@@ -85,10 +87,11 @@ def scored_stream(
     if rule_records is not None:
         rules, _ = decode_records(rule_records, "rule", codec)
     if stored is None:
-        return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules))
+        return score_stream(step_input(txns, rules, shards=shards, fixed_rules=fixed_rules), fixed=fixed_rules is not None)
     live = F.col("seq") >= F.lit(live_from)
     rules = stored[1] if rules is None else rules.where(live).unionByName(stored[1])
-    return score_stream(step_input(txns.where(live), rules, shards=shards, fixed_rules=fixed_rules, history=stored[0]))
+    step = step_input(txns.where(live), rules, shards=shards, fixed_rules=fixed_rules, history=stored[0])
+    return score_stream(step, fixed=fixed_rules is not None)
 
 
 def _stored_streams(
@@ -116,8 +119,12 @@ def _stored_streams(
 
 
 def alerts_of(scored: DataFrame) -> DataFrame:
-    """Alert rows of a scored stream; alerted_at is the micro-batch's processing time."""
-    return scored.where("alert").select(
+    """Alert rows of a scored stream; alerted_at is the micro-batch's processing time.
+
+    If a late delivery changes a transaction's result, its alert comes again or, where it
+    no longer alerts, once more as ``withdrawn``. ``latest_results`` reads what holds.
+    """
+    return scored.where("alert OR was_alert").select(
         "seq",
         "id",
         "user_id",
@@ -127,7 +134,10 @@ def alerts_of(scored: DataFrame) -> DataFrame:
         "rule_amount",
         alert_message(F.col("agg_value"), F.col("rule_amount")).alias("message"),
         processing_clock().alias("alerted_at"),
-    ).select(*ALERT_COLUMNS)
+        (~F.col("alert")).alias("withdrawn"),
+        "was_alert",
+        *RECORD,
+    )
 
 
 def _write_batch(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -147,7 +157,8 @@ class AlertFanout:
     folder or topic as encoded payloads, and shown on the console (at most
     ``preview_rows``).  Optional outputs: all scored rows, per-sink record
     counts, and per (card type, arrival day, account) alert partials from
-    which running counts are read.
+    which running counts are read. A message that has gone out cannot be
+    recalled: withdrawn alerts are marked in the alert table and taken off the counts.
     """
 
     alerts_path: str
@@ -165,9 +176,10 @@ class AlertFanout:
         try:
             if self.scored_path is not None:
                 _write_batch(scored, f"{self.scored_path}/batch={batch_id}")
-            alerts = alerts_of(scored).persist()
+            changes = alerts_of(scored).persist()
+            alerts = changes.where("NOT withdrawn").select(*ALERT_COLUMNS)
             n = alerts.count()
-            _write_batch(alerts, f"{self.alerts_path}/batch={batch_id}")
+            _write_batch(changes.drop("was_alert"), f"{self.alerts_path}/batch={batch_id}")
             counts = [("table", n)]
             if self.codec == "json":
                 payloads = json_codec.encode_alert_json(alerts).select(F.col("payload").alias("value"))
@@ -185,9 +197,8 @@ class AlertFanout:
                 _write_batch(payloads, f"{self.sink_path}/batch={batch_id}", "text" if self.codec == "json" else "parquet")
                 counts.append(("folder", n))
             if self.daily_path is not None:
-                alerts.groupBy("card_type", arrival_day(F.col("seq")).alias("day"), "user_id").agg(
-                    F.count(F.lit(1)).alias("alerts")
-                ).write.mode("overwrite").parquet(f"{self.daily_path}/batch={batch_id}")
+                more = (~F.col("withdrawn")).cast("long") - F.col("was_alert").cast("long")
+                changes.groupBy("card_type", arrival_day(F.col("seq")).alias("day"), "user_id").agg(F.sum(more).alias("alerts")).write.mode("overwrite").parquet(f"{self.daily_path}/batch={batch_id}")
             shown = min(n, self.preview_rows) if self.console else 0
             if shown:
                 alerts.show(self.preview_rows, truncate=False)
@@ -196,7 +207,7 @@ class AlertFanout:
                 scored.sparkSession.createDataFrame(counts, "sink string, alerts long").write.mode(
                     "overwrite"
                 ).parquet(f"{self.counts_path}/batch={batch_id}")
-            alerts.unpersist()
+            changes.unpersist()
         finally:
             scored.unpersist()
 
@@ -328,7 +339,7 @@ def start_alert_job(
         rejects = rejects.unionByName(part)
     reject_query = _trigger(
         rejects.writeStream.foreachBatch(
-            lambda df, batch_id: df.dropDuplicates(["topic", "topic_partition", "topic_offset"])
+            lambda df, batch_id: unseen_records(df, batch_id, f"{paths.reject_checkpoint}_positions", ("topic",))
             .write.mode("overwrite")
             .parquet(f"{paths.rejects}/batch={batch_id}")
         ).option("checkpointLocation", paths.reject_checkpoint),
@@ -346,6 +357,14 @@ def read_batches(spark: SparkSession, path: str, schema=None, fmt: str = "parque
     return df.drop("batch")
 
 
+def latest_results(spark: SparkSession, path: str) -> DataFrame:
+    """The last result of each transaction in a folder of alerts or scored rows, without withdrawn alerts."""
+    rows = spark.read.parquet(path)
+    columns = [c for c in rows.columns if c not in ("batch", "withdrawn", "was_alert", *RECORD)]
+    last = rows.groupBy(*RECORD).agg(F.max_by(F.struct(*[c for c in rows.columns if c != "batch"]), "batch").alias("last")).select("last.*")
+    return (last.where("NOT withdrawn") if "withdrawn" in rows.columns else last).select(*columns)
+
+
 def watermark_of(query: StreamingQuery) -> str | None:
     """The query's current event-time watermark (ISO text) from its last progress."""
     progress = query.lastProgress
@@ -357,8 +376,24 @@ def watermark_of(query: StreamingQuery) -> str | None:
 # Companion streams ---------------------------------------------------------
 
 
-def _batch_records(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["topic_partition", "topic_offset"])
+def unseen_records(batch: DataFrame, batch_id: int, positions_path: str, topics: tuple[str, ...] = ()) -> DataFrame:
+    """The records of a micro-batch that no earlier one held, each once.
+
+    A partition delivers its records in the order of their offsets, so whatever lies at or below
+    the last offset seen is a copy. The last offsets are a table with one row for each
+    partition, written anew as version ``v=<batch id>``; a replayed micro-batch reads the version before its own.
+    ``topics`` names further columns that tell partitions apart.
+    """
+    spark, partition = batch.sparkSession, [*topics, "topic_partition"]
+    last = batch.select(*partition, F.col("topic_offset").alias("last_offset"))
+    batch = batch.dropDuplicates([*partition, "topic_offset"])
+    previous = latest_version(spark, positions_path, below=batch_id)
+    if previous is not None:
+        seen = spark.read.schema(last.schema).parquet(f"{positions_path}/v={previous}")
+        last = last.unionByName(seen)
+        batch = batch.join(seen, partition, "left").where("last_offset IS NULL OR topic_offset > last_offset").drop("last_offset")
+    last.groupBy(*partition).agg(F.max("last_offset").alias("last_offset")).coalesce(1).write.mode("overwrite").parquet(f"{positions_path}/v={batch_id}")
+    return batch
 
 
 def start_current_rules_stream(
@@ -374,7 +409,7 @@ def start_current_rules_stream(
     records = topic_stream(spark, rule_location, fmt=fmt, topic=topic, starting_offsets=RULE_STARTING_OFFSETS, versioned=codec == "avro")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rules, _ = decode_records(_batch_records(batch), "rule", codec)
+        rules, _ = decode_records(batch, "rule", codec)  # a copy replaces a rule by itself
         upsert_current_rules(spark, rules, table_path, version=batch_id)
 
     return _trigger(records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now).start()
@@ -392,7 +427,7 @@ def start_reject_counts_stream(
     records = topic_stream(spark, txn_location, fmt=fmt, topic=topic, max_files_per_trigger=max_files_per_trigger)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        _, rejects = decode_records(_batch_records(batch), "txn", "json")
+        _, rejects = decode_records(unseen_records(batch, batch_id, f"{checkpoint}_positions"), "txn", "json")
         rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
             f"{table_path}/batch={batch_id}"
         )
@@ -414,7 +449,7 @@ def start_txn_ingest_stream(
     records = topic_stream(spark, txn_location, fmt=fmt, topic=topic, max_files_per_trigger=max_files_per_trigger)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejects = decode_records(_batch_records(batch), "txn", "json")
+        accepted, rejects = decode_records(unseen_records(batch, batch_id, f"{checkpoint}_positions"), "txn", "json")
         accepted.drop("topic_partition", "topic_offset").withColumn("arrival_day", arrival_day(F.col("seq"))).write.mode(
             "overwrite"
         ).partitionBy("arrival_day").parquet(f"{table_path}/batch={batch_id}")
@@ -453,7 +488,7 @@ def start_record_capture_stream(
     records = topic_stream(spark, location, fmt=fmt, topic=topic, starting_offsets=starting_offsets, max_files_per_trigger=max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        _batch_records(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        unseen_records(batch, batch_id, f"{checkpoint}_positions").write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     return _trigger(records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), available_now).start()
 

@@ -1,47 +1,48 @@
-"""Per-key history and live rules on a stream, with ``applyInPandasWithState``.
+"""Per-account history and live rules on a stream, with ``transformWithStateInPandas``.
 
-Rules must reach every key of their card type the moment they arrive, while
+Rules must reach every account of their card type the moment they arrive, while
 history is kept per (user_id, card_type).  Spark has no broadcast state, so
 transactions are grouped by ``(card_type, shard)`` with ``shard =
 pmod(xxhash64(user_id), shards)``, and each rule change is copied to all
-shards of its card type.  A group's state holds the rule's versions, the
-retained history of its accounts and the evictions that future-dated rows
-still hold back.  Inside a micro-batch a group's input is sorted by seq with
-a rule first at equal seq, and a row or rule that is delivered late never lets
-a transaction use anything that arrived after it.
-
-Semantics per transaction ``t`` (seq order):
-
-* no rule that arrived before it: dropped, never stored;
-* stored in its account's history, then scored over rows of the account with
-  ``created_at`` in ``[t.created_at - duration, t.created_at]``;
-* afterwards rows older than ``cut = t.created_at - duration`` are evicted;
+shards of its card type.  A group's state holds the versions of the rule, the last
+offset seen of each topic partition, and a map with one entry for each account. A
+micro-batch reads and writes only the entries of the accounts that it touches.
+
+Semantics per transaction ``t``, in the order of arrival (seq):
+
+* no rule that arrived before it: dropped, never counted;
+* scored over the rows of its account that arrived no later than ``t``, with ``created_at``
+  in ``[t.created_at - duration, t.created_at]``;
+* afterwards rows older than ``t.created_at - duration`` are evicted;
   when ``t`` is dated after its own arrival second the eviction waits until a
   later transaction of the account arrives at or after ``t.created_at`` (the
   event-time timer cannot fire before the watermark reaches it), and then
   only touches rows that arrived no later than ``t``.
 
-History only holds (seq, created_at, amount): the columns scoring reads.
+Results do not depend on how records fall into micro-batches. Evicted rows are kept until
+the account's newest arrival is ``LATE_DELIVERY`` after their eviction. Within that time, a
+transaction or rule that is delivered late is scored with the history of its own arrival, and later
+transactions whose result it changes are returned again. A transaction delivered later than that is
+scored with what is still there and changes no other. A record seen before (same partition
+and offset) counts once.
 
 A group can start with history worked out beforehand. These rows go straight into
-the state, batch by batch, and are never scored.
+the state and are never scored.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
-from collections import defaultdict
-from typing import Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -49,6 +50,14 @@ from pyspark.sql.types import (
 )
 
 from vigil.functions.scalars import MICROS_PER_SECOND
+from vigil.streaming.history import FIRST, NEVER, ROW, Rules, gone_from, score_account
+
+# Accounts are entries of their own only in this state store; its changelog holds what a micro-batch wrote.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+LATE_DELIVERY = 3600 * MICROS_PER_SECOND
 
 RULE_KIND = 0
 TXN_KIND = 1
@@ -74,23 +83,6 @@ STEP_INPUT_COLUMNS = [
     "topic_offset",
 ]
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("rule_seq", ArrayType(LongType())),
-        StructField("rule_type", ArrayType(StringType())),
-        StructField("rule_amount", ArrayType(DoubleType())),
-        StructField("rule_duration", ArrayType(LongType())),
-        StructField("hist_user", ArrayType(LongType())),
-        StructField("hist_seq", ArrayType(LongType())),
-        StructField("hist_created", ArrayType(LongType())),
-        StructField("hist_amount", ArrayType(DoubleType())),
-        StructField("pend_user", ArrayType(LongType())),
-        StructField("pend_fire", ArrayType(LongType())),
-        StructField("pend_cut", ArrayType(LongType())),
-        StructField("pend_seq", ArrayType(LongType())),
-    ]
-)
-
 SCORED_SCHEMA = StructType(
     [
         StructField("seq", LongType()),
@@ -102,166 +94,131 @@ SCORED_SCHEMA = StructType(
         StructField("rule_amount", DoubleType()),
         StructField("rule_seq", LongType()),
         StructField("alert", BooleanType()),
+        # Whether an earlier result of the same transaction, which this one replaces, was an alert.
+        StructField("was_alert", BooleanType()),
+        StructField("topic_partition", IntegerType()),
+        StructField("topic_offset", LongType()),
     ]
 )
 
 
-def selected_value(rule_type: str | None, amounts: np.ndarray) -> float:
-    """The aggregate a rule type selects: SUM, MAX floored at zero, else the mean."""
-    whole = np.floor(amounts)
-    total = float(whole.sum()) + float((amounts - whole).sum())
-    if rule_type == "SUM":
-        return total
-    if rule_type == "MAX":
-        return max(float(amounts.max()), 0.0)
-    return total / len(amounts)
-
-
-class _History:
-    """Retained rows of one account: growing arrays in the order of delivery."""
-
-    __slots__ = ("seq", "created", "amount", "rows", "oldest")
-
-    def __init__(self, seq=(), created=(), amount=()):
-        self.seq = np.array(seq, np.int64)
-        self.created = np.array(created, np.int64)
-        self.amount = np.array(amount, np.float64)
-        self.rows = len(self.seq)
-        self.oldest = int(self.created.min()) if self.rows else None
-
-    def add(self, seq: int, created: int, amount: float) -> None:
-        if self.rows == len(self.seq):
-            room = max(16, self.rows)
-            self.seq, self.created, self.amount = (
-                np.concatenate([x, np.zeros(room, x.dtype)]) for x in (self.seq, self.created, self.amount)
-            )
-        self.seq[self.rows], self.created[self.rows], self.amount[self.rows] = seq, created, amount
-        self.rows += 1
-        self.oldest = created if self.oldest is None else min(self.oldest, created)
-
-    def window(self, start: int, end: int, up_to_seq: int) -> np.ndarray:
-        """Amounts of the window's rows that arrived no later than ``up_to_seq``."""
-        created = self.created[: self.rows]
-        return self.amount[: self.rows][(created >= start) & (created <= end) & (self.seq[: self.rows] <= up_to_seq)]
-
-    def evict(self, cut: int, up_to_seq: int) -> None:
-        """Drop rows dated before ``cut`` that arrived no later than ``up_to_seq``."""
-        if self.oldest is None or self.oldest >= cut:
-            return
-        keep = (self.created[: self.rows] >= cut) | (self.seq[: self.rows] > up_to_seq)
-        self.__init__(self.seq[: self.rows][keep], self.created[: self.rows][keep], self.amount[: self.rows][keep])
-
-
-def _history_columns(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-    """Account, seq, created_at, amount and waiting duration (NaN without) of history rows."""
-    return (
-        rows["user_id"].astype(np.int64).to_numpy(), rows["seq"].to_numpy(np.int64), rows["created_at"].to_numpy(np.int64),
-        rows["amount"].to_numpy(np.float64), rows["r_duration"].to_numpy(np.float64, na_value=np.nan),
-    )
-
-
-def _load_history(chunks: list[tuple[np.ndarray, ...]], history: dict[int, _History], pending: dict[int, list]) -> None:
-    """Fill the accounts' history in arrival order, with the evictions that still wait."""
-    user, seq, created, amount, duration = (np.concatenate(column) for column in zip(*chunks, strict=True))
-    order = np.lexsort((seq, user))
-    for at in np.split(order, np.flatnonzero(np.diff(user[order])) + 1):
-        account = int(user[at[0]])
-        history[account] = _History(seq[at], created[at], amount[at])
-        for k in at[~np.isnan(duration[at])]:
-            pending[account].append((int(created[k]), int(created[k]) - int(duration[k]), int(seq[k])))
-
-
-def score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Score one (card_type, shard) group's micro-batch input against its state."""
-    card_type = key[0]
-    if state.exists:
-        (rs, rt, ra, rd, hu, hs, hc, ha, pu, pf, pc, ps) = state.get
-    else:
-        rs, rt, ra, rd, hu, hs, hc, ha, pu, pf, pc, ps = [], [], [], [], [], [], [], [], [], [], [], []
-
-    # All versions of the card type's rule: a change that is delivered late
-    # never replaces a newer one, and each transaction takes the newest before it.
-    versions = {int(q): (int(q), t, float(a), int(d)) for q, t, a, d in zip(rs or [], rt or [], ra or [], rd or [])}
-    version_seqs = sorted(versions)
-    history: dict[int, _History] = defaultdict(_History)
-    for u, s_, c, a in zip(hu or [], hs or [], hc or [], ha or []):
-        history[int(u)].add(int(s_), int(c), float(a))
-    pending: dict[int, list] = defaultdict(list)
-    for u, fire, cut, s_ in zip(pu or [], pf or [], pc or [], ps or []):
-        pending[int(u)].append((int(fire), int(cut), int(s_)))
-
-    frames, chunks = [], []
-    for frame in batches:
-        stored = frame["kind"] == HISTORY_KIND
+def _rows(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Accounts and history rows of transactions."""
+    rows = np.zeros(len(frame), ROW)
+    for name, column in (("seq", "seq"), ("created", "created_at"), ("amount", "amount"), ("partition", "topic_partition"), ("offset", "topic_offset")):
+        rows[name] = frame[column].to_numpy(ROW[name])
+    rows["has_id"] = frame["id"].notna().to_numpy()
+    rows["id"] = frame["id"].fillna("0").astype(np.int64).to_numpy()
+    rows["gone"] = NEVER
+    return frame["user_id"].astype(np.int64).to_numpy(), rows
+
+
+def _by_account(users: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(users, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(users[order])) + 1) if len(order) else ():
+        yield int(users[at[0]]), at
+
+
+class CardScorer(StatefulProcessor):
+    """Scores the transactions of one (card_type, shard) group."""
+
+    def __init__(self, fixed: bool = False, late_delivery: int = LATE_DELIVERY):
+        self.fixed, self.late_delivery = fixed, late_delivery
+
+    def init(self, handle) -> None:
+        rules = "newest bigint, seq array<bigint>, type array<string>, amount array<double>, duration array<bigint>"
+        self.rules = handle.getValueState("rules", rules)
+        self.positions = handle.getMapState("positions", "topic_partition int", "topic_offset bigint")
+        self.accounts = handle.getMapState("accounts", "user_id bigint", "settled bigint, history binary")
+
+    def close(self) -> None:
+        pass
+
+    def _account(self, user: int) -> tuple[int, np.ndarray]:
+        known = self.accounts.getValue((user,))
+        return (known[0], np.frombuffer(bytes(known[1]), ROW)) if known else (FIRST, np.zeros(0, ROW))
+
+    def _start_with(self, stored: pd.DataFrame) -> None:
+        """Fill accounts with rows of stored logs; ``r_duration`` is set where a row's eviction still waits."""
+        users, rows = _rows(stored)
+        duration = stored["r_duration"].to_numpy(np.float64, na_value=np.nan)
+        for user, at in _by_account(users):
+            own, waits = rows[at], at[~np.isnan(duration[at])]
+            own["gone"] = gone_from(own, rows["seq"][waits], rows["created"][waits], duration[waits].astype(np.int64))
+            own = own[np.argsort(own["seq"], kind="stable")]
+            self.accounts.updateValue((user,), (int(own["seq"][-1]), own.tobytes()))
+
+    def _change_rules(self, changes: pd.DataFrame, newest: int) -> tuple[Rules, int]:
+        """The rule's versions with the changes, and the first arrival already scored that they concern."""
+        state = self.rules.get() if self.rules.exists() else None
+        versions = dict(zip(state[1], zip(state[2], state[3], state[4], strict=True), strict=True)) if state else {}
+        before = int(state[0]) if state else FIRST
+        late = NEVER
+        for row in changes.itertuples(index=False):
+            version = (row.r_type, float(row.r_amount), int(row.r_duration))
+            if versions.get(int(row.r_seq)) != version:
+                versions[int(row.r_seq)] = version
+                late = min(late, int(row.r_seq))
+        if self.fixed and len(versions) > 1:
+            versions = {max(versions): versions[max(versions)]}
+        seqs = sorted(versions)
+        columns = [[versions[seq][k] for seq in seqs] for k in range(3)]
+        self.rules.update((max(before, newest), seqs, *columns))
+        rules = Rules(np.array(seqs, np.int64), np.array(columns[0], object), np.array(columns[1], float), np.array(columns[2], np.int64), self.fixed)
+        return rules, late if late <= before and not self.fixed else NEVER
+
+    def _unseen(self, rows: np.ndarray, history: np.ndarray, settled: int, last: dict[int, int]) -> np.ndarray:
+        """The rows that are no copies: beyond the partition's last offset, or late and not in the history."""
+        repeated = rows["offset"] <= np.array([last.get(p, -1) for p in rows["partition"].tolist()], np.int64)
+        if not repeated.any():
+            return rows
+        known = set(zip(history["partition"].tolist(), history["offset"].tolist(), strict=True))
+        copies = [
+            again and (seq <= settled or (partition, offset) in known)
+            for again, seq, partition, offset in zip(repeated.tolist(), *(rows[c].tolist() for c in ("seq", "partition", "offset")), strict=True)
+        ]
+        return rows[~np.array(copies)]
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        stored = batch["kind"] == HISTORY_KIND
         if stored.any():
-            chunks.append(_history_columns(frame[stored]))
-            frame = frame[~stored]
-        if len(frame):
-            frames.append(frame)
-    if chunks:
-        _load_history(chunks, history, pending)
-    out_rows = []
-    if frames:
-        batch = pd.concat(frames, ignore_index=True)
-        # Copies of one topic record (same kind, partition and offset) count once.
+            self._start_with(batch[stored])
+            batch = batch[~stored]
         batch = batch.drop_duplicates(subset=["kind", "topic_partition", "topic_offset"])
-        batch = batch.sort_values(["seq", "kind", "topic_partition", "topic_offset"], kind="stable")
-        for row in batch.itertuples(index=False):
-            if row.kind == RULE_KIND:
-                changed = int(row.r_seq)
-                if changed not in versions:
-                    insort(version_seqs, changed)
-                versions[changed] = (changed, row.r_type, float(row.r_amount), int(row.r_duration))
+        txns = batch[batch["kind"] == TXN_KIND]
+        users, new = _rows(txns)
+        changes = txns[txns["r_seq"].notna()].head(1) if self.fixed else batch[batch["kind"] == RULE_KIND]
+        rules, late = self._change_rules(changes, int(new["seq"].max(initial=FIRST)))
+        partitions = np.unique(new["partition"]).tolist()
+        last = {p: known[0] for p in partitions if (known := self.positions.getValue((p,)))}
+        touched = dict(_by_account(users))
+        if late < NEVER:
+            touched = {int(user[0]): np.zeros(0, np.int64) for user in list(self.accounts.keys())} | touched
+        found = []
+        for user, at in touched.items():
+            settled, history = self._account(user)
+            own = self._unseen(new[at], history, settled, last)
+            if not len(own) and late == NEVER:
                 continue
-            if not pd.isna(row.r_seq):
-                # A rule attached upstream (a fixed rule set) overrides the state.
-                t_rule = (int(row.r_seq), row.r_type, float(row.r_amount), int(row.r_duration))
-            else:
-                before = bisect_right(version_seqs, int(row.seq))
-                if not before:
-                    continue
-                t_rule = versions[version_seqs[before - 1]]
-            t_rule_seq, t_type, t_limit, t_duration = t_rule
-            user, seq, created = int(row.user_id), int(row.seq), int(row.created_at)
-            arrival = seq // MICROS_PER_SECOND
-            hist = history[user]
-            waiting = pending.get(user)
-            if waiting:
-                still = []
-                for fire, cut, by_seq in waiting:
-                    if fire <= arrival:
-                        hist.evict(cut, up_to_seq=by_seq)
-                    else:
-                        still.append((fire, cut, by_seq))
-                pending[user] = still
-            hist.add(seq, created, float(row.amount))
-            value = selected_value(t_type, hist.window(created - t_duration, created, seq))
-            out_rows.append(
-                (seq, row.id, user, card_type, t_type, value, t_limit, t_rule_seq, value >= t_limit)
-            )
-            cut = created - t_duration
-            if created > arrival:
-                pending[user].append((created, cut, seq))
-            else:
-                hist.evict(cut, up_to_seq=seq)
-
-    flat_u, flat_s, flat_c, flat_a = [], [], [], []
-    for user, hist in history.items():
-        flat_u += [user] * hist.rows
-        flat_s += hist.seq[: hist.rows].tolist()
-        flat_c += hist.created[: hist.rows].tolist()
-        flat_a += hist.amount[: hist.rows].tolist()
-    pend_u, pend_f, pend_c, pend_s = [], [], [], []
-    for user, items in pending.items():
-        for fire, cut, by_seq in items:
-            pend_u.append(user)
-            pend_f.append(fire)
-            pend_c.append(cut)
-            pend_s.append(by_seq)
-    rules = [versions[q] for q in version_seqs]
-    state.update((*([v[k] for v in rules] for k in range(4)), flat_u, flat_s, flat_c, flat_a, pend_u, pend_f, pend_c, pend_s))
-    if out_rows:
-        yield pd.DataFrame(out_rows, columns=[f.name for f in SCORED_SCHEMA.fields])
+            history, settled, reported, before = score_account(history, settled, own, rules, self.late_delivery, late)
+            self.accounts.updateValue((user,), (settled, history.tobytes()))
+            if len(reported):
+                found.append((np.full(len(reported), user), reported, before))
+        for p in partitions:
+            self.positions.updateValue((p,), (max(last.get(p, -1), int(new["offset"][new["partition"] == p].max())),))
+        if found:
+            yield self._results(key[0], rules, *(np.concatenate(column) for column in zip(*found, strict=True)))
+
+    def _results(self, card_type: str, rules: Rules, users: np.ndarray, rows: np.ndarray, before: np.ndarray) -> pd.DataFrame:
+        which = np.searchsorted(rules.seq, rows["rule_seq"])
+        ids = rows["id"].astype(str).astype(object)
+        ids[~rows["has_id"]] = None
+        values = (
+            rows["seq"], ids, users, card_type, rules.kind[which], rows["value"], rules.limit[which], rows["rule_seq"], rows["alert"],
+            before, rows["partition"], rows["offset"],
+        )
+        return pd.DataFrame(dict(zip(SCORED_SCHEMA.names, values, strict=True)))
 
 
 def step_input(
@@ -298,7 +255,7 @@ def step_input(
             F.col("duration").cast("long").alias("r_duration"),
         )
         # Null-safe, so that Spark adds no filter on the card type below the watermark.
-        t = t.join(F.broadcast(fixed), t["card_type"].eqNullSafe(fixed["_card"]), "inner").drop("_card")
+        t = t.join(fixed, t["card_type"].eqNullSafe(fixed["_card"]), "inner").drop("_card")
     else:
         t = (
             t.withColumn("r_seq", F.lit(None).cast("long"))
@@ -349,9 +306,13 @@ def step_input(
     return out
 
 
-def score_stream(step: DataFrame) -> DataFrame:
-    """Every scored transaction of the stream, with its rule and whether it alerts."""
-    scored = step.groupBy("card_type", "shard").applyInPandasWithState(
-        score_group, SCORED_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
-    )
+def score_stream(step: DataFrame, fixed: bool = False) -> DataFrame:
+    """Every scored transaction of the stream, with its rule and whether it alerts.
+
+    A transaction comes again if a late delivery changes its result; the last one counts.
+    ``fixed`` says that rules are attached to the transactions.
+    """
+    for name, value in STATE_STORE_CONF.items():
+        step.sparkSession.conf.set(name, value)
+    scored = step.groupBy("card_type", "shard").transformWithStateInPandas(CardScorer(fixed), SCORED_SCHEMA, "Append", "None")
     return scored.withColumn("id", F.col("id").cast("long"))
