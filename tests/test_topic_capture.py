@@ -20,7 +20,7 @@ def test_capture_starts_where_asked(spark, tmp_path, start, expected):
     folder, table, checkpoint = (str(tmp_path / name) for name in ("topic", "table", "checkpoint"))
     for offsets in ([0, 1], [2, 3]):
         _publish(spark, folder, offsets)
-    for offsets in ([], [4, 5], [6, 7], []):
+    for offsets in ([], [4, 5], [5, 4, 6, 7], []):  # some records come twice
         if offsets:
             _publish(spark, folder, offsets)
         query = start_record_capture_stream(spark, folder, table, checkpoint, starting_offsets=start, available_now=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EARLIEST = -(1 << 63)
 MICROS_PER_SECOND = 1_000_000
 
 # Alert text; the wording says "greater than" although equality alerts too.
@@ -104,18 +105,19 @@ def arrival_day(seq: Column) -> Column:
 
 
 def window_start(created_at: Column, duration: Column) -> Column:
-    """First event second inside a trailing window, in 64-bit arithmetic."""
-    return created_at.cast("long") - duration.cast("long")
+    """First event second inside a trailing window; the smallest 64-bit number if it would lie below that."""
+    length = duration.cast("long")
+    return F.greatest(created_at.cast("long"), F.lit(EARLIEST) + length) - length
 
 
 def timer_ms(created_at: Column) -> Column:
-    """Event-time timer a stored transaction sets, in milliseconds."""
-    return created_at.cast("long") * F.lit(1000)
+    """Event-time timer a stored transaction sets, in milliseconds; null for dates beyond 64 bits."""
+    return F.try_multiply(created_at.cast("long"), F.lit(1000).cast("long"))
 
 
 def evict_before_ms(created_at: Column, duration: Column) -> Column:
     """Rows with ``created_at * 1000`` below this are expired by the timer."""
-    return window_start(created_at, duration) * F.lit(1000)
+    return F.try_multiply(window_start(created_at, duration), F.lit(1000).cast("long"))
 
 
 def amount_whole(amount: Column) -> Column:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.scalars import amount_fraction, amount_whole, widen
+from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY
 from vigil.session import materialize
 
@@ -71,17 +71,19 @@ def _each_level(band: Column) -> Column:
 
 def _block_asks(probes: DataFrame, keys: list[str]) -> DataFrame:
     """The blocks whose union is exactly each probe's ``[lo, hi]``, at most two per size; none for an empty range."""
-    left = -_shifted(-F.col("lo"), F.col("_level"))
-    right = _shifted(F.col("hi") + F.lit(1), F.col("_level"))
     one = F.lit(1).cast("long")
+    last = F.call_function("shiftleft", one, F.col("_level")) - one  # of a block
+    # From the first block that begins in the range to the last that ends in it.
+    left = _shifted(F.col("lo"), F.col("_level")) + (F.col("lo").bitwiseAND(last) != 0).cast("long")
+    right = _shifted(F.col("hi"), F.col("_level")) - (F.col("hi").bitwiseAND(last) != last).cast("long")
     ends = F.array(
         F.when(F.col("_left").bitwiseAND(one) == one, F.col("_left")),
-        F.when(F.col("_right").bitwiseAND(one) == one, F.col("_right") - one),
+        F.when(F.col("_right").bitwiseAND(one) != one, F.col("_right")),
     )
     return (
         probes.select(*keys, "probe_id", F.col("t_seq").alias("_at"), "lo", "hi", _each_level(F.col("band")).alias("_level"))
         .withColumns({"_left": left, "_right": right})
-        .where(F.col("_left") < F.col("_right"))
+        .where(F.col("_left") <= F.col("_right"))
         .select(*keys, "probe_id", "_at", "_level", F.explode(ends).alias("_block"))
         .where(F.col("_block").isNotNull())
     )
@@ -200,7 +202,7 @@ def trailing_count_sum(
     def probes(of: DataFrame, length: int, probe_id: Column) -> DataFrame:
         return of.select(
             *keys, probe_id.alias("probe_id"), F.col("seq").alias("t_seq"), "band",
-            (F.col("created_at") - F.lit(length)).alias("lo"), F.col("created_at").alias("hi"),
+            window_start(F.col("created_at"), F.lit(length)).alias("lo"), F.col("created_at").alias("hi"),
         )
 
     quiet = base.join(hot, keys, "left_anti") if count else base

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.functions.scalars import amount_fraction, amount_whole, widen
+from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
 
 KEY = ["user_id", "card_type"]
 
@@ -75,7 +75,7 @@ def window_pairs(
         *[F.col(c).alias(f"t_{c}") for c in probe_cols],
         F.explode(
             F.sequence(
-                F.floor((F.col("created_at") - F.col("duration")) / F.col("band")),
+                F.floor(window_start(F.col("created_at"), F.col("duration")) / F.col("band")),
                 F.floor(F.col("created_at") / F.col("band")),
             )
         ).alias("bucket"),
@@ -90,7 +90,7 @@ def window_pairs(
     )
     pairs = probes.join(rows, on=[*KEY, "bucket"], how="inner").where(
         (F.col("h_seq") <= F.col("t_seq"))
-        & (F.col("h_created_at") >= F.col("t_created_at") - F.col("t_duration"))
+        & (F.col("h_created_at") >= window_start(F.col("t_created_at"), F.col("t_duration")))
         & (F.col("h_created_at") <= F.col("t_created_at"))
     )
     return pairs.drop("bucket")
@@ -143,16 +143,17 @@ def window_stats(
 
 def running_max(
     df: DataFrame,
-    value: Column,
-    out: str,
+    value: Column | dict[str, Column],
+    out: str | None = None,
     keys: list[str] | None = None,
     order_col: str = "seq",
     inclusive: bool = False,
     forward: bool = True,
     chunk_us: int = ARRIVAL_CHUNK_US,
 ) -> DataFrame:
-    """Running maximum of ``value`` per key in arrival order.
+    """Running maximum of ``value`` per key in arrival order, as column ``out``.
 
+    A dictionary of values gives a running maximum for each name, in one scan.
     ``forward=True`` takes rows arriving before each row (``inclusive`` adds
     the row itself); ``forward=False`` takes rows arriving after it.  The scan
     is split by arrival hour so one hot key is spread over many tasks: a
@@ -161,18 +162,19 @@ def running_max(
     row per hour.
     """
     keys = keys or KEY
+    values = value if isinstance(value, dict) else {out: value}
     chunk = F.floor(F.col(order_col) / F.lit(chunk_us)).alias("_chunk")
     order = F.col(order_col) if forward else F.col(order_col).desc()
     chunk_order = F.col("_chunk") if forward else F.col("_chunk").desc()
     end = Window.currentRow if inclusive else -1
-    base = df.withColumn("_value", value).withColumn("_chunk", chunk)
+    base = df.withColumns({f"_value_{name}": v for name, v in values.items()} | {"_chunk": chunk})
     within = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    per_chunk = base.groupBy(*keys, "_chunk").agg(F.max("_value").alias("_chunk_max"))
+    per_chunk = base.groupBy(*keys, "_chunk").agg(*[F.max(f"_value_{name}").alias(f"_value_{name}") for name in values])
     earlier = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.select(*keys, "_chunk", F.max("_chunk_max").over(earlier).alias("_carry"))
+    carried = per_chunk.select(*keys, "_chunk", *[F.max(f"_value_{name}").over(earlier).alias(f"_carry_{name}") for name in values])
     return (
-        base.withColumn("_within", F.max("_value").over(within))
+        base.withColumns({f"_within_{name}": F.max(f"_value_{name}").over(within) for name in values})
         .join(carried, on=[*keys, "_chunk"])
-        .withColumn(out, F.greatest("_within", "_carry"))
-        .drop("_value", "_chunk", "_within", "_carry")
+        .withColumns({name: F.greatest(f"_within_{name}", f"_carry_{name}") for name in values})
+        .drop("_chunk", *[f"_{part}_{name}" for name in values for part in ("value", "within", "carry")])
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.scalars import window_start
 from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import alert_rows, threshold_violations
 from vigil.plans.replay import scored_window_values
@@ -26,7 +27,7 @@ def detect_alerts_between(
         raise ValueError("from_seq must be below to_seq")
     in_range = (F.col("seq") >= F.lit(from_seq)) & (F.col("seq") < F.lit(to_seq))
     probes = scored_transactions(txns.where(in_range), rules)
-    reach = probes.agg(F.min(F.col("created_at") - F.col("duration").cast("long")).alias("lo")).collect()[0]["lo"]
+    reach = probes.agg(F.min(window_start(F.col("created_at"), F.col("duration"))).alias("lo")).collect()[0]["lo"]
     if reach is None:
         return probes.sparkSession.createDataFrame([], ALERT_SCHEMA)
     history = txns.where((F.col("seq") < F.lit(to_seq)) & (F.col("created_at") >= F.lit(int(reach))))

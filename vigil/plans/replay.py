@@ -15,7 +15,7 @@ from vigil.functions.aggregates import AggregateRegistry, default_registry
 from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_value
 from vigil.operators.eviction import eviction_marks, retained_in_window
-from vigil.functions.scalars import amount_fraction, amount_whole, widen
+from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
 from vigil.operators.ranges import HOT_BUCKET_ROWS, arrived_in_ranges, band_pairs, hot_keys
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY, window_pairs, window_stats, with_band
 from vigil.session import materialize
@@ -100,8 +100,8 @@ def _pair_window_stats(
         marked = eviction_marks(scored)
         pairs = window_pairs(
             marked,
-            probe_cols=["rule_type", "cut_before"],
-            row_cols=["late", "expiry_seq"],
+            probe_cols=["rule_type", "cut_before", "epoch"],
+            row_cols=["late", "expiry_seq", "epoch"],
         ).where(retained_in_window())
     else:
         pairs = window_pairs(scored, probe_cols=["rule_type"])
@@ -121,21 +121,23 @@ def range_window_stats(
 
     Full retention: one range ``[created_at - duration, created_at]`` per
     transaction over all admitted rows.  Evict retention: rows that are not
-    late use the range narrowed to start at the largest cutoff of earlier
+    late use, within their epoch, the range narrowed to start at the largest cutoff of earlier
     arrivals; the rare late rows are paired explicitly and kept while the
     probe arrives no later than their expiry.
     """
     banded = with_band(scored)
-    start = F.col("created_at") - F.col("duration").cast("long")
+    start = window_start(F.col("created_at"), F.col("duration"))
+    keys = KEY
     if retention == "evict":
         banded = materialize(eviction_marks(banded))
         rows = banded.where(~F.col("late"))
+        keys = [*KEY, "epoch"]
         lo = F.greatest(start, F.coalesce(F.col("cut_before"), start))
     else:
         rows = banded
         lo = start
     probes = banded.where(_arrived_in("seq", seq_range)).select(
-        *KEY,
+        *keys,
         F.col("seq").alias("probe_id"),
         F.col("seq").alias("t_seq"),
         lo.alias("lo"),
@@ -144,7 +146,7 @@ def range_window_stats(
         "rule_type",
         start.alias("_full_lo"),
     )
-    stats = arrived_in_ranges(rows, probes, chunk_us=chunk)
+    stats = arrived_in_ranges(rows, probes, keys, chunk_us=chunk)
     if retention == "evict":
         full_range = probes.withColumn("lo", F.col("_full_lo"))
         stats = _add_late_rows(stats, full_range, banded.where(F.col("late")))
@@ -160,7 +162,7 @@ def range_window_stats(
         "seq",
     ).withColumn("window_avg", F.col("window_sum") / F.col("window_rows"))
     for agg in registry.row_aggregate_items():
-        out = out.join(_row_aggregate(banded, rows, probes, retention, agg), "seq", "left")
+        out = out.join(_row_aggregate(banded, rows, probes, retention, agg, keys), "seq", "left")
     return out
 
 
@@ -188,10 +190,10 @@ def _add_late_rows(stats: DataFrame, probes: DataFrame, late_rows: DataFrame) ->
     )
 
 
-def _row_aggregate(banded: DataFrame, rows: DataFrame, probes: DataFrame, retention: str, agg) -> DataFrame:
+def _row_aggregate(banded: DataFrame, rows: DataFrame, probes: DataFrame, retention: str, agg, keys: list[str]) -> DataFrame:
     """An aggregate over the window's amounts, for probes whose rule selects it (pairs needed)."""
     chosen = probes.where(F.col("rule_type") == F.lit(agg.name))
-    pairs = band_pairs(chosen, rows).select("probe_id", "h_amount")
+    pairs = band_pairs(chosen, rows, keys).select("probe_id", "h_amount")
     if retention == "evict":
         full = chosen.withColumn("lo", F.col("_full_lo"))
         late = band_pairs(full, banded.where(F.col("late")), row_cols=["expiry_seq"]).where(

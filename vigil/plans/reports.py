@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.aggregates import extended_registry
-from vigil.functions.scalars import arrival_day, widen
+from vigil.functions.scalars import arrival_day, widen, window_start
 from vigil.operators.admission import SCORED_COLUMNS, scored_transactions, valid_transactions
 from vigil.operators.alerts import threshold_violations
 from vigil.operators.components import components
@@ -332,7 +332,7 @@ def rule_change_window_overlap(txns: DataFrame, rules: DataFrame) -> DataFrame:
     met = scored.join(
         changed,
         (F.col("card_type") == F.col("_card")) & (F.col("_changed") <= F.col("seq"))
-        & (second >= F.col("created_at") - F.col("duration")) & (second <= F.col("created_at")),
+        & (second >= window_start(F.col("created_at"), F.col("duration"))) & (second <= F.col("created_at")),
     )
     changes = materialize(met.groupBy("seq").agg(F.count(F.lit(1)).alias("changes")))
     every = window_values(scored).select("seq", "user_id", "card_type", "rule_seq", "window_rows")
