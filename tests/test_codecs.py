@@ -5,8 +5,10 @@ Every payload below is made up for the test, including the broken ones.
 
 import json
 import math
+import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +186,45 @@ def test_number_text_matches_python(spark, value, text):
     got = spark.range(1).select(number_text(F.lit(value)).alias("t")).first().t
     assert got == text == repr(value)
     assert float(got) == value or (math.isnan(value) and math.isnan(float(got)))
+
+
+def _plain_txn(data):
+    """One record read field by field."""
+    try:
+        if data is None:
+            raise avro_codec.AvroError("truncated")
+        r = avro_codec._Reader(data)
+        fields = {"id": r.long(), "user_id": r.long(), "receiver": r.long(), "amount": r.float(), "created_at": r.long(), "card_type": r.string()}
+        r.finish()
+        if not math.isfinite(fields["amount"]):
+            raise avro_codec.AvroError("nonfinite_amount")
+        return {**fields, "reason": None}
+    except avro_codec.AvroError as error:
+        return {**dict.fromkeys(["id", "user_id", "receiver", "amount", "created_at", "card_type"]), "reason": error.reason}
+
+
+def test_columns_decode_like_single_records():
+    pick, records = random.Random(9), [None, b""]
+    for k in range(4000):
+        numbers = [pick.choice([0, -1, pick.getrandbits(40), -(1 << 63), (1 << 63) - 1]) for _ in range(4)]
+        amount = struct.pack("<f", pick.choice([1.5, -2.0, math.inf, math.nan]) if k % 9 == 0 else 3.25)
+        text = pick.choice(["GOLD", "", "日本 é"]).encode()
+        record = b"".join(map(avro_codec._zigzag, numbers[:3])) + amount + avro_codec._zigzag(numbers[3]) + avro_codec._zigzag(len(text)) + text
+        if k % 4 == 0:  # deliberately corrupted
+            record = bytearray(record)
+            record[pick.randrange(len(record))] = pick.randrange(0x80)
+            record = bytes(record[: pick.randint(0, len(record) + 5)]) + b"x" * pick.choice([0, 0, 2])
+        records.append(record)
+    for part in (records, records[:1], []):
+        assert avro_codec.decode_txn_columns(pa.array(part, pa.binary())).to_pylist() == [_plain_txn(data) for data in part]
+    assert avro_codec.decode_txn_columns(pa.array(records, pa.binary())[7:50]).to_pylist() == [_plain_txn(data) for data in records[7:50]]
+
+
+def test_alerts_are_written_as_json_lines_and_avro_files(spark, tmp_path):
+    rows = [(1, 7, "GOLD", "SUM", 'say "hi"\n é', 5), (2, 8, "GOLD", None, "", 6)]
+    alerts = spark.createDataFrame(rows, "seq long, user_id long, card_type string, window_type string, message string, alerted_at long")
+    json_codec.write_alert_lines(alerts, str(tmp_path / "lines"))
+    avro_codec.write_alert_files(alerts, str(tmp_path / "avro"))
+    expected = sorted(row[1:] for row in rows)
+    assert sorted(tuple(json.loads(line.value).values()) for line in spark.read.text(str(tmp_path / "lines")).collect()) == expected
+    assert sorted(map(tuple, avro_codec.read_alert_files(spark, str(tmp_path / "avro")).collect())) == expected

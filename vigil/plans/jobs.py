@@ -400,11 +400,17 @@ def read_rule_avro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(json_codec.encode_alert_json(detect_alerts(spark, data_dir)), fresh_work_dir(spark, "encode_alert_json"))
+    """Write the alerts as JSON lines; returns each alert's line."""
+    alerts = detect_alerts(spark, data_dir)
+    json_codec.write_alert_lines(alerts, fresh_work_dir(spark, "encode_alert_json"))
+    return json_codec.encode_alert_json(alerts)
 
 
 def write_alert_avro(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _written(avro_codec.write_alert_avro(detect_alerts(spark, data_dir)), fresh_work_dir(spark, "write_alert_avro"))
+    """Write the alerts as Avro files; returns each alert's record as bytes."""
+    alerts = detect_alerts(spark, data_dir)
+    avro_codec.write_alert_files(alerts, fresh_work_dir(spark, "write_alert_avro"))
+    return avro_codec.write_alert_avro(alerts)
 
 
 def message_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Avro binary payloads: one record per message, no container header.
 
-The decoder and encoder are small Arrow-batched pandas UDFs over the payload
-column; Spark partitions the records and runs them in parallel.  They follow
+Transactions are decoded column by column: all records of an Arrow batch advance one field
+at a time. Rules (a small table) and alerts go through small pandas UDFs.  They follow
 the Avro binary encoding: zig-zag variable-length longs and ints, 4-byte
 little-endian floats, and strings as a length followed by UTF-8 bytes.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import struct
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import (
@@ -25,11 +29,27 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from vigil.schemas import ALERT_RECORD_COLUMNS
 from vigil.sources.json_codec import accepted_only, dedupe_records
 
 # Rule type a version-1 record (written without a type) reads as.
 DEFAULT_RULE_TYPE = "AVG"
 
+# Spark's own Avro files, by class: the short name needs a package that not every session has.
+AVRO_FILES = "org.apache.spark.sql.avro.AvroFileFormat"
+# The alert record; only the window type may be missing.
+ALERT_AVRO = {
+    "type": "record",
+    "name": "Alert",
+    "fields": [
+        {"name": "user_id", "type": "long"},
+        {"name": "card_type", "type": "string"},
+        {"name": "window_type", "type": ["null", "string"]},
+        {"name": "message", "type": "string"},
+        {"name": "alerted_at", "type": "long"},
+    ],
+}
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -60,6 +80,8 @@ class _Reader:
             shift += 7
             if shift > 63:
                 raise AvroError("malformed")
+        if result >> 64:
+            raise AvroError("malformed")
         return (result >> 1) ^ -(result & 1)
 
     def int(self) -> int:
@@ -93,21 +115,82 @@ class _Reader:
             raise AvroError("trailing_bytes")
 
 
-def decode_txn_record(data: bytes | None) -> dict:
-    """Fields of one Avro transaction record, or the reason it is rejected."""
-    out = {"id": None, "user_id": None, "receiver": None, "amount": None, "created_at": None, "card_type": None, "reason": None}
+class _Columns:
+    """Reads the same field of many records at once; ``reason`` holds each record's first fault."""
+
+    def __init__(self, values: pa.Array):
+        values = values.cast(pa.large_binary())
+        _, offsets, data = values.buffers()
+        ends = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1] if len(values) else np.zeros(1, np.int64)
+        # A few bytes more, so that a record cut short can be read past its end.
+        self.data = np.concatenate([np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), np.zeros(4, np.uint8)])
+        self.at, self.end = ends[:-1].copy(), ends[1:]
+        self.reason = np.full(len(values), None, object)
+        self.fail(values.is_null().to_numpy(zero_copy_only=False), "truncated")
+
+    def fail(self, where: np.ndarray, reason: str) -> None:
+        self.reason[where & np.equal(self.reason, None)] = reason
+
+    def long(self) -> np.ndarray:
+        """Seven bits a byte, lowest first; the sign is the lowest bit."""
+        value, going = np.zeros(len(self.at), np.uint64), np.ones(len(self.at), bool)
+        for k in range(10):
+            cut = going & (self.at >= self.end)
+            self.fail(cut, "truncated")
+            going = going & ~cut
+            byte = np.where(going, self.data[np.minimum(self.at, len(self.data) - 1)], 0).astype(np.uint64)
+            if k == 9:
+                self.fail(byte > 1, "malformed")
+            value |= (byte & np.uint64(0x7F)) << np.uint64(7 * k)
+            self.at = self.at + going
+            going = going & (byte >= 0x80)
+            if not going.any():
+                break
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def float(self) -> np.ndarray:
+        self.fail(self.end - self.at < 4, "truncated")
+        at = np.minimum(self.at, len(self.data) - 4)
+        self.at = self.at + 4
+        return self.data[at[:, None] + np.arange(4)].view("<f4").ravel()
+
+    def string(self) -> pa.Array:
+        size = self.long()
+        self.fail(size < 0, "malformed")
+        self.fail(size > self.end - self.at, "truncated")
+        size = np.where(np.equal(self.reason, None), size, 0)
+        ends = np.cumsum(size)
+        inside = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.at - (ends - size), size)
+        offsets = pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64))
+        raw = pa.Array.from_buffers(pa.large_binary(), len(size), [None, offsets, pa.py_buffer(self.data[inside])])
+        self.at = self.at + size
+        try:
+            return raw.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = [_text(value) for value in raw.to_pylist()]
+            self.fail(np.array([text is None for text in texts]), "invalid_utf8")
+            return pa.array(texts, pa.string())
+
+    def finish(self) -> None:
+        self.fail(self.at != self.end, "trailing_bytes")
+
+
+def _text(raw: bytes) -> str | None:
     try:
-        if data is None:
-            raise AvroError("truncated")
-        r = _Reader(bytes(data))
-        rec = {"id": r.long(), "user_id": r.long(), "receiver": r.long(), "amount": r.float(), "created_at": r.long(), "card_type": r.string()}
-        r.finish()
-        if not math.isfinite(rec["amount"]):
-            raise AvroError("nonfinite_amount")
-        out.update(rec)
-    except AvroError as exc:
-        out["reason"] = exc.reason
-    return out
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+
+
+def decode_txn_columns(values: pa.Array) -> pa.Array:
+    """Fields of Avro transaction records, or the reason each is rejected."""
+    r = _Columns(values)
+    fields = {"id": r.long(), "user_id": r.long(), "receiver": r.long(), "amount": r.float(), "created_at": r.long(), "card_type": r.string()}
+    r.finish()
+    r.fail(~np.isfinite(fields["amount"]), "nonfinite_amount")
+    rejected = pa.array(~np.equal(r.reason, None))
+    columns = [pc.if_else(rejected, None, column if isinstance(column, pa.Array) else pa.array(column)) for column in fields.values()]
+    return pa.StructArray.from_arrays([*columns, pa.array(r.reason, pa.string())], names=[*fields, "reason"])
 
 
 def decode_rule_record(data: bytes | None, writer_version: int | None) -> dict:
@@ -181,9 +264,9 @@ RULE_DECODED = StructType(
 )
 
 
-@pandas_udf(TXN_DECODED)
-def _decode_txn_udf(values: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([decode_txn_record(v) for v in values])
+@F.arrow_udf(TXN_DECODED)
+def _decode_txn_udf(values: pa.Array) -> pa.Array:
+    return decode_txn_columns(values)
 
 
 @pandas_udf(RULE_DECODED)
@@ -240,3 +323,12 @@ def write_alert_avro(alerts: DataFrame) -> DataFrame:
         F.col("user_id"), F.col("card_type"), F.col("window_type"), F.col("message"), F.col("alerted_at")
     )
     return alerts.select("seq", payload.alias("payload"))
+
+
+def write_alert_files(alerts: DataFrame, path: str) -> None:
+    """Write the alerts to a folder of Avro files under ``ALERT_AVRO``."""
+    alerts.select(*ALERT_RECORD_COLUMNS).write.mode("overwrite").format(AVRO_FILES).option("avroSchema", json.dumps(ALERT_AVRO)).save(path)
+
+
+def read_alert_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format(AVRO_FILES).option("avroSchema", json.dumps(ALERT_AVRO)).load(path)

@@ -158,6 +158,11 @@ def decode_rule_json(records: DataFrame, dedupe: bool = True, keep: Sequence[str
     return accepted, rejected
 
 
+def write_alert_lines(alerts: DataFrame, path: str) -> None:
+    """Write the alerts' payloads to a folder of text files, one JSON object on each line."""
+    encode_alert_json(alerts).select("payload").write.mode("overwrite").text(path)
+
+
 def encode_alert_json(alerts: DataFrame) -> DataFrame:
     """seq and the JSON payload of each alert's five published fields.
 

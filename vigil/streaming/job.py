@@ -140,12 +140,8 @@ def alerts_of(scored: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite")
-    if fmt == "text":
-        writer.text(path)
-    else:
-        writer.parquet(path)
+def _write_batch(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
 
 
 @dataclass
@@ -181,20 +177,18 @@ class AlertFanout:
             n = alerts.count()
             _write_batch(changes.drop("was_alert"), f"{self.alerts_path}/batch={batch_id}")
             counts = [("table", n)]
-            if self.codec == "json":
-                payloads = json_codec.encode_alert_json(alerts).select(F.col("payload").alias("value"))
-            else:
-                payloads = avro_codec.write_alert_avro(alerts).select(F.col("payload").alias("value"))
             if self.kafka is not None:
+                encode = json_codec.encode_alert_json if self.codec == "json" else avro_codec.write_alert_avro
                 (
-                    payloads.write.format("kafka")
+                    encode(alerts).select(F.col("payload").alias("value")).write.format("kafka")
                     .option("kafka.bootstrap.servers", self.kafka["bootstrap"])
                     .option("topic", self.kafka["topic"])
                     .save()
                 )
                 counts.append(("topic", n))
             if self.sink_path is not None:
-                _write_batch(payloads, f"{self.sink_path}/batch={batch_id}", "text" if self.codec == "json" else "parquet")
+                write = json_codec.write_alert_lines if self.codec == "json" else avro_codec.write_alert_files
+                write(alerts, f"{self.sink_path}/batch={batch_id}")
                 counts.append(("folder", n))
             if self.daily_path is not None:
                 more = (~F.col("withdrawn")).cast("long") - F.col("was_alert").cast("long")
