@@ -99,7 +99,8 @@ def mixing_plan(rows: DataFrame, weights: Sequence[float], share: float, most: f
         plan = save_table(_narrow(rows, plan, level), "mixing-plan")
     # The last bucket holds one draw: its documents come in if that ends nearer to the budget.
     nearer = F.col("open") & (F.col("taken") + F.col("words") - F.col("budget") < F.col("budget") - F.col("taken"))
-    return plan.select("source", "source_size", "target", "whole", F.when(nearer, F.col("prefix") + 1).otherwise(F.col("prefix")).alias("below"))
+    below = F.when(F.col("budget") <= 0, 0).when(nearer, F.col("prefix") + 1).otherwise(F.col("prefix"))
+    return plan.select("source", "source_size", "target", "whole", below.cast("long").alias("below"))
 
 
 def mix_sources(

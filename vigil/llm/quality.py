@@ -161,11 +161,9 @@ def train_quality(
             pa.struct([("numbers", pa.binary()), ("values", pa.binary())]),
         )
 
-    rows = (
-        docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-        .select("_key", "_label", encode(F.col(text), *[F.col(m).cast("double") for m in metadata]).alias("x"))
-        .collect()
-    )
+    extra = [f"_metadata_{k}" for k in range(len(metadata))]
+    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), *[F.col(m).cast("double").alias(e) for m, e in zip(metadata, extra, strict=True)])
+    rows = texts.join(F.broadcast(chosen), "_key").select("_key", "_label", encode("_text", *extra).alias("x")).collect()
     rows.sort(key=lambda row: (row["_key"], row["_label"], bytes(row.x.numbers)))
     examples = [(np.frombuffer(row.x.numbers, np.int32), np.frombuffer(row.x["values"], np.float32)) for row in rows]
     return fit(examples, [row["_label"] for row in rows], _feature_count(metadata))
