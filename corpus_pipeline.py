@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before left, and its result is written
 before the next one starts. The data folder holds the tables that stages look
-things up in (``labels``, ``benchmark``).
+things up in (``labels``, ``benchmark``). Operators see a document as one column, so what
+they add never touches the document's own columns, whatever those are called. Only ``shard``,
+which the last stage adds, replaces a column of that name.
 """
 
 from __future__ import annotations
@@ -17,11 +19,17 @@ from vigil.sources.tables import table_path
 SHARDS = 16
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one column."""
+    return docs.select(F.struct(*docs.columns).alias("document"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier finds good."""
     originals = spark.read.parquet(table_path(sf_dir, "documents"))
     machine = quality.train_quality(originals, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.score_quality(docs, machine).where("quality_score >= 0.5").select(*docs.columns)
+    scored = quality.score_quality(_whole(docs), machine, text="document.text", metadata=("document.n_chars",))
+    return scored.where("quality_score >= 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no more than traces of the benchmark."""
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return decontamination.scan_benchmark(docs, benchmark).where(~decontamination.is_contaminated()).select(*docs.columns)
+    scanned = decontamination.scan_benchmark(_whole(docs), benchmark, text="document.text")
+    return scanned.where(~decontamination.is_contaminated()).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out the sources until each has its share of the words."""
-    return mixing.repeat_copies(mixing.mix_sources(docs)).select(*docs.columns)
+    mixed = mixing.mix_sources(_whole(docs), key="document.doc_id", text="document.text", source="document.source")
+    return mixing.repeat_copies(mixed).select("document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
