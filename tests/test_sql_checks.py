@@ -53,6 +53,7 @@ CASES = [
     ("fixed_window_features", jobs_sql.FIXED_WINDOW_FEATURES_SQL, ["seq", "n_1h", "sum_1h", "n_1d", "sum_1d", "n_7d", "sum_7d"]),
     ("message_redelivery_report", jobs_sql.MESSAGE_REDELIVERY_REPORT_SQL, ["topic_partition", "export_rows", "records", "doubled_rows", "redelivered", "empty"]),
     ("alert_cooldown_impact", jobs_sql.ALERT_COOLDOWN_IMPACT_SQL, ["card_type", "cooldown_s", "alerts", "suppressed"]),
+    ("rule_limit_drift", jobs_sql.RULE_LIMIT_DRIFT_SQL, ["card_type", "week", "scored", "alerts", "alert_share", "share_change"]),
     ("rule_removal_replay", jobs_sql.RULE_REMOVAL_REPLAY_SQL, ["seq", "id", "user_id", "card_type", "window_type", "agg_value", "rule_amount"]),
     ("rule_change_window_overlap", jobs_sql.RULE_CHANGE_WINDOW_OVERLAP_SQL, ["seq", "user_id", "card_type", "rule_seq", "changes", "window_rows", "other_rule_rows"]),
     ("alerted_account_rings", jobs_sql.ALERTED_ACCOUNT_RINGS_SQL, ["account", "ring", "ring_accounts", "alerts_paid", "alerts_received"]),

@@ -278,6 +278,11 @@ def sampled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sampled_alerts(txns, rules)
 
 
+def rule_limit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns, rules = _logs(spark, data_dir)
+    return reports.rule_limit_drift(txns, rules)
+
+
 def hot_key_window_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     txns, rules = _logs(spark, data_dir)
     return reports.hot_key_window_cost(txns, rules)

@@ -370,6 +370,15 @@ SELECT account, ring, ring_accounts,
        (SELECT count(*) FROM paid WHERE a = account) AS alerts_paid, (SELECT count(*) FROM paid WHERE b = account) AS alerts_received
 FROM rings
 """
+RULE_LIMIT_DRIFT_SQL = WINDOW_VALUES_CURRENT + """, weeks AS (
+  SELECT card_type, CAST(date_trunc('week', make_timestamp(seq)) AS DATE) AS week, count(*) AS scored,
+         count(*) FILTER (WHERE agg_value >= rule_amount) AS alerts
+  FROM vals GROUP BY ALL
+)
+SELECT w.card_type, w.week, w.scored, w.alerts, w.alerts / w.scored AS alert_share,
+       w.alerts / w.scored - b.alerts / b.scored AS share_change
+FROM weeks w LEFT JOIN weeks b ON b.card_type = w.card_type AND b.week = w.week - 7
+"""
 ALERT_COOLDOWN_IMPACT_SQL = WINDOW_VALUES + """, gaps AS (
   SELECT card_type, seq - lag(seq) OVER (PARTITION BY user_id, card_type ORDER BY seq) AS gap
   FROM vals WHERE agg_value >= rule_amount

@@ -254,6 +254,25 @@ def alert_cooldown_impact(txns: DataFrame, rules: DataFrame, cooldowns_s: list[i
     )
 
 
+def rule_limit_drift(txns: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per card type and calendar week: the share of transactions that alert, and its change from the week before.
+
+    The latest rules apply to the whole log, so a share moves only because payments do: a limit that ages shows
+    as a share that keeps rising or falling. Weeks begin on Monday (UTC); the change is null after a week without transactions.
+    """
+    week = F.to_date(F.date_trunc("week", F.timestamp_micros("seq"))).alias("week")
+    alerts = F.count_if(F.col("agg_value") >= F.col("rule_amount"))
+    shares = (
+        scored_window_values(txns, rules, rule_mode="current").groupBy("card_type", week)
+        .agg(F.count(F.lit(1)).alias("scored"), alerts.alias("alerts"))
+        .withColumn("alert_share", F.col("alerts") / F.col("scored"))
+    )
+    # One row per week of a card type.
+    before = Window.partitionBy("card_type").orderBy("week")
+    follows = F.date_diff("week", F.lag("week").over(before)) == 7
+    return shares.withColumn("share_change", F.when(follows, F.col("alert_share") - F.lag("alert_share").over(before)))
+
+
 def hot_key_window_cost(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Per (user_id, card_type): scored transactions and the rows in their windows, the work that scoring by pairs would take."""
     values = scored_window_values(txns, rules)
