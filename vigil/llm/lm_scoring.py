@@ -6,7 +6,9 @@ and the counts return to the documents, where the scores are summed.
 
 N-grams travel as sorted arrays per block of documents, each distinct n-gram of a
 block once. A word pair that stands in every document thus adds one entry per
-block, not one per occurrence.
+block, not one per occurrence. An n-gram is known by a hash of ``HASH_BITS`` bits, and
+sorted hashes are stored as differences. With 10 billion distinct n-grams, about one in
+seven million shares its hash with another.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from vigil.session import save_table
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_WORDS = 2_000_000
+HASH_BITS = 56
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -36,7 +39,7 @@ def _grams(words: np.ndarray, document: np.ndarray, order: int) -> np.ndarray:
     for back in range(min(order, len(words) + 1)):
         total[back:] += words[: len(words) - back] * _FACTORS[back]
     total = (total ^ (total >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    total = (total ^ (total >> np.uint64(29))) | np.uint64(1)
+    total = np.maximum((total ^ (total >> np.uint64(29))) >> np.uint64(64 - HASH_BITS), np.uint64(1))
     if order > 1:
         whole = np.zeros(len(words), bool)
         whole[order - 1 :] = document[order - 1 :] == document[: len(words) - order + 1]
@@ -44,11 +47,22 @@ def _grams(words: np.ndarray, document: np.ndarray, order: int) -> np.ndarray:
     return total
 
 
-def _by_partition(grams: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts sorted n-grams into their partitions, and where each partition starts."""
-    part = (grams >> np.uint64(1)) % np.uint64(partitions)
-    order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(partitions + 1))
+def _partition_starts(grams: np.ndarray, partitions: int) -> np.ndarray:
+    """Where each partition's hash range starts in sorted n-grams, and the end."""
+    width = (1 << HASH_BITS) // partitions + 1
+    return np.searchsorted(grams, np.arange(partitions + 1, dtype=np.uint64) * np.uint64(width))
+
+
+def _store(numbers: np.ndarray) -> bytes:
+    """Compress 64-bit numbers byte by byte: first all lowest bytes, last all highest, which are mostly 0."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _load(data: pa.Buffer | bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that ``_store`` compressed."""
+    planes = np.frombuffer(pa.decompress(data, 8 * count, codec="zstd"), np.uint8).reshape(8, count)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,35 +118,18 @@ def _distinct(words: np.ndarray, document: np.ndarray, order: int) -> tuple[np.n
     return grams[sort], counts[sort]
 
 
-def _pack_totals(totals: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Packed low halves of 64-bit totals, and the high halves if any is needed."""
-    totals = totals.astype(np.uint64)
-    high = (totals >> np.uint64(32)).astype("<u4")
-    return *pack(totals & np.uint64(0xFFFFFFFF)), high.tobytes() if high.any() else b""
-
-
-def _unpack_totals(control: bytes, data: bytes, high: bytes, count: int) -> np.ndarray:
-    totals = unpack(control, data, count).astype(np.int64)
-    return totals + (np.frombuffer(high, "<u4").astype(np.int64) << 32) if len(high) else totals
-
-
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of one partition's n-grams over all blocks and answer each block in its own order."""
     for group in sorted_groups(batches, 1):
-        grams = [np.frombuffer(x.as_buffer(), np.uint64) for chunk in group.column("grams").chunks for x in chunk]
-        counts = [
-            unpack(control.as_buffer(), data.as_buffer(), len(g))
-            for g, control, data in zip(grams, group.column("control"), group.column("data"), strict=True)
-        ]
+        sizes = group.column("n").to_pylist()
+        grams = [np.cumsum(_load(x.as_buffer(), n), dtype=np.uint64) for x, n in zip(group.column("steps"), sizes, strict=True)]
+        counts = [_load(x.as_buffer(), n) for x, n in zip(group.column("counts"), sizes, strict=True)]
         _, codes = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(codes, np.concatenate(counts))[codes]
-        answers = [_pack_totals(x) for x in np.split(totals, np.cumsum([len(g) for g in grams])[:-1])]
+        answers = [_store(x) for x in np.split(totals, np.cumsum(sizes)[:-1])]
         yield pa.RecordBatch.from_arrays(
-            [
-                group.column("block").combine_chunks(), group.column("part").combine_chunks(), pa.array([len(g) for g in grams], pa.int64()),
-                pa.array([a[0] for a in answers], pa.binary()), pa.array([a[1] for a in answers], pa.binary()), pa.array([a[2] for a in answers], pa.binary()),
-            ],
-            names=["block", "part", "n", "control", "data", "high"],
+            [*(group.column(name).combine_chunks() for name in ("block", "part", "n")), pa.array(answers, pa.binary())],
+            names=["block", "part", "n", "totals"],
         )
 
 
@@ -183,23 +180,21 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", or
                 if not len(words):
                     continue
                 grams, counts = _distinct(words, document, order)
-                sort, starts = _by_partition(grams, partitions)
-                grams, counts = grams[sort], counts[sort]
+                starts = _partition_starts(grams, partitions)
                 for part in np.flatnonzero(np.diff(starts)):
                     low, high = starts[part], starts[part + 1]
-                    control, data = pack(counts[low:high])
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([part], pa.int64()), pa.array([block.as_py()], pa.int64()), pa.array([grams[low:high].tobytes()], pa.binary()),
-                            pa.array([control], pa.binary()), pa.array([data], pa.binary()),
+                            pa.array([part], pa.int64()), pa.array([block.as_py()], pa.int64()), pa.array([high - low], pa.int64()),
+                            pa.array([_store(np.diff(grams[low:high], prepend=np.uint64(0)))], pa.binary()), pa.array([_store(counts[low:high])], pa.binary()),
                         ],
-                        names=["part", "block", "grams", "control", "data"],
+                        names=["part", "block", "n", "steps", "counts"],
                     )
 
-    asked = blocks.select("block", "lengths", "vocabulary", "control", "data").mapInArrow(ask, "part bigint, block bigint, grams binary, control binary, data binary")
+    asked = blocks.select("block", "lengths", "vocabulary", "control", "data").mapInArrow(ask, "part bigint, block bigint, n bigint, steps binary, counts binary")
     answers = (
-        asked.repartition("part").sortWithinPartitions("part").mapInArrow(_count, "block bigint, part bigint, n bigint, control binary, data binary, high binary")
-        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "control", "data", "high"))).alias("answers"))
+        asked.repartition("part").sortWithinPartitions("part").mapInArrow(_count, "block bigint, part bigint, n bigint, totals binary")
+        .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "totals"))).alias("answers"))
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,11 +205,8 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", or
                 sums = np.zeros(len(counts))
                 if len(words):
                     grams, _ = _distinct(words, document, order)
-                    sort, _ = _by_partition(grams, partitions)
-                    totals = np.empty(len(grams), np.int64)
-                    totals[sort] = np.concatenate(
-                        [_unpack_totals(*(a[name].as_buffer() for name in ("control", "data", "high")), a["n"].as_py()) for a in answered]
-                    )
+                    # Partitions are hash ranges, so their answers follow each other in the order of the n-grams.
+                    totals = np.concatenate([_load(a["totals"].as_buffer(), a["n"].as_py()) for a in answered]).astype(np.int64)
                     sums = _score(counts, words, document, grams, totals, order, corpus_words)
                 yield pa.RecordBatch.from_arrays([keys.values, pa.array(counts, pa.int64()), pa.array(sums, pa.float64())], names=["key", "n_words", "log10_score"])
 
