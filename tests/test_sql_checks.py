@@ -57,6 +57,9 @@ CASES = [
     ("rule_removal_replay", jobs_sql.RULE_REMOVAL_REPLAY_SQL, ["seq", "id", "user_id", "card_type", "window_type", "agg_value", "rule_amount"]),
     ("rule_change_window_overlap", jobs_sql.RULE_CHANGE_WINDOW_OVERLAP_SQL, ["seq", "user_id", "card_type", "rule_seq", "changes", "window_rows", "other_rule_rows"]),
     ("alerted_account_rings", jobs_sql.ALERTED_ACCOUNT_RINGS_SQL, ["account", "ring", "ring_accounts", "alerts_paid", "alerts_received"]),
+    ("daily_history_totals", jobs_sql.DAILY_HISTORY_TOTALS_SQL, ["user_id", "card_type", "hour_start", "txns", "total_amount", "max_amount"]),
+    ("late_alert_revision", jobs_sql.LATE_ALERT_REVISION_SQL, ["seq", "user_id", "card_type", "late_rows", "agg_arrival", "agg_final", "alert_arrival", "alert_final"]),
+    ("pass_through_payments", jobs_sql.PASS_THROUGH_PAYMENTS_SQL, ["seq", "payer", "account", "amount_in", "payments_on", "paid_on"]),
     ("detect_alerts_incremental", replay.DETECT_ALERTS_SQL, ["seq", "id", "user_id", "card_type", "window_type", "agg_value", "rule_amount", "message"]),
 ]
 

@@ -104,6 +104,11 @@ def arrival_day(seq: Column) -> Column:
     return F.to_date(F.timestamp_micros(seq))
 
 
+def floor_div(value: Column, width: int) -> Column:
+    """``value / width`` rounded down, exact for all 64-bit numbers."""
+    return F.call_function("div", value, F.lit(width)) - (value % F.lit(width) < 0).cast("int")
+
+
 def window_start(created_at: Column, duration: Column) -> Column:
     """First event second inside a trailing window; the smallest 64-bit number if it would lie below that."""
     length = duration.cast("long")

@@ -145,6 +145,26 @@ def arrived_in_ranges(
     return joined.groupBy("probe_id").agg(*[merge[c](value).alias(c) for c, value in combined.items()])
 
 
+def totals_in_ranges(rows: DataFrame, probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per probe: n, whole and fraction (the split sum) and max of the rows in its ``[lo, hi]``, whenever they arrived.
+
+    Block totals need no order of arrival, so they are plain sums, joined to the
+    probes that ask for them. Probes without rows in their range are missing.
+    """
+    block = [*(keys or KEY), "_level", "_block"]
+    totals = (
+        rows.select(*block[:-2], "created_at", "amount", _each_level(F.col("band")).alias("_level"))
+        .withColumn("_block", _shifted(F.col("created_at"), F.col("_level")))
+        .groupBy(*block)
+        .agg(
+            F.count("amount").alias("n"), F.sum(amount_whole(F.col("amount"))).alias("whole"),
+            F.sum(amount_fraction(F.col("amount"))).alias("fraction"), F.max(widen(F.col("amount"))).alias("max"),
+        )
+    )
+    asked = _block_asks(probes, block[:-2]).join(totals, block)
+    return asked.groupBy("probe_id").agg(*[F.sum(c).alias(c) for c in ("n", "whole", "fraction")], F.max("max").alias("max"))
+
+
 def band_pairs(probes: DataFrame, rows: DataFrame, keys: list[str] | None = None, row_cols: list[str] | None = None) -> DataFrame:
     """Every (probe, row) with the row in ``[lo, hi]`` and arrived no later than the probe.
 

@@ -16,9 +16,10 @@ from vigil.functions.scalars import evict_before_ms, timer_ms, window_start
 from vigil.operators import admission, approx, eviction, profiles, rules as rule_ops
 from vigil.operators.alerts import alert_records as shape_alert_records
 from vigil.operators.alerts import threshold_violations as violations_of
+from vigil.operators.onward import pass_through_payments as payments_passed_on
 from vigil.operators.ranges import trailing_count_sum
 from vigil.operators.windows import window_pairs
-from vigil.plans import ingest, incremental, replay, reports
+from vigil.plans import history_totals, incremental, ingest, replay, reports, revision
 from vigil.session import fresh_work_dir, save_table
 from vigil.sources import avro_codec, json_codec, topics
 from vigil.sources.tables import (
@@ -471,3 +472,32 @@ def detect_alerts_incremental(spark: SparkSession, data_dir: str, intervals: int
         incremental.append_alerts_between(spark, txns, rules, start, end, table)
     incremental.append_alerts_between(spark, txns, rules, bounds[-2], bounds[-1], table)
     return incremental.read_alert_table(spark, table)
+
+
+def daily_history_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly history totals, extended by one arrival day after another; the last day is run twice, which changes nothing."""
+    txns, rules = _logs(spark, data_dir)
+    table = fresh_work_dir(spark, "history_totals")
+    days = history_totals.arrival_days(txns)
+    for day in [*days, *days[-1:]] or [0]:
+        history_totals.extend_history_totals(txns, rules, table, range(day, day + 1))
+    return history_totals.read_history_totals(spark, table)
+
+
+# Looking back ----------------------------------------------------------------
+
+
+def late_alert_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revision.late_alert_revision(*_logs(spark, data_dir))
+
+
+def pass_through_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments_passed_on(read_card_txns(spark, table_path(data_dir, "card_txns")))
+
+
+def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover rejected records with numbers sent as text, and compare the alerts with and without them."""
+    out = fresh_work_dir(spark, "repair_rejected_messages")
+    txns, repaired_txns = revision.repair_records(_export(spark, data_dir, "txn_messages"), "txn", f"{out}/card_txns", f"{out}/txn_rejects")
+    rules, repaired_rules = revision.repair_records(_export(spark, data_dir, "rule_messages"), "rule", f"{out}/card_rules", f"{out}/rule_rejects")
+    return revision.repaired_alert_changes(txns, rules, repaired_txns, repaired_rules)

@@ -388,3 +388,43 @@ SELECT card_type, c.cooldown_s, count(*) AS alerts,
 FROM gaps CROSS JOIN (SELECT unnest([60, 600, 3600, 86400])::BIGINT AS cooldown_s) c
 GROUP BY card_type, c.cooldown_s
 """
+
+DAILY_HISTORY_TOTALS_SQL = _with(VALID_RULES, VALID_TXNS, SCORED_LOG) + """
+SELECT user_id, card_type, created_at - ((created_at % 3600) + 3600) % 3600 AS hour_start, count(*) AS txns,
+       sum(floor(amount::DOUBLE)) + sum(amount::DOUBLE - floor(amount::DOUBLE)) AS total_amount, max(amount)::DOUBLE AS max_amount
+FROM scored GROUP BY ALL
+"""
+
+LATE_ALERT_REVISION_SQL = WINDOW_VALUES + """, late AS (
+  SELECT a.seq, b.amount::DOUBLE AS amount
+  FROM scored a JOIN scored b
+    ON a.user_id = b.user_id AND a.card_type = b.card_type AND b.seq > a.seq
+   AND b.created_at >= a.created_at - a.duration AND b.created_at < a.created_at
+), together AS (
+  SELECT t_seq AS seq, h_amount AS amount, 0 AS is_late FROM pairs WHERE t_seq IN (SELECT seq FROM late)
+  UNION ALL SELECT seq, amount, 1 FROM late
+), final AS (
+  SELECT seq, sum(is_late)::BIGINT AS late_rows, count(*) AS n, max(amount) AS m,
+         sum(floor(amount)) + sum(amount - floor(amount)) AS s
+  FROM together GROUP BY seq
+), both_values AS (
+  SELECT seq, user_id, card_type, late_rows, agg_value AS agg_arrival, rule_amount,
+         CASE WHEN window_type = 'SUM' THEN s WHEN window_type = 'MAX' THEN greatest(m, 0.0) ELSE s / n END AS agg_final
+  FROM vals JOIN final USING (seq)
+)
+SELECT seq, user_id, card_type, late_rows, agg_arrival, agg_final,
+       agg_arrival >= rule_amount AS alert_arrival, agg_final >= rule_amount AS alert_final
+FROM both_values WHERE agg_arrival >= rule_amount OR agg_final >= rule_amount
+"""
+
+PASS_THROUGH_PAYMENTS_SQL = """
+WITH payments AS (
+  SELECT seq, user_id, receiver, created_at, amount::DOUBLE AS amount FROM card_txns
+  WHERE user_id IS NOT NULL AND created_at IS NOT NULL AND isfinite(amount) AND amount > 0
+    AND (receiver IS NULL OR receiver <> user_id)
+)
+SELECT p.seq, p.user_id AS payer, p.receiver AS account, p.amount AS amount_in, count(*) AS payments_on,
+       sum(floor(o.amount)) + sum(o.amount - floor(o.amount)) AS paid_on
+FROM payments p JOIN payments o ON o.user_id = p.receiver AND o.created_at BETWEEN p.created_at AND p.created_at + 3600
+GROUP BY ALL HAVING paid_on >= amount_in
+"""

@@ -158,6 +158,18 @@ def decode_rule_json(records: DataFrame, dedupe: bool = True, keep: Sequence[str
     return accepted, rejected
 
 
+def unquote_numbers(value: Column, whole: Sequence[str], any_number: Sequence[str]) -> Column:
+    """The payload with numbers sent as text turned into numbers.
+
+    A text counts if all of it is a JSON number: an integer in the fields ``whole``, any in ``any_number``.
+    """
+    integer = r"-?(?:0|[1-9][0-9]*)"
+    text = payload_text(value)
+    for fields, number in ((whole, integer), (any_number, integer + r"(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?")):
+        text = F.regexp_replace(text, rf'("(?:{"|".join(fields)})"\s*:\s*)"({number})"', "$1$2")
+    return text.cast("binary")
+
+
 def write_alert_lines(alerts: DataFrame, path: str) -> None:
     """Write the alerts' payloads to a folder of text files, one JSON object on each line."""
     encode_alert_json(alerts).select("payload").write.mode("overwrite").text(path)
