@@ -224,6 +224,10 @@ class AlertJobPaths:
     def reject_checkpoint(self) -> str:
         return f"{self.root}/checkpoint/rejects"
 
+    @property
+    def start(self) -> str:
+        return f"{self.root}/start_positions"
+
     @property
     def alerts(self) -> str:
         return f"{self.root}/alerts"
@@ -253,6 +257,19 @@ class AlertJobPaths:
         return f"{self.root}/alert_days"
 
 
+def _behind_start(records: DataFrame, location: str, positions_path: str) -> DataFrame:
+    """The records of a folder topic behind those that it held when this was first called.
+
+    The last offset of each partition at that time is a stored table, so that later calls begin at the same place.
+    """
+    spark = records.sparkSession
+    if latest_version(spark, positions_path, below=1) is None:
+        held = spark.read.schema(records.schema).parquet(location).groupBy("topic_partition").agg(F.max("topic_offset").alias("held_offset"))
+        held.coalesce(1).write.mode("overwrite").parquet(f"{positions_path}/v=0")
+    held = spark.read.schema("topic_partition int, held_offset bigint").parquet(f"{positions_path}/v=0")
+    return records.join(held, "topic_partition", "left").where("held_offset IS NULL OR topic_offset > held_offset").select(*records.columns)
+
+
 def start_alert_job(
     spark: SparkSession,
     txn_location: str,
@@ -271,9 +288,14 @@ def start_alert_job(
     rule_starting_offsets: str = RULE_STARTING_OFFSETS,
     keep_scored: bool = False,
     stored: StoredLogs | None = None,
+    from_latest: bool = False,
 ) -> list[StreamingQuery]:
     """Start the alert query and the reject quarantine query.
 
+    With ``from_latest``, the first start begins both topics behind the records that they
+    hold by then; no earlier transaction counts and no earlier rule applies. Restarts, which take the
+    same argument, go on from the stored positions.
+
     With ``stored``, history and rules from before the live records are loaded
     on the first start, so that no window begins empty; restarts take the same argument.
 
@@ -284,16 +306,25 @@ def start_alert_job(
     """
     paths = AlertJobPaths(root)
     versioned = codec == "avro"
-    txn_records = topic_stream(
-        spark, txn_location, fmt=fmt, topic=txn_topic, starting_offsets=TXN_STARTING_OFFSETS,
-        max_files_per_trigger=max_files_per_trigger,
-    )
-    rule_records = None
-    if rule_location is not None:
-        rule_records = topic_stream(
+    if from_latest:
+        rule_starting_offsets = "latest"
+
+    def txn_topic_records() -> DataFrame:
+        records = topic_stream(
+            spark, txn_location, fmt=fmt, topic=txn_topic, starting_offsets=TXN_STARTING_OFFSETS,
+            max_files_per_trigger=max_files_per_trigger,
+        )
+        return _behind_start(records, txn_location, f"{paths.start}/transactions") if from_latest and fmt == "files" else records
+
+    def rule_topic_records() -> DataFrame:
+        records = topic_stream(
             spark, rule_location, fmt=fmt, topic=rule_topic, starting_offsets=rule_starting_offsets,
             versioned=versioned, max_files_per_trigger=max_files_per_trigger,
         )
+        return _behind_start(records, rule_location, f"{paths.start}/rules") if from_latest and fmt == "files" else records
+
+    txn_records = txn_topic_records()
+    rule_records = rule_topic_records() if rule_location is not None else None
     scored = scored_stream(
         txn_records, rule_records, codec=codec, shards=shards, fixed_rules=fixed_rules,
         stored=_stored_streams(spark, stored, paths.stored, paths.checkpoint, fixed_rules) if stored else None,
@@ -315,18 +346,10 @@ def start_alert_job(
     ).start()
 
     reject_parts = []
-    _, txn_rejects = decode_records(
-        topic_stream(spark, txn_location, fmt=fmt, topic=txn_topic, starting_offsets=TXN_STARTING_OFFSETS,
-                     max_files_per_trigger=max_files_per_trigger),
-        "txn", codec,
-    )
+    _, txn_rejects = decode_records(txn_topic_records(), "txn", codec)
     reject_parts.append(txn_rejects.withColumn("topic", F.lit("transactions")))
     if rule_location is not None:
-        _, rule_rejects = decode_records(
-            topic_stream(spark, rule_location, fmt=fmt, topic=rule_topic, starting_offsets=rule_starting_offsets,
-                         versioned=versioned, max_files_per_trigger=max_files_per_trigger),
-            "rule", codec,
-        )
+        _, rule_rejects = decode_records(rule_topic_records(), "rule", codec)
         reject_parts.append(rule_rejects.withColumn("topic", F.lit("rules")))
     rejects = reject_parts[0]
     for part in reject_parts[1:]:
