@@ -115,6 +115,28 @@ def test_any_delivery_gives_the_same_results(seed):
     assert last == expected(payments, rules)
 
 
+def test_state_is_read_and_written_for_many_accounts_at_once():
+    class CountingMap(Map):
+        calls = 0
+
+        def getValue(self, key):
+            self.calls += 1
+            return super().getValue(key)
+
+        def updateValue(self, key, value):
+            self.calls += 1
+            super().updateValue(key, value)
+
+    scorer, accounts = group(), 3_000
+    scorer.accounts = CountingMap()
+    payments = [payment(k * SECOND, k % accounts - 5, k - k % 7, k % 11 + 0.25) for k in range(1, 3 * accounts)]
+    rules = [rule(0, "SUM", 10.0, accounts + 3), rule(2 * accounts * SECOND, "MAX", 9.0, 2 * accounts)]
+    half = len(payments) // 2
+    rows = [*deliver(scorer, [*rules, *payments[:half]]), *deliver(scorer, payments[half:])]
+    assert scorer.accounts.calls <= 2 * 2 * 2**keyed.SLOT_BITS
+    assert {row.seq: (row.agg_value, row.alert) for row in rows} == expected(payments, rules)
+
+
 def test_history_is_let_go_after_the_late_delivery_time():
     scorer = group(late_delivery=100 * SECOND)
     deliver(scorer, [rule(0, "SUM", 10.0, 50)])

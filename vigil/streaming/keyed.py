@@ -5,8 +5,10 @@ history is kept per (user_id, card_type).  Spark has no broadcast state, so
 transactions are grouped by ``(card_type, shard)`` with ``shard =
 pmod(xxhash64(user_id), shards)``, and each rule change is copied to all
 shards of its card type.  A group's state holds the versions of the rule, the last
-offset seen of each topic partition, and a map with one entry for each account. A
-micro-batch reads and writes only the entries of the accounts that it touches.
+offset seen of each topic partition, and the histories of its accounts in a map with at most
+``2 ** SLOT_BITS`` entries. A micro-batch reads and writes only the entries of the accounts that it
+touches, and scores all these accounts together: one entry or call for each account would cost far
+more than the few payments that most accounts have.
 
 Semantics per transaction ``t``, in the order of arrival (seq):
 
@@ -52,12 +54,14 @@ from pyspark.sql.types import (
 from vigil.functions.scalars import MICROS_PER_SECOND
 from vigil.streaming.history import FIRST, NEVER, ROW, Rules, gone_from, score_account
 
-# Accounts are entries of their own only in this state store; its changelog holds what a micro-batch wrote.
+# Only this state store keeps the entries of a map apart; its changelog holds what a micro-batch wrote.
 STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 LATE_DELIVERY = 3600 * MICROS_PER_SECOND
+# Accounts of a group are spread over this many entries of its state, as a power of two.
+SLOT_BITS = 6
 
 RULE_KIND = 0
 TXN_KIND = 1
@@ -102,21 +106,21 @@ SCORED_SCHEMA = StructType(
 )
 
 
-def _rows(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Accounts and history rows of transactions."""
+def _rows(frame: pd.DataFrame) -> np.ndarray:
+    """History rows of transactions."""
     rows = np.zeros(len(frame), ROW)
     for name, column in (("seq", "seq"), ("created", "created_at"), ("amount", "amount"), ("partition", "topic_partition"), ("offset", "topic_offset")):
         rows[name] = frame[column].to_numpy(ROW[name])
+    rows["user"] = frame["user_id"].astype(np.int64).to_numpy()
     rows["has_id"] = frame["id"].notna().to_numpy()
     rows["id"] = frame["id"].fillna("0").astype(np.int64).to_numpy()
-    rows["gone"] = NEVER
-    return frame["user_id"].astype(np.int64).to_numpy(), rows
+    rows["gone"], rows["settled"] = NEVER, FIRST
+    return rows
 
 
-def _by_account(users: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(users, kind="stable")
-    for at in np.split(order, np.flatnonzero(np.diff(users[order])) + 1) if len(order) else ():
-        yield int(users[at[0]]), at
+def _slots(users: np.ndarray) -> np.ndarray:
+    """The state entry of each account."""
+    return ((users.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 class CardScorer(StatefulProcessor):
@@ -129,24 +133,35 @@ class CardScorer(StatefulProcessor):
         rules = "newest bigint, seq array<bigint>, type array<string>, amount array<double>, duration array<bigint>"
         self.rules = handle.getValueState("rules", rules)
         self.positions = handle.getMapState("positions", "topic_partition int", "topic_offset bigint")
-        self.accounts = handle.getMapState("accounts", "user_id bigint", "settled bigint, history binary")
+        self.accounts = handle.getMapState("accounts", "slot bigint", "settled bigint, history binary")
 
     def close(self) -> None:
         pass
 
-    def _account(self, user: int) -> tuple[int, np.ndarray]:
-        known = self.accounts.getValue((user,))
-        return (known[0], np.frombuffer(bytes(known[1]), ROW)) if known else (FIRST, np.zeros(0, ROW))
+    def _histories(self, slots: list[int]) -> tuple[int, np.ndarray]:
+        """The rows of all accounts in some entries, and the latest arrival up to which results are final."""
+        known = [entry for slot in slots if (entry := self.accounts.getValue((slot,)))]
+        return max((entry[0] for entry in known), default=FIRST), np.frombuffer(b"".join(bytes(entry[1]) for entry in known), ROW)
+
+    def _keep(self, slots: list[int], rows: np.ndarray) -> None:
+        """Write the entries anew with the rows of their accounts."""
+        of = _slots(rows["user"])
+        order = np.argsort(of, kind="stable")
+        rows, ends = rows[order], np.searchsorted(of[order], slots, "right")
+        for slot, begin, end in zip(slots, np.searchsorted(of[order], slots, "left"), ends, strict=True):
+            own = rows[begin:end]
+            self.accounts.updateValue((slot,), (int(own["settled"].max(initial=FIRST)), own.tobytes()))
 
     def _start_with(self, stored: pd.DataFrame) -> None:
         """Fill accounts with rows of stored logs; ``r_duration`` is set where a row's eviction still waits."""
-        users, rows = _rows(stored)
+        rows = _rows(stored)
         duration = stored["r_duration"].to_numpy(np.float64, na_value=np.nan)
-        for user, at in _by_account(users):
-            own, waits = rows[at], at[~np.isnan(duration[at])]
-            own["gone"] = gone_from(own, rows["seq"][waits], rows["created"][waits], duration[waits].astype(np.int64))
-            own = own[np.argsort(own["seq"], kind="stable")]
-            self.accounts.updateValue((user,), (int(own["seq"][-1]), own.tobytes()))
+        waits = ~np.isnan(duration)
+        rows["gone"] = gone_from(rows, rows[waits], duration[waits].astype(np.int64))
+        rows = rows[np.lexsort((rows["seq"], rows["user"]))]
+        _, begin, account = np.unique(rows["user"], return_index=True, return_inverse=True)
+        rows["settled"] = np.maximum.reduceat(rows["seq"], begin)[account]
+        self._keep(np.unique(_slots(rows["user"])).tolist(), rows)
 
     def _change_rules(self, changes: pd.DataFrame, newest: int) -> tuple[Rules, int]:
         """The rule's versions with the changes, and the first arrival already scored that they concern."""
@@ -173,9 +188,12 @@ class CardScorer(StatefulProcessor):
         if not repeated.any():
             return rows
         known = set(zip(history["partition"].tolist(), history["offset"].tolist(), strict=True))
+        final = dict(zip(history["user"].tolist(), history["settled"].tolist(), strict=True)) if rows["seq"].min() <= settled else {}
         copies = [
-            again and (seq <= settled or (partition, offset) in known)
-            for again, seq, partition, offset in zip(repeated.tolist(), *(rows[c].tolist() for c in ("seq", "partition", "offset")), strict=True)
+            again and (seq <= final.get(user, FIRST) or (partition, offset) in known)
+            for again, user, seq, partition, offset in zip(
+                repeated.tolist(), *(rows[c].tolist() for c in ("user", "seq", "partition", "offset")), strict=True
+            )
         ]
         return rows[~np.array(copies)]
 
@@ -187,35 +205,33 @@ class CardScorer(StatefulProcessor):
             batch = batch[~stored]
         batch = batch.drop_duplicates(subset=["kind", "topic_partition", "topic_offset"])
         txns = batch[batch["kind"] == TXN_KIND]
-        users, new = _rows(txns)
+        new = _rows(txns)
         changes = txns[txns["r_seq"].notna()].head(1) if self.fixed else batch[batch["kind"] == RULE_KIND]
         rules, late = self._change_rules(changes, int(new["seq"].max(initial=FIRST)))
-        partitions = np.unique(new["partition"]).tolist()
-        last = {p: known[0] for p in partitions if (known := self.positions.getValue((p,)))}
-        touched = dict(_by_account(users))
+        newest = {int(p): int(new["offset"][new["partition"] == p].max()) for p in np.unique(new["partition"])}
+        last = {p: known[0] for p in newest if (known := self.positions.getValue((p,)))}
+        touched = set(_slots(new["user"]).tolist())
         if late < NEVER:
-            touched = {int(user[0]): np.zeros(0, np.int64) for user in list(self.accounts.keys())} | touched
-        found = []
-        for user, at in touched.items():
-            settled, history = self._account(user)
-            own = self._unseen(new[at], history, settled, last)
-            if not len(own) and late == NEVER:
-                continue
-            history, settled, reported, before = score_account(history, settled, own, rules, self.late_delivery, late)
-            self.accounts.updateValue((user,), (settled, history.tobytes()))
-            if len(reported):
-                found.append((np.full(len(reported), user), reported, before))
-        for p in partitions:
-            self.positions.updateValue((p,), (max(last.get(p, -1), int(new["offset"][new["partition"] == p].max())),))
-        if found:
-            yield self._results(key[0], rules, *(np.concatenate(column) for column in zip(*found, strict=True)))
-
-    def _results(self, card_type: str, rules: Rules, users: np.ndarray, rows: np.ndarray, before: np.ndarray) -> pd.DataFrame:
+            touched |= {int(slot[0]) for slot in list(self.accounts.keys())}
+        slots = sorted(touched)
+        settled, history = self._histories(slots)
+        new = self._unseen(new, history, settled, last)
+        reported = new[:0]
+        if len(new) or late < NEVER:
+            concerned = np.isin(history["user"], new["user"]) | (late < NEVER)
+            rows, _, reported, before = score_account(history[concerned], settled, new, rules, self.late_delivery, late)
+            self._keep(slots, np.concatenate([history[~concerned], rows]))
+        for p in newest:
+            self.positions.updateValue((p,), (max(last.get(p, -1), newest[p]),))
+        if len(reported):
+            yield self._results(key[0], rules, reported, before)
+
+    def _results(self, card_type: str, rules: Rules, rows: np.ndarray, before: np.ndarray) -> pd.DataFrame:
         which = np.searchsorted(rules.seq, rows["rule_seq"])
         ids = rows["id"].astype(str).astype(object)
         ids[~rows["has_id"]] = None
         values = (
-            rows["seq"], ids, users, card_type, rules.kind[which], rows["value"], rules.limit[which], rows["rule_seq"], rows["alert"],
+            rows["seq"], ids, rows["user"], card_type, rules.kind[which], rows["value"], rules.limit[which], rows["rule_seq"], rows["alert"],
             before, rows["partition"], rows["offset"],
         )
         return pd.DataFrame(dict(zip(SCORED_SCHEMA.names, values, strict=True)))
