@@ -354,13 +354,18 @@ def start_alert_job(
     rejects = reject_parts[0]
     for part in reject_parts[1:]:
         rejects = rejects.unionByName(part)
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        # The rejects are read twice; decoding all records to find them again would cost far more.
+        batch.persist()
+        try:
+            unseen = unseen_records(batch, batch_id, f"{paths.reject_checkpoint}_positions", ("topic",))
+            unseen.write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
     reject_query = _trigger(
-        rejects.writeStream.foreachBatch(
-            lambda df, batch_id: unseen_records(df, batch_id, f"{paths.reject_checkpoint}_positions", ("topic",))
-            .write.mode("overwrite")
-            .parquet(f"{paths.rejects}/batch={batch_id}")
-        ).option("checkpointLocation", paths.reject_checkpoint),
-        available_now,
+        rejects.writeStream.foreachBatch(quarantine).option("checkpointLocation", paths.reject_checkpoint), available_now
     ).start()
     return [alerts_query, reject_query]
 
