@@ -37,12 +37,14 @@ from vigil.session import materialize
 # less than entering and reading the blocks; above it the pair count grows
 # with the square of the density.
 HOT_BUCKET_ROWS = 1_024
+# Nor may one task hold a key with more rows than this, however short its windows are.
+LARGEST_KEY_ROWS = 500_000
 # Largest hot-key table sent whole to every task.
 HOT_KEY_BROADCAST_LIMIT = 200_000
 
 
 def hot_keys(rows: DataFrame, max_bucket_rows: int, keys: list[str] | None = None) -> tuple[DataFrame, int]:
-    """Keys with more than ``max_bucket_rows`` rows in one event-time bucket of width ``band``.
+    """Keys with more than ``max_bucket_rows`` rows in one event-time bucket of width ``band``, or too many for one task.
 
     At most ``rows / max_bucket_rows`` keys qualify; the table is broadcast
     only after a count proves it small, otherwise it is joined by shuffle.
@@ -53,7 +55,9 @@ def hot_keys(rows: DataFrame, max_bucket_rows: int, keys: list[str] | None = Non
     per_bucket = rows.groupBy(*keys, F.floor(F.col("created_at") / F.col("band")).alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    hot = materialize(per_bucket.where(F.col("_rows") > max_bucket_rows).select(*keys).distinct())
+    large = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > LARGEST_KEY_ROWS)
+    dense = per_bucket.where(F.col("_rows") > max_bucket_rows)
+    hot = materialize(dense.select(*keys).unionByName(large.select(*keys)).distinct())
     count = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count()
     return (F.broadcast(hot) if count <= HOT_KEY_BROADCAST_LIMIT else hot), count
 

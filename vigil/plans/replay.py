@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.aggregates import AggregateRegistry, default_registry
+from vigil.operators.accounts import windows_by_account
 from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_value
 from vigil.operators.eviction import eviction_marks, retained_in_window
@@ -59,7 +60,7 @@ def window_values(
     transactions of those arrivals are returned; all rows stay in the windows.
 
     ``method="ranges"`` is the linear plan of ``vigil.operators.ranges``;
-    ``"pairs"`` pairs every transaction with its window rows (band join),
+    ``"pairs"`` looks at every transaction's window rows, account by account,
     whose cost grows with the rows per window.  ``"auto"`` splits keys by
     density: keys with more than ``hot_bucket_rows`` rows in one window-length
     bucket take the range plan, the others the pair plan.  Windows never span
@@ -96,6 +97,15 @@ def _arrived_in(seq: str, seq_range: tuple[int, int] | None) -> Column:
 def _pair_window_stats(
     scored: DataFrame, retention: str, registry: AggregateRegistry, seq_range: tuple[int, int] | None
 ) -> DataFrame:
+    if not registry.row_aggregate_items():
+        start = window_start(F.col("created_at"), F.col("duration"))
+        found = windows_by_account(scored.withColumn("_start", start), ["_start"], evict=retention == "evict")
+        return found.where(_arrived_in("seq", seq_range)).select(
+            *scored.columns,
+            F.col("_start_n").alias("window_rows"),
+            (F.col("_start_whole") + F.col("_start_fraction")).alias("window_sum"),
+            *[F.col(f"_start_{c}").alias(f"window_{c}") for c in ("max", "min", "first")],
+        ).withColumn("window_avg", F.col("window_sum") / F.col("window_rows"))
     if retention == "evict":
         marked = eviction_marks(scored)
         pairs = window_pairs(
