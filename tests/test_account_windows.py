@@ -4,6 +4,8 @@ import pytest
 
 from tests.models import stream_alerts_model
 from tests.test_properties import _frames, _median_free, make_inputs
+from vigil.operators.admission import valid_transactions
+from vigil.operators.ranges import trailing_count_sum
 from vigil.plans.replay import scored_window_values
 
 
@@ -28,3 +30,11 @@ def test_accounts_that_go_on_in_the_next_batch(spark, retention):
         spark.conf.set(name, before)
     want = stream_alerts_model(txns, _median_free(rules), hold_back=False, evict=retention == "evict")
     assert got == {seq: value for seq, (value, _) in want.items()}
+
+
+def test_fixed_windows_of_quiet_accounts_are_shuffled_once(spark, capsys):
+    """All window lengths are counted in one pass."""
+    txns, rules = make_inputs(4)
+    trailing_count_sum(valid_transactions(_frames(spark, txns, rules)[0]), {"a": 10, "b": 5000}).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "Join" not in plan

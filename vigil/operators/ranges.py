@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
+from vigil.operators.accounts import windows_by_account
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY
 from vigil.session import materialize
 
@@ -216,7 +217,7 @@ def trailing_count_sum(
     ``[t.created_at - length, t.created_at]``.
 
     Result: seq plus ``n_<tag>`` and ``sum_<tag>`` per window.  Busy keys read
-    running totals of event-time blocks, the others pair rows within the longest window.
+    running totals of event-time blocks, the others are scored account by account.
     """
     keys = keys or KEY
     longest = max(1, *windows.values())
@@ -230,18 +231,13 @@ def trailing_count_sum(
         )
 
     quiet = base.join(hot, keys, "left_anti") if count else base
-    sums = []
-    for tag, length in windows.items():
-        inside = F.col("h_created_at") >= F.col("hi") - F.lit(length)
-        sums += [
-            F.count(F.when(inside, F.lit(1))).alias(f"n_{tag}"),
-            (
-                F.sum(F.when(inside, amount_whole(F.col("h_amount")))) + F.sum(F.when(inside, amount_fraction(F.col("h_amount"))))
-            ).alias(f"sum_{tag}"),
-        ]
-    paired = band_pairs(probes(quiet, longest, F.col("seq")), quiet, keys).groupBy(F.col("probe_id").alias("seq")).agg(*sums)
+    begins = {f"_{tag}": window_start(F.col("created_at"), F.lit(length)) for tag, length in windows.items()}
+    counted = windows_by_account(quiet.withColumns(begins), list(begins), keys).select("seq", *[
+        c for tag in windows
+        for c in (F.col(f"_{tag}_n").alias(f"n_{tag}"), (F.col(f"_{tag}_whole") + F.col(f"_{tag}_fraction")).alias(f"sum_{tag}"))
+    ])
     if not count:
-        return paired
+        return counted
     busy = base.join(hot, keys, "left_semi")
     asked = None
     for tag, length in windows.items():
@@ -255,4 +251,4 @@ def trailing_count_sum(
             F.max(F.when(mine, F.col("n"))).alias(f"n_{tag}"),
             F.max(F.when(mine, F.col("whole") + F.col("fraction"))).alias(f"sum_{tag}"),
         ]
-    return paired.unionByName(found.groupBy(F.col("probe_id.seq").alias("seq")).agg(*picks))
+    return counted.unionByName(found.groupBy(F.col("probe_id.seq").alias("seq")).agg(*picks))
