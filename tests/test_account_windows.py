@@ -7,6 +7,7 @@ from tests.test_properties import _frames, _median_free, make_inputs
 from vigil.operators.admission import valid_transactions
 from vigil.operators.ranges import trailing_count_sum
 from vigil.plans.replay import scored_window_values
+from vigil.plans.reports import retention_mode_diff
 
 
 def test_quiet_accounts_are_shuffled_once(spark, capsys):
@@ -38,3 +39,9 @@ def test_fixed_windows_of_quiet_accounts_are_shuffled_once(spark, capsys):
     trailing_count_sum(valid_transactions(_frames(spark, txns, rules)[0]), {"a": 10, "b": 5000}).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
+def test_retention_modes_are_compared_without_a_join(spark, capsys):
+    """The replay with eviction carries the values of the full one along."""
+    retention_mode_diff(*_frames(spark, *make_inputs(4))).explain()
+    assert "Join" not in capsys.readouterr().out

@@ -191,15 +191,12 @@ def rule_change_impact(txns: DataFrame, rules: DataFrame) -> DataFrame:
 
 def retention_mode_diff(txns: DataFrame, rules: DataFrame) -> DataFrame:
     """Transactions that alert under one retention mode but not the other."""
-    full = scored_window_values(txns, rules).select(
-        "seq", F.col("agg_value").alias("agg_full"), (F.col("agg_value") >= F.col("rule_amount")).alias("in_full")
-    )
-    evict = scored_window_values(txns, rules, retention="evict").select(
-        "seq", F.col("agg_value").alias("agg_evict"), (F.col("agg_value") >= F.col("rule_amount")).alias("in_evict")
-    )
-    return full.join(evict, "seq").where(F.col("in_full") != F.col("in_evict")).select(
-        "seq", "in_full", "in_evict", "agg_full", "agg_evict"
-    )
+    # The second replay carries the values of the first along, so they need not be joined.
+    scored = scored_transactions(txns, rules).drop("id", "rule_seq")
+    full = window_values(scored).select(*scored.columns, F.col("agg_value").alias("agg_full"))
+    both = window_values(full, retention="evict").withColumnRenamed("agg_value", "agg_evict")
+    alerts = {f"in_{mode}": F.col(f"agg_{mode}") >= F.col("rule_amount") for mode in ("full", "evict")}
+    return both.withColumns(alerts).where("in_full <> in_evict").select("seq", "in_full", "in_evict", "agg_full", "agg_evict")
 
 
 def late_transactions(txns: DataFrame, rules: DataFrame) -> DataFrame:
