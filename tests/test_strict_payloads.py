@@ -78,3 +78,12 @@ def test_registered_minimum_on_busy_and_quiet_keys(spark, hot_bucket_rows):
     registry = default_registry().register("MIN", from_stats=lambda: F.col("window_min"))
     values = scored_window_values(_log(spark, [5, 3, 4, 2, 9]), _rules(spark, "MIN", 1.0), registry=registry, hot_bucket_rows=hot_bucket_rows)
     assert [r.agg_value for r in values.orderBy("seq").collect()] == [5, 3, 3, 2, 2]
+
+
+def test_each_payload_is_parsed_once(spark):
+    records = spark.createDataFrame([], TOPIC_RECORD_SCHEMA)
+    for decode in (json_codec.decode_txn_json, json_codec.decode_rule_json):
+        for rows in decode(records.repartition(2), dedupe=False):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            # The second is only evaluated for payloads with NaN or Infinity.
+            assert plan.count("from_json(") == 2 and plan.count("parseJson") == 1

@@ -41,22 +41,29 @@ def _with_corrupt(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(CORRUPT, StringType())])
 
 
-def _is_json_text(text: Column, field: str) -> Column:
-    """True unless ``field`` is present with a non-string, non-null JSON value."""
-    variant = F.try_parse_json(text)
-    kind = F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
+def _is_json_text(wrapped: Column, text: Column, field: str) -> Column:
+    """True unless ``field`` is present with a non-string, non-null JSON value; ``wrapped`` is the parse of ``[text]``."""
+    kind = F.schema_of_variant(F.variant_get(wrapped, f"$[0].{field}", "variant"))
     # NaN and Infinity literals are not JSON, so the variant parse fails on
     # such payloads; fall back to looking at the first character of the value.
     token = F.regexp_extract(text, rf'"{field}"\s*:\s*(.)', 1)
     by_token = (token == F.lit("")) | (token == F.lit('"')) | (token == F.lit("n"))
-    return F.when(variant.isNotNull(), kind.isNull() | kind.isin("STRING", "VOID")).otherwise(by_token)
+    return F.when(wrapped.isNotNull(), F.coalesce(kind, F.lit("VOID")).isin("STRING", "VOID")).otherwise(by_token)
 
 
-def _is_one_value(text: Column) -> Column:
-    """The text is exactly one JSON value: nothing follows it, not even another value."""
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _is_one_value(wrapped: Column, text: Column) -> Column:
+    """The text is exactly one JSON value: nothing follows it, not even another value.
+
+    The parse of ``[text]`` tells, unless NaN or Infinity literals made it fail.
+    """
+    first, second = (F.variant_get(wrapped, f"$[{k}]", "variant") for k in (0, 1))
     options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", options)) == 1, F.lit(False))
+    listed = F.size(F.from_json(_in_brackets(text), "array<string>", options)) == 1
+    return F.when(wrapped.isNotNull(), first.isNotNull() & second.isNull()).otherwise(F.coalesce(listed, F.lit(False)))
 
 
 def _is_quoted_nonfinite(text: Column) -> Column:
@@ -64,6 +71,16 @@ def _is_quoted_nonfinite(text: Column) -> Column:
     return ~is_finite(F.col("_json.amount")) & text.rlike(r'"amount"\s*:\s*"')
 
 
+def with_reason(decoded: DataFrame, reason: Column) -> DataFrame:
+    """Add the reject ``reason``, which is null for accepted rows.
+
+    It is the column of a generator, since a filter on it then stays above the decoding. Spark moves a
+    filter on a plain column below, and decodes each payload again for every field that its condition reads.
+    """
+    judged = decoded.withColumn("_reason", reason)
+    return judged.select(*decoded.columns, F.explode(F.array("_reason")).alias("reason"))
+
+
 def accepted_only(judged: DataFrame) -> DataFrame:
     """Rows without a reject reason.
 
@@ -83,17 +100,17 @@ def _parse(records: DataFrame, schema: StructType, text_fields: list[str]) -> Da
     text = payload_text(F.col("value"))
     parsed = records.withColumn("_text", text).withColumn(
         "_json", F.from_json(F.col("_text"), _with_corrupt(schema), JSON_OPTIONS)
-    )
+    ).withColumn("_wrapped", F.try_parse_json(_in_brackets(F.col("_text"))))
     types_ok = None
     for field in text_fields:
-        ok = _is_json_text(F.col("_text"), field)
+        ok = _is_json_text(F.col("_wrapped"), F.col("_text"), field)
         types_ok = ok if types_ok is None else types_ok & ok
     malformed = (
         F.col("_text").isNull()
         | F.col("_json").isNull()
         | F.col(f"_json.{CORRUPT}").isNotNull()
         | ~types_ok
-        | ~_is_one_value(F.col("_text"))
+        | ~_is_one_value(F.col("_wrapped"), F.col("_text"))
         | F.coalesce(_is_quoted_nonfinite(F.col("_text")), F.lit(False))
     )
     return parsed.withColumn("_malformed", malformed)
@@ -116,7 +133,7 @@ def decode_txn_json(records: DataFrame, dedupe: bool = True, keep: Sequence[str]
         .when(missing, "missing_field")
         .when(~is_finite(_payload_field("amount")), "nonfinite_amount")
     )
-    judged = parsed.withColumn("reason", reason)
+    judged = with_reason(parsed, reason)
     position = [] if dedupe else ["topic_partition", "topic_offset"]
     accepted = accepted_only(judged).select(
         F.col("msg_seq").alias("seq"),
@@ -144,7 +161,7 @@ def decode_rule_json(records: DataFrame, dedupe: bool = True, keep: Sequence[str
         .when(~is_finite(_payload_field("amount")), "nonfinite_amount")
         .when(_payload_field("duration") < 0, "negative_duration")
     )
-    judged = parsed.withColumn("reason", reason)
+    judged = with_reason(parsed, reason)
     position = [] if dedupe else ["topic_partition", "topic_offset"]
     accepted = accepted_only(judged).select(
         F.col("msg_seq").alias("seq"),
