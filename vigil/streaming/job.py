@@ -148,7 +148,8 @@ def _write_batch(df: DataFrame, path: str) -> None:
 class AlertFanout:
     """``foreachBatch`` writer: each micro-batch's alerts go to every sink once.
 
-    The scored micro-batch is computed once (persisted); from it the alerts
+    The scored micro-batch is computed once (persisted), and its few alerts
+    are gathered into one partition for each core; from them the alerts
     are written to the alert table (rows before encoding), to the alert
     folder or topic as encoded payloads, and shown on the console (at most
     ``preview_rows``).  Optional outputs: all scored rows, per-sink record
@@ -172,9 +173,11 @@ class AlertFanout:
         try:
             if self.scored_path is not None:
                 _write_batch(scored, f"{self.scored_path}/batch={batch_id}")
-            changes = alerts_of(scored).persist()
+            found = alerts_of(scored).persist()
+            n = found.where("NOT withdrawn").count()
+            files = scored.sparkSession.sparkContext.defaultParallelism
+            changes = found.coalesce(files)
             alerts = changes.where("NOT withdrawn").select(*ALERT_COLUMNS)
-            n = alerts.count()
             _write_batch(changes.drop("was_alert"), f"{self.alerts_path}/batch={batch_id}")
             counts = [("table", n)]
             if self.kafka is not None:
@@ -192,7 +195,8 @@ class AlertFanout:
                 counts.append(("folder", n))
             if self.daily_path is not None:
                 more = (~F.col("withdrawn")).cast("long") - F.col("was_alert").cast("long")
-                changes.groupBy("card_type", arrival_day(F.col("seq")).alias("day"), "user_id").agg(F.sum(more).alias("alerts")).write.mode("overwrite").parquet(f"{self.daily_path}/batch={batch_id}")
+                by_account = changes.repartition(files, "card_type", "user_id").groupBy("card_type", arrival_day(F.col("seq")).alias("day"), "user_id")
+                by_account.agg(F.sum(more).alias("alerts")).write.mode("overwrite").parquet(f"{self.daily_path}/batch={batch_id}")
             shown = min(n, self.preview_rows) if self.console else 0
             if shown:
                 alerts.show(self.preview_rows, truncate=False)
@@ -201,7 +205,7 @@ class AlertFanout:
                 scored.sparkSession.createDataFrame(counts, "sink string, alerts long").write.mode(
                     "overwrite"
                 ).parquet(f"{self.counts_path}/batch={batch_id}")
-            changes.unpersist()
+            found.unpersist()
         finally:
             scored.unpersist()
 
