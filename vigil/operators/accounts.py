@@ -20,6 +20,7 @@ from vigil.operators.windows import KEY
 # Most window rows that are listed at once.
 LISTED_ROWS = 1 << 20
 TOTALS = {"n": LongType(), "whole": DoubleType(), "fraction": DoubleType(), "max": DoubleType(), "min": DoubleType(), "first": LongType()}
+LATE_TOTALS = {f"late_{name}": TOTALS[name] for name in ("n", "whole", "fraction", "max")}
 
 
 def _evicted_by(cut: np.ndarray, created: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -34,7 +35,14 @@ def _evicted_by(cut: np.ndarray, created: np.ndarray, end: np.ndarray) -> np.nda
     return at
 
 
-def _totals(account: np.ndarray, created: np.ndarray, amount: np.ndarray, start: np.ndarray, evict: bool) -> dict[str, np.ndarray]:
+def total_fields(starts: list[str], late: bool) -> list[StructField]:
+    """The columns that hold the totals of one window for each column of ``starts``."""
+    return [StructField(f"{start}_{name}", kind) for start in starts for name, kind in (TOTALS | (LATE_TOTALS if late else {})).items()]
+
+
+def _totals(
+    account: np.ndarray, created: np.ndarray, amount: np.ndarray, start: np.ndarray, evict: bool, late: bool
+) -> dict[str, np.ndarray]:
     """The totals of each row's window; rows are sorted by account and arrival."""
     place = np.arange(len(account))
     gone = _evicted_by(start, created, np.searchsorted(account, account, "right")) if evict else np.full(len(account), len(account))
@@ -43,11 +51,23 @@ def _totals(account: np.ndarray, created: np.ndarray, amount: np.ndarray, start:
     dated, opens = (account * len(seconds) + part for part in np.split(rank, 2))
     low, high = np.searchsorted(dated[order], opens, "left"), np.searchsorted(dated[order], dated, "right")
     found = {name: np.empty(len(account), np.int64 if kind == LongType() else np.float64) for name, kind in TOTALS.items()}
+    if late:
+        found |= {"late_n": np.zeros(len(account), np.int64), "late_whole": np.zeros(len(account)), "late_fraction": np.zeros(len(account))}
+        found["late_max"] = np.full(len(account), -np.inf)
     sizes = high - low
     for part in np.split(place, np.flatnonzero(np.diff(np.cumsum(sizes) // LISTED_ROWS)) + 1):
         size = sizes[part]
         probe = np.repeat(part, size)
         at = order[np.arange(len(probe)) + np.repeat(low[part] - np.cumsum(size) + size, size)]
+        if late:
+            after = (at > probe) & (created[at] < created[probe])
+            having, begin, count = np.unique(probe[after], return_index=True, return_counts=True)
+            listed = amount[at[after]]
+            whole = np.floor(listed)
+            found["late_n"][having] = count
+            if len(having):
+                for name, total, values in (("whole", np.add, whole), ("fraction", np.add, listed - whole), ("max", np.maximum, listed)):
+                    found[f"late_{name}"][having] = total.reduceat(values, begin)
         there = (at <= probe) & (gone[at] >= probe)
         probe, at = probe[there], at[there]
         begin = np.searchsorted(probe, part)  # every window holds its own row
@@ -61,15 +81,17 @@ def _totals(account: np.ndarray, created: np.ndarray, amount: np.ndarray, start:
     return found
 
 
-def windows_by_account(rows: DataFrame, starts: list[str], keys: list[str] | None = None, evict: bool = False) -> DataFrame:
+def windows_by_account(
+    rows: DataFrame, starts: list[str], keys: list[str] | None = None, evict: bool = False, late: bool = False
+) -> DataFrame:
     """The rows with the totals of one window for each column of ``starts``, which holds the window's first second.
 
     A window ends at its row's ``created_at`` and holds rows that arrived no later. With ``evict``,
     each row removes those older than its window from the windows of all later ones. Adds n, whole
-    and fraction (the split sum), max, min and first (event time) as ``<start>_<name>``.
+    and fraction (the split sum), max, min and first (event time) as ``<start>_<name>``. ``late`` adds late_n,
+    late_whole, late_fraction and late_max: those of the window's rows that arrived afterwards, without the row's own second.
     """
     keys = keys or KEY
-    added = [StructField(f"{start}_{name}", kind) for start in starts for name, kind in TOTALS.items()]
     placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy("seq")))
 
     def scored(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -77,7 +99,7 @@ def windows_by_account(rows: DataFrame, starts: list[str], keys: list[str] | Non
         account = np.cumsum(place == 1)
         table = table.drop_columns("_place")
         for start in starts:
-            for name, values in _totals(account, created, amount.astype(np.float64), table[start].to_numpy(), evict).items():
+            for name, values in _totals(account, created, amount.astype(np.float64), table[start].to_numpy(), evict, late).items():
                 table = table.append_column(f"{start}_{name}", pa.array(values))
         yield from table.to_batches()
 
@@ -94,4 +116,4 @@ def windows_by_account(rows: DataFrame, starts: list[str], keys: list[str] | Non
         if held:
             yield from scored(pa.Table.from_batches(held))
 
-    return placed.mapInArrow(scan, StructType([*rows.schema.fields, *added]))
+    return placed.mapInArrow(scan, StructType([*rows.schema.fields, *total_fields(starts, late)]))

@@ -1,49 +1,56 @@
-"""Aggregates over event-time ranges, restricted to rows that arrived first, at linear cost.
-
-Every window question here has the same shape: for a probe ``t`` with a range
-``[lo, hi]`` of event seconds, aggregate the rows ``h`` of the same key with
-``lo <= h.created_at <= hi`` and ``h.seq <= t.seq``.  Pairing each probe with
-its rows costs the sum of all window sizes, which grows with the square of
-the rows per window of a busy key.  ``arrived_in_ranges`` avoids that:
-
-* Event time is cut into blocks of 1, 2, 4, ... seconds.  Each row enters one
-  block per size, and any range is the union of at most two blocks per size.
-* Inside each block, running totals in arrival order hold the count, sum,
-  extremes and first event time of the rows so far.  A probe reads the total
-  as of its own arrival, so rows that arrived later never enter it and
-  disorder costs nothing extra.
-
-The work per row and probe depends on the logarithm of the longest window
-only.  Blocks are split by arrival hour, so no task holds one key, nor one
-large block of it.
-
-``rows`` need the key columns, seq, created_at, amount and band; ``probes``
-need the key columns, probe_id, t_seq, lo, hi and band, where band is at least
-every ``hi - lo`` of the probes of that key's card type.
+"""Trailing windows of any account: quiet ones whole, busy ones in pieces, at nearly linear cost.
+
+Every window question here has the same shape: for a row ``t`` with a range
+``[start, created_at]`` of event seconds, aggregate the rows ``h`` of the same key with
+``start <= h.created_at <= t.created_at`` and ``h.seq <= t.seq``.  Pairing each row with
+those of its window costs the sum of all window sizes, which grows with the square of
+the rows per window of a busy key.  ``windows_by_piece`` avoids that:
+
+* The arrivals of a key are cut into pieces of about ``PIECE_ROWS`` rows, and each row is
+  shuffled to its piece only.
+* Whatever else the windows of a piece hold arrived with earlier pieces, so that only its event time
+  matters. These rows come as totals for each second, of the parts of event time that the piece's windows touch.
+* Inside a piece, blocks of 1, 2, 4, ... rows with running totals in arrival order answer
+  for any range (``range_totals``).
+
+No task holds one key, but the arrivals of one hour stay together.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
-from vigil.operators.accounts import windows_by_account
+from vigil.functions.totals import range_totals
+from vigil.operators.accounts import total_fields, windows_by_account
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY
 from vigil.session import materialize
 
-# A key takes the block plan when one of its event-time buckets (one
+# A key is cut into pieces when one of its event-time buckets (one
 # longest-window length) holds more than this many rows.  Below it a
-# transaction pairs with at most about twice as many window rows, which costs
-# less than entering and reading the blocks; above it the pair count grows
+# transaction looks at no more than about twice as many window rows, which costs
+# less than sorting blocks; above it the number of these rows grows
 # with the square of the density.
 HOT_BUCKET_ROWS = 1_024
 # Nor may one task hold a key with more rows than this, however short its windows are.
 LARGEST_KEY_ROWS = 500_000
-# Largest hot-key table sent whole to every task.
+# Rows of a key that are scored together.
+PIECE_ROWS = 250_000
+# Largest table with a row for each hot key that is sent whole to every task.
 HOT_KEY_BROADCAST_LIMIT = 200_000
 
 
+def _sent_whole(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, broadcast once a count has proved it small, and its row count (capped just above the limit)."""
+    table = materialize(table)
+    count = table.limit(HOT_KEY_BROADCAST_LIMIT + 1).count()
+    return (F.broadcast(table) if count <= HOT_KEY_BROADCAST_LIMIT else table), count
+
+
 def hot_keys(rows: DataFrame, max_bucket_rows: int, keys: list[str] | None = None) -> tuple[DataFrame, int]:
     """Keys with more than ``max_bucket_rows`` rows in one event-time bucket of width ``band``, or too many for one task.
 
@@ -58,116 +65,99 @@ def hot_keys(rows: DataFrame, max_bucket_rows: int, keys: list[str] | None = Non
     )
     large = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > LARGEST_KEY_ROWS)
     dense = per_bucket.where(F.col("_rows") > max_bucket_rows)
-    hot = materialize(dense.select(*keys).unionByName(large.select(*keys)).distinct())
-    count = hot.limit(HOT_KEY_BROADCAST_LIMIT + 1).count()
-    return (F.broadcast(hot) if count <= HOT_KEY_BROADCAST_LIMIT else hot), count
-
-
-def _shifted(value: Column, level: Column) -> Column:
-    """``value / 2^level``, rounded down."""
-    return F.call_function("shiftright", value.cast("long"), level)
-
-
-def _each_level(band: Column) -> Column:
-    """One row per block size; together the sizes cover any range of at most ``band`` seconds."""
-    count = F.ceil(F.log2(F.greatest(band.cast("double"), F.lit(1.0)) + F.lit(2.0))).cast("int")
-    return F.explode(F.sequence(F.lit(0), count - F.lit(1)))
-
-
-def _block_asks(probes: DataFrame, keys: list[str]) -> DataFrame:
-    """The blocks whose union is exactly each probe's ``[lo, hi]``, at most two per size; none for an empty range."""
-    one = F.lit(1).cast("long")
-    last = F.call_function("shiftleft", one, F.col("_level")) - one  # of a block
-    # From the first block that begins in the range to the last that ends in it.
-    left = _shifted(F.col("lo"), F.col("_level")) + (F.col("lo").bitwiseAND(last) != 0).cast("long")
-    right = _shifted(F.col("hi"), F.col("_level")) - (F.col("hi").bitwiseAND(last) != last).cast("long")
-    ends = F.array(
-        F.when(F.col("_left").bitwiseAND(one) == one, F.col("_left")),
-        F.when(F.col("_right").bitwiseAND(one) != one, F.col("_right")),
-    )
-    return (
-        probes.select(*keys, "probe_id", F.col("t_seq").alias("_at"), "lo", "hi", _each_level(F.col("band")).alias("_level"))
-        .withColumns({"_left": left, "_right": right})
-        .where(F.col("_left") <= F.col("_right"))
-        .select(*keys, "probe_id", "_at", "_level", F.explode(ends).alias("_block"))
-        .where(F.col("_block").isNotNull())
+    return _sent_whole(dense.select(*keys).unionByName(large.select(*keys)).distinct())
+
+
+def _in_pieces(rows: DataFrame, keys: list[str], chunk_us: int) -> DataFrame:
+    """The rows with ``_piece``, numbered in arrival order from 1, and ``_begins``, the hours with which their key's pieces begin."""
+    chunk = F.floor(F.col("seq") / F.lit(chunk_us))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.floor(F.coalesce(F.sum("_rows").over(before), F.lit(0)) / F.lit(PIECE_ROWS))
+    begins = (
+        rows.groupBy(*keys, chunk.alias("_chunk")).agg(F.count(F.lit(1)).alias("_rows"))
+        .select(*keys, "_chunk", piece.alias("_piece"))
+        .groupBy(*keys, "_piece").agg(F.min("_chunk").alias("_chunk"))
+        .groupBy(*keys).agg(F.sort_array(F.collect_list("_chunk")).alias("_begins"))
     )
-
-
-def arrived_in_ranges(
-    rows: DataFrame, probes: DataFrame, keys: list[str] | None = None, chunk_us: int = ARRIVAL_CHUNK_US
+    return rows.join(_sent_whole(begins)[0], keys).withColumn("_piece", F.size(F.filter("_begins", lambda begin: begin <= chunk)))
+
+
+def _piece_totals(rows: pa.Table, others: pa.Table, starts: list[str], late: bool) -> pa.Table:
+    """The asked rows of a piece with their totals; ``others`` are totals by second of rows in other pieces."""
+    seq, created, amount, counted, asked = (rows[c].to_numpy() for c in ("seq", "created_at", "amount", "_counted", "_asked"))
+    place, amount = np.searchsorted(np.sort(seq), seq, "right"), amount[counted].astype(np.float64)
+    last = len(seq) + 1
+    dated = np.concatenate([created[counted], others["created_at"].to_numpy()])
+    order = np.argsort(dated, kind="stable")
+    dated = dated[order]
+    places = np.concatenate([place[counted], np.where(others["_before"].to_numpy(), 0, last)])[order]
+    own = {"n": np.ones(len(amount)), "whole": np.floor(amount), "fraction": amount - np.floor(amount), "max": amount, "min": amount}
+    n, whole, fraction, largest, least = (np.concatenate([own[c], others[c].to_numpy()])[order] for c in own)
+    values, peaks = np.stack([n, whole, fraction], axis=1), np.stack([largest, -least, -np.arange(len(dated), dtype=float)], axis=1)
+
+    rows, place, created = rows.filter(pa.array(asked)), place[asked], created[asked]
+    found, high = rows.drop_columns(["_piece", "_counted", "_asked"]), np.searchsorted(dated, created, "right")
+    for start in starts:
+        low = np.searchsorted(dated, rows[start].to_numpy(), "left")
+        sums, best = range_totals(places, values, peaks, low, high, place + 1)
+        none = sums[:, 0] == 0
+        first = dated[np.where(none, 0, -best[:, 2]).astype(np.int64)] if len(dated) else np.zeros(len(none), np.int64)
+        columns = [pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])]
+        columns += [pa.array(column, mask=none) for column in (best[:, 0], -best[:, 1], first)]
+        if late:
+            sums, best = range_totals(last - places, values, peaks[:, 0], low, np.searchsorted(dated, created, "left"), last - place)
+            columns += [pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2]), pa.array(best)]
+        for field, column in zip(total_fields([start], late), columns, strict=True):
+            found = found.append_column(field.name, column)
+    return found
+
+
+def windows_by_piece(
+    rows: DataFrame, starts: list[str], keys: list[str] | None = None, counted: Column | None = None, asked: Column | None = None,
+    late: bool = False, chunk_us: int = ARRIVAL_CHUNK_US,
 ) -> DataFrame:
-    """Per probe: n, whole and fraction (the split sum), max, min and first event time of the arrived rows in its range.
+    """As ``windows_by_account``, for keys with many rows in their windows.
 
-    Probes with an empty range are missing; a range without arrived rows gives
-    n = 0 and nulls.
+    ``rows`` need ``band``, at least the length of every window of their key. Windows hold only ``counted``
+    rows, and only ``asked`` ones are returned. A window that holds none has n = 0 and null extremes.
     """
     keys = keys or KEY
-    entered = rows.select(
-        *keys, F.col("seq").alias("_at"), "created_at", "amount", _each_level(F.col("band")).alias("_level")
-    ).withColumn("_block", _shifted(F.col("created_at"), F.col("_level")))
-    # Asks carry no amount, so they add nothing to any total.
-    both = (
-        entered.unionByName(_block_asks(probes, keys), allowMissingColumns=True)
-        .withColumn("_chunk", F.floor(F.col("_at") / F.lit(chunk_us)))
-    )
-    block = [*keys, "_level", "_block"]
-    totals = {
-        "n": F.count("amount"),
-        "whole": F.sum(amount_whole(F.col("amount"))),
-        "fraction": F.sum(amount_fraction(F.col("amount"))),
-        "max": F.max(widen(F.col("amount"))),
-        "min": F.min(widen(F.col("amount"))),
-        "first": F.min("created_at"),
-    }
-    merge = {"n": F.sum, "whole": F.sum, "fraction": F.sum, "max": F.max, "min": F.min, "first": F.min}
-
-    # A probe counts rows of its own arrival time, so rows sort before asks.
-    so_far = (
-        Window.partitionBy(*block, "_chunk")
-        .orderBy("_at", F.col("probe_id").isNotNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted, asked = (F.lit(True) if flag is None else flag for flag in (counted, asked))
+    placed = _in_pieces(rows, keys, chunk_us)
+    several = placed.where(F.size("_begins") > 1)
+    begin = F.least(*starts) if len(starts) > 1 else F.col(starts[0])
+    width = F.greatest(F.floor(F.col("band") / F.lit(4)), F.lit(1))
+    touched = several.where(asked & (begin <= F.col("created_at"))).select(
+        *keys, "_piece", F.explode(F.sequence(F.floor(begin / width), F.floor(F.col("created_at") / width))).alias("_part")
+    ).distinct()
+    amount = F.col("amount")
+    seconds = several.where(counted).groupBy(*keys, F.col("_piece").alias("_from"), "created_at", F.floor(F.col("created_at") / width).alias("_part")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum(amount_whole(amount)).alias("whole"), F.sum(amount_fraction(amount)).alias("fraction"),
+        F.max(widen(amount)).alias("max"), F.min(widen(amount)).alias("min"),
     )
-    within = both.select(*block, "_chunk", "probe_id", *[t.over(so_far).alias(c) for c, t in totals.items()]).where(
-        F.col("probe_id").isNotNull()
+    others = touched.join(seconds, [*keys, "_part"]).where(F.col("_from") != F.col("_piece") if late else F.col("_from") < F.col("_piece")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in (*keys, "_piece")], (F.col("_from") < F.col("_piece")).alias("_before"), "created_at", "n", "whole", "fraction", "max", "min"
     )
-    earlier = Window.partitionBy(*block).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        both.groupBy(*block, "_chunk")
-        .agg(*[t.alias(c) for c, t in totals.items()])
-        .select(*block, "_chunk", *[merge[c](c).over(earlier).alias(f"_{c}") for c in totals])
-        .where(F.col("_n") > 0)
-    )
-    joined = within.join(carried, [*block, "_chunk"], "left")
-    combined = {
-        "n": F.col("n") + F.coalesce("_n", F.lit(0)),
-        "whole": F.coalesce("whole", F.lit(0.0)) + F.coalesce("_whole", F.lit(0.0)),
-        "fraction": F.coalesce("fraction", F.lit(0.0)) + F.coalesce("_fraction", F.lit(0.0)),
-        "max": F.greatest("max", "_max"),
-        "min": F.least("min", "_min"),
-        "first": F.least("first", "_first"),
-    }
-    return joined.groupBy("probe_id").agg(*[merge[c](value).alias(c) for c, value in combined.items()])
-
-
-def totals_in_ranges(rows: DataFrame, probes: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per probe: n, whole and fraction (the split sum) and max of the rows in its ``[lo, hi]``, whenever they arrived.
-
-    Block totals need no order of arrival, so they are plain sums, joined to the
-    probes that ask for them. Probes without rows in their range are missing.
-    """
-    block = [*(keys or KEY), "_level", "_block"]
-    totals = (
-        rows.select(*block[:-2], "created_at", "amount", _each_level(F.col("band")).alias("_level"))
-        .withColumn("_block", _shifted(F.col("created_at"), F.col("_level")))
-        .groupBy(*block)
-        .agg(
-            F.count("amount").alias("n"), F.sum(amount_whole(F.col("amount"))).alias("whole"),
-            F.sum(amount_fraction(F.col("amount"))).alias("fraction"), F.max(widen(F.col("amount"))).alias("max"),
-        )
+    own = placed.select(*rows.columns, "_piece", counted.alias("_counted"), asked.alias("_asked"))
+
+    def scored(piece: pa.Table, beside: pa.Table) -> pa.Table:
+        return _piece_totals(piece, beside, starts, late)
+
+    return own.groupBy(*keys, "_piece").cogroup(others.groupBy(*[f"_of_{c}" for c in (*keys, "_piece")])).applyInArrow(
+        scored, StructType([*rows.schema.fields, *total_fields(starts, late)])
     )
-    asked = _block_asks(probes, block[:-2]).join(totals, block)
-    return asked.groupBy("probe_id").agg(*[F.sum(c).alias(c) for c in ("n", "whole", "fraction")], F.max("max").alias("max"))
+
+
+def trailing_totals(
+    rows: DataFrame, starts: list[str], keys: list[str] | None = None, hot_bucket_rows: int = HOT_BUCKET_ROWS, late: bool = False
+) -> DataFrame:
+    """The rows with their windows' totals: busy keys piece by piece, the others account by account."""
+    keys = keys or KEY
+    hot, count = hot_keys(rows, hot_bucket_rows, keys)
+    if not count:
+        return windows_by_account(rows, starts, keys, late=late)
+    quiet, busy = rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi")
+    return windows_by_account(quiet, starts, keys, late=late).unionByName(windows_by_piece(busy, starts, keys, late=late))
 
 
 def band_pairs(probes: DataFrame, rows: DataFrame, keys: list[str] | None = None, row_cols: list[str] | None = None) -> DataFrame:
@@ -216,39 +206,12 @@ def trailing_count_sum(
     of its key with ``seq <= t.seq`` and ``created_at`` in
     ``[t.created_at - length, t.created_at]``.
 
-    Result: seq plus ``n_<tag>`` and ``sum_<tag>`` per window.  Busy keys read
-    running totals of event-time blocks, the others are scored account by account.
+    Result: seq plus ``n_<tag>`` and ``sum_<tag>`` per window.
     """
     keys = keys or KEY
-    longest = max(1, *windows.values())
-    base = materialize(rows.select("seq", *keys, "created_at", "amount")).withColumn("band", F.lit(longest))
-    hot, count = hot_keys(base, hot_bucket_rows, keys)
-
-    def probes(of: DataFrame, length: int, probe_id: Column) -> DataFrame:
-        return of.select(
-            *keys, probe_id.alias("probe_id"), F.col("seq").alias("t_seq"), "band",
-            window_start(F.col("created_at"), F.lit(length)).alias("lo"), F.col("created_at").alias("hi"),
-        )
-
-    quiet = base.join(hot, keys, "left_anti") if count else base
+    base = materialize(rows.select("seq", *keys, "created_at", "amount")).withColumn("band", F.lit(max(1, *windows.values())))
     begins = {f"_{tag}": window_start(F.col("created_at"), F.lit(length)) for tag, length in windows.items()}
-    counted = windows_by_account(quiet.withColumns(begins), list(begins), keys).select("seq", *[
+    return trailing_totals(base.withColumns(begins), list(begins), keys, hot_bucket_rows).select("seq", *[
         c for tag in windows
         for c in (F.col(f"_{tag}_n").alias(f"n_{tag}"), (F.col(f"_{tag}_whole") + F.col(f"_{tag}_fraction")).alias(f"sum_{tag}"))
     ])
-    if not count:
-        return counted
-    busy = base.join(hot, keys, "left_semi")
-    asked = None
-    for tag, length in windows.items():
-        part = probes(busy, length, F.struct("seq", F.lit(tag).alias("tag")))
-        asked = part if asked is None else asked.unionByName(part)
-    found = arrived_in_ranges(busy, asked, keys)
-    picks = []
-    for tag in windows:
-        mine = F.col("probe_id.tag") == F.lit(tag)
-        picks += [
-            F.max(F.when(mine, F.col("n"))).alias(f"n_{tag}"),
-            F.max(F.when(mine, F.col("whole") + F.col("fraction"))).alias(f"sum_{tag}"),
-        ]
-    return counted.unionByName(found.groupBy(F.col("probe_id.seq").alias("seq")).agg(*picks))

@@ -17,7 +17,7 @@ from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import alert_rows, threshold_violations, with_agg_value
 from vigil.operators.eviction import eviction_marks, retained_in_window
 from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
-from vigil.operators.ranges import HOT_BUCKET_ROWS, arrived_in_ranges, band_pairs, hot_keys
+from vigil.operators.ranges import HOT_BUCKET_ROWS, band_pairs, hot_keys, windows_by_piece
 from vigil.operators.windows import ARRIVAL_CHUNK_US, KEY, window_pairs, window_stats, with_band
 from vigil.session import materialize
 from vigil.sources.tables import read_card_rules, read_card_txns
@@ -94,18 +94,23 @@ def _arrived_in(seq: str, seq_range: tuple[int, int] | None) -> Column:
     return (F.col(seq) >= F.lit(seq_range[0])) & (F.col(seq) < F.lit(seq_range[1]))
 
 
+def _named_stats(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The totals of the windows that begin at ``_start``, under the names of window statistics."""
+    return found.select(
+        *columns,
+        F.col("_start_n").alias("window_rows"),
+        (F.col("_start_whole") + F.col("_start_fraction")).alias("window_sum"),
+        *[F.col(f"_start_{c}").alias(f"window_{c}") for c in ("max", "min", "first")],
+    ).withColumn("window_avg", F.col("window_sum") / F.col("window_rows"))
+
+
 def _pair_window_stats(
     scored: DataFrame, retention: str, registry: AggregateRegistry, seq_range: tuple[int, int] | None
 ) -> DataFrame:
     if not registry.row_aggregate_items():
         start = window_start(F.col("created_at"), F.col("duration"))
         found = windows_by_account(scored.withColumn("_start", start), ["_start"], evict=retention == "evict")
-        return found.where(_arrived_in("seq", seq_range)).select(
-            *scored.columns,
-            F.col("_start_n").alias("window_rows"),
-            (F.col("_start_whole") + F.col("_start_fraction")).alias("window_sum"),
-            *[F.col(f"_start_{c}").alias(f"window_{c}") for c in ("max", "min", "first")],
-        ).withColumn("window_avg", F.col("window_sum") / F.col("window_rows"))
+        return _named_stats(found.where(_arrived_in("seq", seq_range)), scored.columns)
     if retention == "evict":
         marked = eviction_marks(scored)
         pairs = window_pairs(
@@ -127,7 +132,7 @@ def range_window_stats(
     seq_range: tuple[int, int] | None = None,
     chunk: int = ARRIVAL_CHUNK_US,
 ) -> DataFrame:
-    """Window statistics of every scored transaction through the linear range plan.
+    """Window statistics of every scored transaction, with the arrivals of each key cut into pieces.
 
     Full retention: one range ``[created_at - duration, created_at]`` per
     transaction over all admitted rows.  Evict retention: rows that are not
@@ -137,16 +142,14 @@ def range_window_stats(
     """
     banded = with_band(scored)
     start = window_start(F.col("created_at"), F.col("duration"))
-    keys = KEY
+    keys, lo, counted = KEY, start, F.lit(True)
     if retention == "evict":
         banded = materialize(eviction_marks(banded))
-        rows = banded.where(~F.col("late"))
-        keys = [*KEY, "epoch"]
+        keys, counted = [*KEY, "epoch"], ~F.col("late")
         lo = F.greatest(start, F.coalesce(F.col("cut_before"), start))
-    else:
-        rows = banded
-        lo = start
-    probes = banded.where(_arrived_in("seq", seq_range)).select(
+    asked = _arrived_in("seq", seq_range)
+    found = windows_by_piece(banded.withColumn("_start", lo), ["_start"], keys, counted, asked, chunk_us=chunk)
+    probes = banded.where(asked).select(
         *keys,
         F.col("seq").alias("probe_id"),
         F.col("seq").alias("t_seq"),
@@ -156,48 +159,30 @@ def range_window_stats(
         "rule_type",
         start.alias("_full_lo"),
     )
-    stats = arrived_in_ranges(rows, probes, keys, chunk_us=chunk)
     if retention == "evict":
-        full_range = probes.withColumn("lo", F.col("_full_lo"))
-        stats = _add_late_rows(stats, full_range, banded.where(F.col("late")))
-    out = scored.where(_arrived_in("seq", seq_range)).join(
-        stats.select(
-            F.col("probe_id").alias("seq"),
-            F.col("n").cast("long").alias("window_rows"),
-            (F.col("whole") + F.col("fraction")).alias("window_sum"),
-            F.col("max").alias("window_max"),
-            F.col("min").alias("window_min"),
-            F.col("first").alias("window_first"),
-        ),
-        "seq",
-    ).withColumn("window_avg", F.col("window_sum") / F.col("window_rows"))
+        found = _add_late_rows(found, probes.withColumn("lo", F.col("_full_lo")), banded.where(F.col("late")))
+    out = _named_stats(found, scored.columns)
     for agg in registry.row_aggregate_items():
-        out = out.join(_row_aggregate(banded, rows, probes, retention, agg, keys), "seq", "left")
+        out = out.join(_row_aggregate(banded, banded.where(counted), probes, retention, agg, keys), "seq", "left")
     return out
 
 
-def _add_late_rows(stats: DataFrame, probes: DataFrame, late_rows: DataFrame) -> DataFrame:
+def _add_late_rows(found: DataFrame, probes: DataFrame, late_rows: DataFrame) -> DataFrame:
     pairs = band_pairs(probes, late_rows, row_cols=["expiry_seq"]).where(
         F.col("h_expiry_seq").isNull() | (F.col("t_seq") <= F.col("h_expiry_seq"))
     )
-    late = pairs.groupBy("probe_id").agg(
+    late = pairs.groupBy(F.col("probe_id").alias("seq")).agg(
         F.count(F.lit(1)).alias("_ln"),
-        F.sum(amount_whole(F.col("h_amount"))).alias("_lw"),
-        F.sum(amount_fraction(F.col("h_amount"))).alias("_lf"),
+        F.sum(amount_whole(F.col("h_amount"))).alias("_lwhole"),
+        F.sum(amount_fraction(F.col("h_amount"))).alias("_lfraction"),
         F.max(widen(F.col("h_amount"))).alias("_lmax"),
         F.min(widen(F.col("h_amount"))).alias("_lmin"),
         F.min("h_created_at").alias("_lfirst"),
     )
     # A late transaction's own narrowed range is empty, so it may have late rows only.
-    return stats.join(late, "probe_id", "full_outer").select(
-        "probe_id",
-        (F.coalesce("n", F.lit(0)) + F.coalesce("_ln", F.lit(0))).alias("n"),
-        (F.coalesce("whole", F.lit(0.0)) + F.coalesce("_lw", F.lit(0.0))).alias("whole"),
-        (F.coalesce("fraction", F.lit(0.0)) + F.coalesce("_lf", F.lit(0.0))).alias("fraction"),
-        F.greatest("max", "_lmax").alias("max"),
-        F.least("min", "_lmin").alias("min"),
-        F.least("first", "_lfirst").alias("first"),
-    )
+    both = {f"_start_{c}": F.col(f"_start_{c}") + F.coalesce(f"_l{c}", F.lit(0)) for c in ("n", "whole", "fraction")}
+    both |= {f"_start_{c}": pick(f"_start_{c}", f"_l{c}") for c, pick in (("max", F.greatest), ("min", F.least), ("first", F.least))}
+    return found.join(late, "seq", "left").withColumns(both)
 
 
 def _row_aggregate(banded: DataFrame, rows: DataFrame, probes: DataFrame, retention: str, agg, keys: list[str]) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.scalars import amount_fraction, amount_whole, widen, window_start
+from vigil.functions.scalars import window_start
 from vigil.operators.admission import scored_transactions
 from vigil.operators.alerts import with_agg_value
-from vigil.operators.ranges import totals_in_ranges
-from vigil.operators.windows import KEY, running_max, with_band
-from vigil.plans.replay import scored_window_values, window_values
+from vigil.operators.ranges import trailing_totals
+from vigil.operators.windows import KEY, with_band
+from vigil.plans.replay import scored_window_values
 from vigil.session import materialize
 from vigil.sources.json_codec import decode_rule_json, decode_txn_json, unquote_numbers
 
@@ -23,36 +23,20 @@ def late_alert_revision(txns: DataFrame, rules: DataFrame) -> DataFrame:
     them: its aggregate at arrival and with the late rows, under the rule it had at arrival.
     """
     scored = materialize(scored_transactions(txns, rules))
-    values = window_values(scored)
-    # Only a transaction with an earlier event time among the later arrivals can have late rows.
-    marked = running_max(scored, -F.greatest(F.col("created_at"), F.lit(-(2**63) + 1)), "_later", forward=False)
-    behind = marked.where(-F.col("_later") < F.col("created_at"))
-    so_far = Window.partitionBy(*KEY, "created_at").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_second = scored.select(
-        "seq", F.count(F.lit(1)).over(so_far).alias("_n"), F.max(widen(F.col("amount"))).over(so_far).alias("_max"),
-        F.sum(amount_whole(F.col("amount"))).over(so_far).alias("_whole"), F.sum(amount_fraction(F.col("amount"))).over(so_far).alias("_fraction"),
-    )
-    banded = with_band(scored)
-    probes = behind.join(banded.select("seq", "band"), "seq").where("duration > 0").select(
-        *KEY, F.col("seq").alias("probe_id"), F.col("seq").alias("t_seq"), "band",
-        window_start(F.col("created_at"), F.col("duration")).alias("lo"), (F.col("created_at") - 1).alias("hi"),
-    )
-    rows = banded.join(behind.select(*KEY).distinct(), KEY, "left_semi")
-    before = totals_in_ranges(rows, probes).withColumnRenamed("probe_id", "seq")
-    final = with_agg_value(
-        before.join(same_second, "seq").join(values.select("seq", *KEY, "rule_type", "rule_amount", "agg_value", F.col("window_rows").alias("_arrived")), "seq")
-        .withColumnRenamed("agg_value", "agg_arrival")
-        .withColumns({
-            "window_rows": F.col("n") + F.col("_n"),
-            "window_sum": (F.col("whole") + F.col("_whole")) + (F.col("fraction") + F.col("_fraction")),
-            "window_max": F.greatest("max", "_max"),
-        })
-    )
+    opened = with_band(scored).withColumn("_t", window_start(F.col("created_at"), F.col("duration")))
+    found = trailing_totals(opened, ["_t"], late=True).where("_t_late_n > 0")
+    arrival = with_agg_value(found.withColumns({
+        "window_rows": F.col("_t_n"), "window_sum": F.col("_t_whole") + F.col("_t_fraction"), "window_max": F.col("_t_max")
+    })).withColumnRenamed("agg_value", "agg_arrival")
+    final = with_agg_value(arrival.withColumns({
+        "window_rows": F.col("_t_n") + F.col("_t_late_n"),
+        "window_sum": (F.col("_t_whole") + F.col("_t_late_whole")) + (F.col("_t_fraction") + F.col("_t_late_fraction")),
+        "window_max": F.greatest("_t_max", "_t_late_max"),
+    })).withColumnRenamed("agg_value", "agg_final")
     alerts = {f"alert_{when}": F.col(f"agg_{when}") >= F.col("rule_amount") for when in ("arrival", "final")}
     return (
-        final.withColumnRenamed("agg_value", "agg_final").withColumns({"late_rows": F.col("window_rows") - F.col("_arrived"), **alerts})
-        .where("late_rows > 0 AND (alert_arrival OR alert_final)")
-        .select("seq", *KEY, "late_rows", "agg_arrival", "agg_final", *alerts)
+        final.withColumns(alerts).where("alert_arrival OR alert_final")
+        .select("seq", *KEY, F.col("_t_late_n").alias("late_rows"), "agg_arrival", "agg_final", *alerts)
     )
 
 

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from vigil.functions.scalars import MICROS_PER_SECOND
+from vigil.functions.totals import range_totals
 
 NEVER = np.iinfo(np.int64).max
 FIRST = np.iinfo(np.int64).min
@@ -63,42 +64,6 @@ def account_keys(*columns: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
     return np.split(keys, np.cumsum([len(users) for users, _ in columns])[:-1])
 
 
-def range_totals(
-    places: np.ndarray, values: np.ndarray, peaks: np.ndarray, low: np.ndarray, high: np.ndarray, bound: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, totals of ``values`` and the greatest peak over rows low to high whose place is below the bound.
-
-    Places are whole numbers from 0. A range is cut into blocks of 1, 2, 4, ... rows; each block
-    is sorted by place, so that a search and a running total answer for it.
-    """
-    size = 1 << max(len(places) - 1, 0).bit_length()
-    last = int(places.max(initial=0)) + 1
-    least = -np.inf if peaks.dtype.kind == "f" else FIRST
-    filled = np.full(size, last)
-    filled[: len(places)] = places
-    sums, best = np.zeros((len(low), values.shape[1])), np.full(len(low), least, peaks.dtype)
-    values = np.concatenate([values, np.zeros((size - len(values), values.shape[1]))])
-    peaks = np.concatenate([peaks, np.full(size - len(peaks), least, peaks.dtype)])
-    low, high, bound, at = low.copy(), high.copy(), np.minimum(bound, last), np.arange(size)
-    for level in range(size.bit_length()):
-        if not (low < high).any():
-            break
-        keys = (at >> level) * (last + 1) + filled
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        totals = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values[order], axis=0)])
-        tops = np.maximum.accumulate(peaks[order].reshape(-1, 1 << level), axis=1).ravel()
-        odd_low, odd_high = np.flatnonzero((low < high) & (low & 1 == 1)), np.flatnonzero((low < high) & (high & 1 == 1))
-        high[odd_high] -= 1
-        for query, block in ((odd_low, low[odd_low]), (odd_high, high[odd_high])):
-            start, end = block << level, np.searchsorted(keys, block * (last + 1) + bound[query])
-            sums[query] += totals[end] - totals[start]
-            best[query] = np.where(end > start, np.maximum(best[query], tops[end - 1]), best[query])
-        low[odd_low] += 1
-        low, high = low >> 1, high >> 1
-    return sums, best
-
-
 def _start(created: np.ndarray, duration: np.ndarray) -> np.ndarray:
     """created - duration, held at the smallest number."""
     return np.maximum(created, FIRST + duration) - duration
