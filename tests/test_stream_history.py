@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from tests.models import stream_alerts_model
-from vigil.streaming import keyed
+from vigil.functions.totals import largest_present
+from vigil.streaming import history, keyed
 from vigil.streaming.history import Rules, range_totals, score_account, ROW, FIRST, NEVER
 
 SECOND = 1_000_000
@@ -176,3 +177,39 @@ def test_time_grows_with_the_rows_of_an_account(kind):
 
     seconds(1000)
     assert seconds(100_000) < 40 * seconds(10_000)
+
+
+def test_largest_present_equals_plain_search():
+    pick = np.random.default_rng(5)
+    for n in (1, 2, 7, 64, 100):
+        values, begin = pick.normal(size=n), pick.integers(0, 20, n)
+        end = begin + pick.integers(0, 12, n)
+        low, high, at = pick.integers(0, n + 1, 50), pick.integers(0, n + 1, 50), pick.integers(0, 32, 50)
+        best = largest_present(values, begin, end, low, high, at)
+        for k in range(50):
+            assert best[k] == max((values[i] for i in range(low[k], high[k]) if begin[i] <= at[k] < end[i]), default=-np.inf)
+
+
+def test_largest_amounts_of_a_busy_account_need_no_lists_of_rows(monkeypatch):
+    """Arrivals a few seconds out of order evict rows that the next windows still reach; the payments are made up for the test."""
+    def alerts(n=3000):
+        pick = np.random.default_rng(2)
+        rows = np.zeros(n, ROW)
+        rows["seq"], rows["offset"] = np.arange(n) * SECOND // 2, np.arange(n)
+        rows["created"], rows["amount"] = rows["seq"] // SECOND - pick.integers(0, 4, n), pick.random(n)
+        rows["gone"], rows["settled"] = NEVER, FIRST
+        rules = Rules(np.array([0]), np.array(["MAX"], object), np.array([0.5]), np.array([600]))
+        return score_account(rows[:0], FIRST, rows, rules, 0)[2]["value"].tolist()
+
+    listed = []
+    plain = history._listed_values
+
+    def counted(*columns):
+        listed.append(int((columns[4] - columns[3]).sum()))
+        return plain(*columns)
+
+    monkeypatch.setattr(history, "_listed_values", counted)
+    values = alerts()
+    assert sum(listed) == 0
+    monkeypatch.setattr(history, "_summed_values", plain)
+    assert values == alerts()

@@ -44,3 +44,34 @@ def range_totals(
         low[odd_low] += 1
         low, high = low >> 1, high >> 1
     return sums, best
+
+
+def _range_max(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The greatest value from low to high for each query, minus infinity for an empty range."""
+    best, size, step = np.full(len(low), -np.inf), high - low, 1
+    while (size >= step).any():
+        some = np.flatnonzero((size >= step) & (size < 2 * step))
+        best[some] = np.maximum(values[low[some]], values[high[some] - step])
+        values, step = np.maximum(values[:-step], values[step:]), 2 * step  # of twice as many values from each position on
+    return best
+
+
+def largest_present(
+    values: np.ndarray, begin: np.ndarray, end: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray
+) -> np.ndarray:
+    """For each query, the greatest value over rows low to high that are there at its time.
+
+    A row is there from ``begin`` until before ``end``; times are whole numbers from 0. Its stay is cut
+    into blocks of 1, 2, 4, ... times, at most two for each size, and a query looks at the one block of each size that holds its time.
+    """
+    best, begin, end = np.full(len(low), -np.inf), begin.copy(), end.copy()
+    while (begin < end).any():
+        first, last = np.flatnonzero((begin < end) & (begin & 1 == 1)), np.flatnonzero((begin < end) & (end & 1 == 1))
+        end[last] -= 1
+        keys = np.concatenate([begin[first], end[last]]) * (len(values) + 1) + np.concatenate([first, last])
+        keys.sort()
+        block = at * (len(values) + 1)
+        best = np.maximum(best, _range_max(values[keys % (len(values) + 1)], np.searchsorted(keys, block + low), np.searchsorted(keys, block + high)))
+        begin[first] += 1
+        begin, end, at = begin >> 1, end >> 1, at >> 1
+    return best

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from vigil.functions.scalars import MICROS_PER_SECOND
-from vigil.functions.totals import range_totals
+from vigil.functions.totals import largest_present, range_totals
 
 NEVER = np.iinfo(np.int64).max
 FIRST = np.iinfo(np.int64).min
@@ -134,7 +134,11 @@ def _summed_values(
     count, total = arrived[:, 0] - left[:, 0], (arrived[:, 1] - left[:, 1]) + (arrived[:, 2] - left[:, 2])
     values = selected_values(kinds, total, count, largest)
     again = np.flatnonzero((kinds == "MAX") & (left[:, 0] > 0))  # the largest amount may be among those that have left
-    values[again] = _listed_values(amount, seq, gone, low[again], high[again], by[again], kinds[again])
+    if len(again):
+        times = np.unique(by[again])
+        stay = np.searchsorted(times, seq), np.searchsorted(times, gone)
+        largest = largest_present(amount, *stay, low[again], high[again], np.searchsorted(times, by[again]))
+        values[again] = np.maximum(largest, 0.0)
     return values
 
 
